@@ -44,4 +44,4 @@ def parse_date_text(c: Column) -> Column:
     """Four-digit year, '-', one- or two-digit month, '-', one- or two-digit day, forming a real
     calendar date."""
     t = trim_ws(c)
-    return F.when(t.rlike(_DATE), F.try_to_date(t, F.lit("yyyy-M-d")))
+    return F.when(t.rlike(_DATE), F.try_to_date(t, "yyyy-M-d"))

@@ -535,7 +535,7 @@ def late_line_requests(line_requests: DataFrame, lag_seconds: int = 3600) -> Dat
     recv = F.col("received_at").cast("timestamp")
     delay_us = F.unix_micros(recv) - F.unix_micros(sent)
     return (line_requests.where(F.col("sent_at").isNotNull())
-            .where(delay_us > F.lit(lag_seconds) * 1_000_000)
+            .where(delay_us > F.lit(int(lag_seconds) * 1_000_000).cast("bigint"))
             .select("request_id", "sale_id", "product_id", sent.alias("sent_at"),
                     recv.alias("received_at"),
                     F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_seconds")))
