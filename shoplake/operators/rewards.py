@@ -127,14 +127,22 @@ def customer_cashback(customers: DataFrame, sale_headers: DataFrame, sale_items:
     ``only_customers`` (a ``customer_id`` column) is given, only those customers are refreshed.
     Cashback follows lifetime spend, so a later purchase restores a balance that was spent.
     """
-    spend = party_totals(sale_headers, sale_items, "customer_id")
-    qualifying = (spend.where(F.col("total") > _dec(threshold))
-                  .select(F.col("party_id").alias("customer_id"),
-                          reward(F.col("total"), rate).alias("_new")))
+    spend = party_totals(sale_headers, sale_items, "customer_id") \
+        .select(F.col("party_id").alias("customer_id"), "total")
     if only_customers is not None:
-        qualifying = qualifying.join(only_customers.select("customer_id").distinct(),
-                                     "customer_id", "left_semi")
-    qualifying = qualifying.join(customers.select("customer_id"), "customer_id", "left_semi")
+        spend = spend.join(only_customers.select("customer_id").distinct(), "customer_id",
+                           "left_semi")
+    return upsert_members(existing, customers, spend, threshold, rate)
+
+
+def upsert_members(existing: DataFrame, customers: DataFrame, spend: DataFrame,
+                   threshold=CASHBACK_THRESHOLD, rate=CASHBACK_RATE) -> DataFrame:
+    """Upsert ``special_customers`` from lifetime spend (``customer_id, total``): members whose
+    spend exceeds ``threshold`` take ``rate * spend``; qualifying non-members known to
+    ``customers`` are appended with ids above the current maximum in ``customer_id`` order."""
+    qualifying = (spend.where(F.col("total") > _dec(threshold))
+                  .select("customer_id", reward(F.col("total"), rate).alias("_new"))
+                  .join(customers.select("customer_id"), "customer_id", "left_semi"))
     members = existing.select("special_id", "name", "sex", "age", "customer_id", "cashback")
     updated = (members.join(qualifying, "customer_id", "left")
                .select("special_id", "name", "sex", "age", "customer_id",
