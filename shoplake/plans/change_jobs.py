@@ -121,16 +121,22 @@ def decrement_stock(spark: SparkSession, base: str, out_dir: str | None = None)
 
 
 def daily_sales_partitions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Write joined sale lines into a folder partitioned by sale date (a rerun replaces the
-    partitions it writes) and return per-day totals."""
+    """Write joined sale lines into a folder partitioned by sale date and return per-day totals.
+
+    Every run rewrites every date of the input, so the folder is replaced as a whole (a
+    rerun never duplicates rows); ``write_table(..., partition_by=...)`` with dynamic
+    overwrite is the form for jobs that rewrite only some dates."""
     t = ShopTables(spark, base)
     out = _out(spark, "daily_sales_partitions", out_dir)
     lines = t.sale_items.join(t.sale_headers, "sale_id").select(
         "sale_id", "product_id", "quantity", "unit_price", "customer_id", "seller_id", "sale_date")
     # cluster by date before writing so each task writes few partition files
-    write_table(lines.repartition("sale_date"), f"{out}/lines", partition_by=["sale_date"])
-    written = spark.read.parquet(f"{out}/lines")
-    return written.groupBy("sale_date").agg(
+    # contiguous date ranges per task: each date lands in one or two tasks (few files), and a
+    # very busy date is split between tasks by sale_id instead of landing in a single one
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines.repartitionByRange(n, "sale_date", "sale_id").write.mode("overwrite") \
+        .partitionBy("sale_date").parquet(f"{out}/lines")
+    return lines.groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("quantity").cast("bigint").alias("units"),
         money_sum(amount()).alias("revenue"))

@@ -2,8 +2,8 @@
 until every available file is processed, then returns the final result.
 
 State, checkpoints and outputs live under the job's folder in the session's shared folder,
-one sub-folder per input folder, so a rerun resumes from its checkpoints and processes only
-new request files.
+one sub-folder per input folder (and ``run_tag``), so a rerun resumes from its checkpoints and
+processes only new request files.
 """
 
 from __future__ import annotations
@@ -22,19 +22,20 @@ from shoplake.streaming import lines as L
 from shoplake.streaming import stock as S
 
 
-def _run_dir(spark: SparkSession, base: str, requests_path: str | None) -> str:
-    tag = hashlib.sha1(f"{base}|{requests_path}".encode()).hexdigest()[:12]
+def _run_dir(spark: SparkSession, base: str, requests_path: str | None,
+             run_tag: str = "") -> str:
+    tag = hashlib.sha1(f"{base}|{requests_path}|{run_tag}".encode()).hexdigest()[:12]
     return f"{job_dir(spark, 'streams')}/{tag}"
 
 
 def run_line_pipeline(spark: SparkSession, base: str, requests_path: str | None = None,
                       files_per_batch: int | None = None, rewards: bool = True,
-                      totals: bool = True) -> str:
+                      totals: bool = True, run_tag: str = "") -> str:
     """Run validation, then the reward state and product totals, to completion.  Returns the
     run folder.  ``requests_path`` defaults to the folder's ``line_requests`` table."""
     t = ShopTables(spark, base)
     src = requests_path or table_path(base, "line_requests")
-    run = _run_dir(spark, base, requests_path)
+    run = _run_dir(spark, base, requests_path, run_tag)
     q = L.start_line_validation(L.read_request_stream(spark, src, files_per_batch=files_per_batch),
                                 t.sale_items, t.sale_headers, t.products,
                                 f"{run}/decisions", f"{run}/_checkpoints/validation")
@@ -49,8 +50,8 @@ def run_line_pipeline(spark: SparkSession, base: str, requests_path: str | None
     return run
 
 
-def stream_append_line_requests(spark: SparkSession, base: str) -> DataFrame:
-    run = run_line_pipeline(spark, base, rewards=False, totals=False)
+def stream_append_line_requests(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:
+    run = run_line_pipeline(spark, base, rewards=False, totals=False, run_tag=run_tag)
     return spark.read.parquet(f"{run}/decisions").select(
         "request_id", "sale_id", "product_id", "accepted", "reason")
 
@@ -71,13 +72,13 @@ SELECT request_id, sale_id, product_id,
 FROM g"""
 
 
-def _events(spark: SparkSession, base: str) -> DataFrame:
-    run = run_line_pipeline(spark, base, totals=False)
+def _events(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:
+    run = run_line_pipeline(spark, base, totals=False, run_tag=run_tag)
     return spark.read.parquet(f"{run}/rewards/events")
 
 
-def stream_reward_notices(spark: SparkSession, base: str) -> DataFrame:
-    ev = _events(spark, base).where("notice")
+def stream_reward_notices(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:
+    ev = _events(spark, base, run_tag).where("notice")
     amt = F.col("reward").cast("decimal(18,2)")
     return ev.select(
         "request_id", "kind", "party_id", amt.alias("amount"),
@@ -85,9 +86,9 @@ def stream_reward_notices(spark: SparkSession, base: str) -> DataFrame:
                  .otherwise(F.lit("Cashback due: R$ ")), amt.cast("string")).alias("message"))
 
 
-def stream_seller_bonus(spark: SparkSession, base: str) -> DataFrame:
+def stream_seller_bonus(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:
     t = ShopTables(spark, base)
-    ev = _events(spark, base).where((F.col("kind") == "bonus") & F.col("first_crossing"))
+    ev = _events(spark, base, run_tag).where((F.col("kind") == "bonus") & F.col("first_crossing"))
     return (ev.join(t.employees.select(F.col("employee_id").alias("party_id"), "name", "role"),
                     "party_id")
             .join(t.special_employees.select(F.col("employee_id").alias("party_id")), "party_id",
@@ -96,16 +97,16 @@ def stream_seller_bonus(spark: SparkSession, base: str) -> DataFrame:
                     F.col("reward").cast("decimal(18,2)").alias("bonus")))
 
 
-def stream_customer_cashback(spark: SparkSession, base: str) -> DataFrame:
+def stream_customer_cashback(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:
     t = ShopTables(spark, base)
-    run = run_line_pipeline(spark, base, totals=False)
+    run = run_line_pipeline(spark, base, totals=False, run_tag=run_tag)
     snap = L.latest_version(spark, f"{run}/rewards/special_customers")
     return snap if snap is not None else t.special_customers
 
 
-def stream_product_sales_totals(spark: SparkSession, base: str) -> DataFrame:
+def stream_product_sales_totals(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:
     t = ShopTables(spark, base)
-    run = run_line_pipeline(spark, base, rewards=False)
+    run = run_line_pipeline(spark, base, rewards=False, run_tag=run_tag)
     stored = R.product_line_totals(t.sale_items)
     streamed = L.streamed_product_totals(spark, f"{run}/totals")
     if streamed is None:
@@ -140,10 +141,10 @@ FROM l JOIN products p ON p.product_id = l.product_id GROUP BY p.product_id"""
 
 
 def stream_stock_decrement(spark: SparkSession, base: str, requests_path: str | None = None,
-                           files_per_batch: int | None = None) -> DataFrame:
+                           files_per_batch: int | None = None, run_tag: str = "") -> DataFrame:
     t = ShopTables(spark, base)
     src = requests_path or table_path(base, "stock_requests")
-    run = _run_dir(spark, base, src) + "-stock"
+    run = _run_dir(spark, base, src, run_tag) + "-stock"
     L_req = L.read_request_stream(spark, src, "stock_requests", files_per_batch)
     S.start_stock_decrement(L_req, t.products, f"{run}/stock",
                             f"{run}/_checkpoints/stock").awaitTermination()
