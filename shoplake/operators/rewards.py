@@ -105,7 +105,8 @@ def seller_bonus(employees: DataFrame, sale_headers: DataFrame, sale_items: Data
     """New ``special_employees`` rows: ``name, role, employee_id, bonus`` for every seller whose
     running total first exceeds ``threshold`` and who holds no grant yet."""
     crossed = first_crossings(
-        running_totals(line_steps(sale_headers, sale_items, "seller_id"), buckets=buckets),
+        running_totals(line_steps(sale_headers, sale_items, "seller_id"),
+                       width=bucket_width(sale_items, "sale_id", buckets)),
         threshold)
     out = (crossed.join(employees.select(F.col("employee_id").alias("party_id"), "name", "role"),
                         "party_id")
@@ -219,7 +220,8 @@ def bonus_reconciliation(special_employees: DataFrame, employees: DataFrame,
                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Granted bonuses against the bonus each seller's history earns at its first crossing."""
     crossed = first_crossings(
-        running_totals(line_steps(sale_headers, sale_items, "seller_id"), buckets=buckets),
+        running_totals(line_steps(sale_headers, sale_items, "seller_id"),
+                       width=bucket_width(sale_items, "sale_id", buckets)),
         threshold)
     due = crossed.select(F.col("party_id").alias("employee_id"),
                          reward(F.col("running"), rate).alias("due"))

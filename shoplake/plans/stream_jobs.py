@@ -29,29 +29,21 @@ def _run_dir(spark: SparkSession, base: str, requests_path: str | None,
 
 
 def run_line_pipeline(spark: SparkSession, base: str, requests_path: str | None = None,
-                      files_per_batch: int | None = None, rewards: bool = True,
-                      totals: bool = True, run_tag: str = "") -> str:
-    """Run validation, then the reward state and product totals, to completion.  Returns the
-    run folder.  ``requests_path`` defaults to the folder's ``line_requests`` table."""
+                      files_per_batch: int | None = None, run_tag: str = "") -> str:
+    """Run the line stream over every available request file; returns the run folder.
+    ``requests_path`` defaults to the folder's ``line_requests`` table."""
     t = ShopTables(spark, base)
     src = requests_path or table_path(base, "line_requests")
     run = _run_dir(spark, base, requests_path, run_tag)
-    q = L.start_line_validation(L.read_request_stream(spark, src, files_per_batch=files_per_batch),
-                                t.sale_items, t.sale_headers, t.products,
-                                f"{run}/decisions", f"{run}/_checkpoints/validation")
-    q.awaitTermination()
-    if rewards:
-        L.start_reward_state(spark, f"{run}/decisions", t.sale_headers, t.sale_items, t.customers,
-                             t.special_customers, f"{run}/rewards",
-                             f"{run}/_checkpoints/rewards").awaitTermination()
-    if totals:
-        L.start_product_totals(spark, f"{run}/decisions", f"{run}/totals",
-                               f"{run}/_checkpoints/totals").awaitTermination()
+    proc = L.LineBatchProcessor(spark, run, t.sale_items, t.sale_headers, t.products,
+                                t.customers, t.special_customers)
+    L.start_line_stream(L.read_request_stream(spark, src, files_per_batch=files_per_batch),
+                        proc, f"{run}/_checkpoints/lines").awaitTermination()
     return run
 
 
 def stream_append_line_requests(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:
-    run = run_line_pipeline(spark, base, rewards=False, totals=False, run_tag=run_tag)
+    run = run_line_pipeline(spark, base, run_tag=run_tag)
     return spark.read.parquet(f"{run}/decisions").select(
         "request_id", "sale_id", "product_id", "accepted", "reason")
 
@@ -73,8 +65,8 @@ FROM g"""
 
 
 def _events(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:
-    run = run_line_pipeline(spark, base, totals=False, run_tag=run_tag)
-    return spark.read.parquet(f"{run}/rewards/events")
+    run = run_line_pipeline(spark, base, run_tag=run_tag)
+    return spark.read.parquet(f"{run}/events")
 
 
 def stream_reward_notices(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:
@@ -99,28 +91,22 @@ def stream_seller_bonus(spark: SparkSession, base: str, run_tag: str = "") -> Da
 
 def stream_customer_cashback(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:
     t = ShopTables(spark, base)
-    run = run_line_pipeline(spark, base, totals=False, run_tag=run_tag)
-    snap = L.latest_version(spark, f"{run}/rewards/special_customers")
+    run = run_line_pipeline(spark, base, run_tag=run_tag)
+    snap = L.latest_version(spark, f"{run}/special_customers")
     return snap if snap is not None else t.special_customers
 
 
 def stream_product_sales_totals(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:
     t = ShopTables(spark, base)
-    run = run_line_pipeline(spark, base, rewards=False, run_tag=run_tag)
-    stored = R.product_line_totals(t.sale_items)
-    streamed = L.streamed_product_totals(spark, f"{run}/totals")
-    if streamed is None:
-        both = stored.select("product_id", "units", "revenue")
-    else:
-        s = streamed.select("product_id", F.col("units").alias("su"), F.col("revenue").alias("sr"))
-        j = stored.join(s, "product_id", "full")
-
-        def add(a, b):
-            return F.when(F.col(a).isNull() & F.col(b).isNull(), F.lit(None)) \
-                .otherwise(F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0)))
-        both = j.select("product_id", add("units", "su").alias("units"),
-                        add("revenue", "sr").alias("revenue"))
-    return (both.join(t.products.select("product_id"), "product_id", "left_semi")
+    run = run_line_pipeline(spark, base, run_tag=run_tag)
+    lines = R.product_line_totals(t.sale_items).select("product_id", "units", "revenue")
+    streamed = L.read_batches(spark, f"{run}/product_updates")
+    if streamed is not None:
+        lines = lines.unionByName(streamed.select("product_id", "units", "revenue"))
+    # sums of partial sums: NULL only when every term is NULL
+    return (lines.groupBy("product_id").agg(F.sum("units").alias("units"),
+                                            F.sum("revenue").alias("revenue"))
+            .join(t.products.select("product_id"), "product_id", "left_semi")
             .select("product_id", F.col("units").cast("bigint").alias("units"),
                     to_balance(F.col("revenue")).alias("revenue")))
 

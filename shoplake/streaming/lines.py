@@ -1,44 +1,40 @@
 """Streaming intake of sale lines and the reward state they drive.
 
-Three streaming queries, each with its own checkpoint, chained through exactly-once file sinks:
-
-1. ``start_line_validation``: line requests -> decisions.  Each request is checked against the
-   static sale headers, catalogue and stored lines, and keyed state per (sale, product) pair
-   remembers which pairs a request has already taken, so the first valid request for a pair is
-   accepted and retries are rejected whatever the micro-batch boundaries.  The sink is a
-   Parquet file sink, whose commit log makes every decision appear exactly once, across
-   restarts.
-2. ``start_reward_state``: accepted decisions -> reward events.  Keyed state per (kind, party)
-   carries the running total, seeded from the stored lines by a stream-static join, and whether
-   the party already crossed its threshold.  Each micro-batch writes its events under its own
-   batch folder (a replayed batch rewrites the same folder) and publishes the upserted
-   ``special_customers`` snapshot for that batch.
-3. ``start_product_totals``: accepted decisions -> per-product totals of the streamed lines,
-   published after every micro-batch.
-
-State never expires: totals are lifetime, so no watermark applies.  For many parties use the
-RocksDB state store provider.
+One streaming query reads the line requests; each micro-batch is processed with batch
+DataFrame operators inside ``foreachBatch`` (all JVM-side, no per-key Python):
+
+1. **Validation.**  Requests are flagged against the static sale headers and catalogue, and
+   against the pairs already taken: the stored lines plus the pairs accepted by earlier
+   micro-batches.  Within the batch the first valid request of a pair (by ``request_id``) wins.
+2. **Reward state.**  Accepted lines are joined to their sale's seller and customer.  Each
+   (kind, party) starts from its state after the previous batches (or, the first time, from the
+   stored lines), and a window ordered by ``request_id`` gives the running total after each
+   line, the notices above the threshold and the first crossing.
+3. **Product totals.**  Units and revenue of the batch's accepted lines per product.
+4. **Members.**  The ``special_customers`` snapshot after the batch: every touched customer's
+   lifetime spend upserted into the table as it stood before the stream.
+
+Every output of batch ``n`` is written under ``batch=n`` (or ``v=n``) and every input from
+earlier batches is read with ``batch < n``, so a replayed batch recomputes and overwrites
+exactly its own folders: outputs are exactly-once across stops and restarts.  State is kept
+as per-batch change rows (one per touched party, pair or product), so a batch reads only small
+keyed tables, never the raw history.
 """
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
-from shoplake.functions.money import amount
+from shoplake.functions.money import amount, reward
 from shoplake.operators import rewards as W
+from shoplake.operators.mutations import classify_line_requests
+from shoplake.operators.reports import product_line_totals
 from shoplake.schema import SCHEMAS
 
-DECISION_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("sale_id", T.LongType()),
-    T.StructField("product_id", T.LongType()), T.StructField("quantity", T.IntegerType()),
-    T.StructField("unit_price", T.DecimalType(10, 2)), T.StructField("accepted", T.BooleanType()),
-    T.StructField("reason", T.StringType())])
+KINDS = (("bonus", "seller_id", W.BONUS_THRESHOLD, W.BONUS_RATE),
+         ("cashback", "customer_id", W.CASHBACK_THRESHOLD, W.CASHBACK_RATE))
 
 
 def read_request_stream(spark: SparkSession, path: str, table: str = "line_requests",
@@ -55,206 +51,148 @@ def read_request_stream(spark: SparkSession, path: str, table: str = "line_reque
     return r.parquet(p)
 
 
-# ---------------------------------------------------------------------------------------------
-# 1. validation
-
-
-def _validate_pairs(key, pdfs, state):
-    taken = bool(state.get[0]) if state.exists else False
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("request_id", kind="stable")
-    reasons = []
-    for sale_ok, prod_ok, stored in zip(pdf["_sale"], pdf["_prod"], pdf["_stored"]):
-        if not sale_ok:
-            reasons.append("unknown_sale")
-        elif not prod_ok:
-            reasons.append("unknown_product")
-        elif stored or taken:
-            reasons.append("duplicate_line")
-        else:
-            reasons.append(None)
-            taken = True
-    if taken:
-        state.update((True,))
-    pdf["reason"] = reasons
-    pdf["accepted"] = pdf["reason"].isna()
-    yield pdf[["request_id", "sale_id", "product_id", "quantity", "unit_price", "accepted",
-               "reason"]]
-
-
-def validated_lines(requests: DataFrame, sale_items: DataFrame, sale_headers: DataFrame,
-                    products: DataFrame) -> DataFrame:
-    """Streaming decisions for a stream of line requests (see module docs)."""
-    sales = sale_headers.select("sale_id").distinct().withColumn("_sale", F.lit(True))
-    prods = products.select("product_id").distinct().withColumn("_prod", F.lit(True))
-    stored = sale_items.select("sale_id", "product_id").distinct().withColumn("_stored", F.lit(True))
-    flagged = (requests.join(sales, "sale_id", "left").join(prods, "product_id", "left")
-               .join(stored, ["sale_id", "product_id"], "left")
-               .select("request_id", "sale_id", "product_id", "quantity", "unit_price",
-                       *[F.coalesce(c, F.lit(False)).alias(c) for c in ("_sale", "_prod", "_stored")]))
-    return flagged.groupBy("sale_id", "product_id").applyInPandasWithState(
-        _validate_pairs, DECISION_SCHEMA, "taken boolean", "append", GroupStateTimeout.NoTimeout)
-
-
-def start_line_validation(requests: DataFrame, sale_items: DataFrame, sale_headers: DataFrame,
-                          products: DataFrame, out: str, checkpoint: str, available_now=True):
-    q = (validated_lines(requests, sale_items, sale_headers, products)
-         .writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
-    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
-    return q.start()
-
-
-# ---------------------------------------------------------------------------------------------
-# 2. reward state
-
-EVENT_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("kind", T.StringType()),
-    T.StructField("party_id", T.LongType()), T.StructField("total", T.StringType()),
-    T.StructField("reward", T.StringType()), T.StructField("notice", T.BooleanType()),
-    T.StructField("first_crossing", T.BooleanType())])
-
-RULES = {"bonus": (W.BONUS_THRESHOLD, W.BONUS_RATE),
-         "cashback": (W.CASHBACK_THRESHOLD, W.CASHBACK_RATE)}
-
-
-def _cents(v: Decimal) -> Decimal:
-    return v.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows written under ``path/batch=<n>``, optionally only batches below ``before``."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    return df if before is None else df.where(F.col("batch") < before)
 
 
-def _reward_state(key, pdfs, state):
-    kind, party = key
-    threshold, rate = RULES[kind]
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("request_id", kind="stable")
-    if state.exists:
-        total, crossed = Decimal(state.get[0]), bool(state.get[1])
-    else:
-        total = Decimal(pdf["_base_total"].iloc[0])
-        crossed = bool(pdf["_base_crossed"].iloc[0])
-    out = {c: [] for c in ("request_id", "total", "reward", "notice", "first_crossing")}
-    for rid, amt in zip(pdf["request_id"], pdf["_amount"]):
-        if amt is not None and amt == amt:
-            total += Decimal(amt)
-        above = total > threshold
-        first = above and not crossed
-        crossed = crossed or above
-        out["request_id"].append(int(rid))
-        out["total"].append(str(total))
-        out["reward"].append(str(_cents(total * rate)))
-        out["notice"].append(above)
-        out["first_crossing"].append(first)
-    state.update((str(total), crossed))
-    res = pd.DataFrame(out)
-    res.insert(1, "kind", kind)
-    res.insert(2, "party_id", int(party))
-    yield res[["request_id", "kind", "party_id", "total", "reward", "notice", "first_crossing"]]
+def latest_version(spark: SparkSession, root: str, col: str = "v") -> DataFrame | None:
+    """Rows of the highest ``col=<n>`` version under ``root``; None when nothing is there."""
+    try:
+        df = spark.read.parquet(root)
+    except AnalysisException:
+        return None
+    top = df.agg(F.max(col)).first()[0]
+    return None if top is None else df.where(F.col(col) == top).drop(col)
 
 
-def base_reward_state(sale_headers: DataFrame, sale_items: DataFrame) -> DataFrame:
-    """``kind, party_id, _base_total, _base_crossed`` from the stored lines."""
+def base_party_state(sale_headers: DataFrame, sale_items: DataFrame) -> DataFrame:
+    """``kind, party_id, total, crossed`` over the stored lines.  Only bonuses depend on a
+    first crossing; cashback notices follow the total alone, so its ``crossed`` is not needed
+    and not computed."""
     parts = []
-    for kind, party in (("bonus", "seller_id"), ("cashback", "customer_id")):
+    for kind, party, threshold, _ in KINDS:
         totals = W.party_totals(sale_headers, sale_items, party)
         if kind == "bonus":
             crossed = W.first_crossings(W.running_totals(
-                W.line_steps(sale_headers, sale_items, party)), RULES[kind][0]) \
+                W.line_steps(sale_headers, sale_items, party),
+                width=W.bucket_width(sale_items, "sale_id")), threshold) \
                 .select("party_id", F.lit(True).alias("_c"))
             totals = totals.join(crossed, "party_id", "left")
         else:
             totals = totals.withColumn("_c", F.lit(None).cast("boolean"))
-        parts.append(totals.select(F.lit(kind).alias("kind"), "party_id",
-                                   F.col("total").cast("string").alias("_base_total"),
-                                   F.coalesce("_c", F.lit(False)).alias("_base_crossed")))
+        parts.append(totals.select(
+            F.lit(kind).alias("kind"), "party_id",
+            F.col("total").cast("decimal(38,2)").alias("total"),
+            F.coalesce("_c", F.lit(False)).alias("crossed")))
     return parts[0].unionByName(parts[1])
 
 
-def reward_events(accepted: DataFrame, sale_headers: DataFrame, base: DataFrame) -> DataFrame:
-    """Streaming reward events for a stream of accepted lines."""
-    heads = sale_headers.select("sale_id", "seller_id", "customer_id")
-    lines = accepted.join(heads, "sale_id").select(
-        "request_id", amount().cast("string").alias("_amount"),
-        F.explode(F.array(
-            F.struct(F.lit("bonus").alias("kind"), F.col("seller_id").alias("party_id")),
-            F.struct(F.lit("cashback").alias("kind"), F.col("customer_id").alias("party_id")))
-        ).alias("p")).select("request_id", "_amount", "p.kind", "p.party_id") \
-        .where(F.col("party_id").isNotNull())
-    seeded = lines.join(base, ["kind", "party_id"], "left").select(
-        "request_id", "_amount", "kind", "party_id",
-        F.coalesce("_base_total", F.lit("0")).alias("_base_total"),
-        F.coalesce("_base_crossed", F.lit(False)).alias("_base_crossed"))
-    return seeded.groupBy("kind", "party_id").applyInPandasWithState(
-        _reward_state, EVENT_SCHEMA, "total string, crossed boolean", "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def latest_version(spark: SparkSession, root: str, col: str = "v") -> DataFrame | None:
-    """Rows of the highest ``col=<n>`` version under ``root``; None when nothing is there."""
-    try:
-        df = spark.read.parquet(root)
-    except Exception:
-        return None
-    top = df.agg(F.max(col)).first()[0]
-    return None if top is None else df.where(F.col(col) == top).drop(col)
-
-
-def _publish_rewards(spark: SparkSession, out: str, special_customers: DataFrame,
-                     customers: DataFrame):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        # a replayed batch rewrites exactly the folders of its own id
-        batch.write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
-        ev = spark.read.parquet(f"{out}/events")
-        latest = (ev.where(F.col("kind") == "cashback")
-                  .groupBy("party_id").agg(F.max(F.struct("request_id", "total")).alias("_l"))
-                  .select(F.col("party_id").alias("customer_id"),
-                          F.col("_l.total").cast("decimal(38,2)").alias("total")))
-        snapshot = W.upsert_members(special_customers, customers, latest)
-        snapshot.write.mode("overwrite").parquet(f"{out}/special_customers/v={batch_id}")
-    return sink
-
-
-def start_reward_state(spark: SparkSession, decisions_path: str, sale_headers: DataFrame,
-                       sale_items: DataFrame, customers: DataFrame,
-                       special_customers: DataFrame, out: str, checkpoint: str,
-                       available_now=True):
-    accepted = (spark.readStream.schema(DECISION_SCHEMA).parquet(decisions_path)
-                .where(F.col("accepted")))
-    base = base_reward_state(sale_headers, sale_items)
-    q = (reward_events(accepted, sale_headers, base).writeStream
-         .foreachBatch(_publish_rewards(spark, out, special_customers, customers))
-         .option("checkpointLocation", checkpoint))
+def _latest_state(prev: DataFrame | None, base: DataFrame) -> DataFrame:
+    """State per (kind, party) after the earlier batches, falling back to the stored lines."""
+    if prev is None:
+        return base
+    last = (prev.groupBy("kind", "party_id")
+            .agg(F.max(F.struct("batch", "total", "crossed")).alias("_l"))
+            .select("kind", "party_id", F.col("_l.total").alias("total"),
+                    F.col("_l.crossed").alias("crossed")))
+    return base.join(last, ["kind", "party_id"], "left_anti").unionByName(last)
+
+
+class LineBatchProcessor:
+    """The ``foreachBatch`` function of the line stream (see module docs)."""
+
+    def __init__(self, spark: SparkSession, run: str, sale_items: DataFrame,
+                 sale_headers: DataFrame, products: DataFrame, customers: DataFrame,
+                 special_customers: DataFrame):
+        self.spark, self.run = spark, run.rstrip("/")
+        self.sale_items, self.sale_headers, self.products = sale_items, sale_headers, products
+        self.customers, self.special_customers = customers, special_customers
+
+    def prepare(self) -> None:
+        """Write the state of the stored lines unless a committed copy exists.  It is
+        deterministic, so a start after an interrupted write simply writes it again."""
+        path = f"{self.run}/base_state"
+        try:
+            self.spark.read.text(f"{path}/_SUCCESS")
+            return
+        except AnalysisException:
+            pass
+        base_party_state(self.sale_headers, self.sale_items).write.mode("overwrite").parquet(path)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, run, n = self.spark, self.run, batch_id
+        # 1. validation against stored lines and pairs taken by earlier batches
+        taken = read_batches(spark, f"{run}/decisions", before=n)
+        stored = self.sale_items.select("sale_id", "product_id")
+        if taken is not None:
+            stored = stored.unionByName(taken.where("accepted").select("sale_id", "product_id"))
+        decisions = classify_line_requests(stored, batch, self.sale_headers, self.products) \
+            .select("request_id", "sale_id", "product_id", "quantity", "unit_price", "accepted",
+                    "reason")
+        decisions.write.mode("overwrite").parquet(f"{run}/decisions/batch={n}")
+        acc = spark.read.parquet(f"{run}/decisions/batch={n}").where("accepted")
+
+        # 2. reward state: running totals per (kind, party) continuing from earlier batches
+        heads = self.sale_headers.select("sale_id", "seller_id", "customer_id")
+        lines = (acc.join(heads, "sale_id")
+                 .select("request_id", amount().alias("amount"),
+                         F.explode(F.array(*[F.struct(F.lit(k).alias("kind"),
+                                                      F.col(p).alias("party_id"))
+                                             for k, p, _, _ in KINDS])).alias("p"))
+                 .select("request_id", "amount", "p.kind", "p.party_id")
+                 .where(F.col("party_id").isNotNull()))
+        base = spark.read.parquet(f"{run}/base_state")
+        start = _latest_state(read_batches(spark, f"{run}/party_state", before=n), base)
+        seeded = lines.join(start, ["kind", "party_id"], "left").select(
+            "request_id", "amount", "kind", "party_id",
+            F.coalesce("total", F.lit(0).cast("decimal(38,2)")).alias("_start"),
+            F.coalesce("crossed", F.lit(False)).alias("_crossed"))
+        upto = Window.partitionBy("kind", "party_id").orderBy("request_id") \
+            .rowsBetween(Window.unboundedPreceding, 0)
+        before = Window.partitionBy("kind", "party_id").orderBy("request_id") \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        threshold = F.when(F.col("kind") == "bonus", F.lit(str(W.BONUS_THRESHOLD))) \
+            .otherwise(F.lit(str(W.CASHBACK_THRESHOLD))).cast("decimal(38,2)")
+        running = (F.col("_start") + F.sum(F.coalesce("amount", F.lit(0))).over(upto)) \
+            .cast("decimal(38,2)")
+        ev = seeded.withColumn("total", running).withColumn("notice", F.col("total") > threshold)
+        crossed_before = F.col("_crossed") | F.coalesce(F.max("notice").over(before), F.lit(False))
+        ev = ev.withColumn("first_crossing", F.col("notice") & ~crossed_before)
+        ev = ev.withColumn("reward", F.when(F.col("kind") == "bonus",
+                                            reward(F.col("total"), W.BONUS_RATE))
+                           .otherwise(reward(F.col("total"), W.CASHBACK_RATE)))
+        ev.select("request_id", "kind", "party_id", "total", "reward", "notice",
+                  "first_crossing").write.mode("overwrite").parquet(f"{run}/events/batch={n}")
+        events = spark.read.parquet(f"{run}/events/batch={n}")
+        state = (events.groupBy("kind", "party_id")
+                 .agg(F.max(F.struct("request_id", "total")).alias("_l"),
+                      F.max("notice").alias("_any"))
+                 .join(start.select("kind", "party_id", F.col("crossed").alias("_c0")),
+                       ["kind", "party_id"], "left")
+                 .select("kind", "party_id", F.col("_l.total").alias("total"),
+                         (F.coalesce("_c0", F.lit(False)) | F.col("_any")).alias("crossed")))
+        state.write.mode("overwrite").parquet(f"{run}/party_state/batch={n}")
+
+        # 3. product totals of the batch's accepted lines
+        product_line_totals(acc).write.mode("overwrite").parquet(f"{run}/product_updates/batch={n}")
+
+        # 4. members after the batch: every customer touched so far, at its lifetime spend
+        touched = read_batches(spark, f"{run}/party_state", before=n + 1)
+        spend = (_latest_state(touched, base.where(F.lit(False)))
+                 .where(F.col("kind") == "cashback")
+                 .select(F.col("party_id").alias("customer_id"), "total"))
+        W.upsert_members(self.special_customers, self.customers, spend) \
+            .write.mode("overwrite").parquet(f"{run}/special_customers/v={n}")
+
+
+def start_line_stream(requests: DataFrame, processor: LineBatchProcessor, checkpoint: str,
+                      available_now: bool = True):
+    processor.prepare()
+    q = requests.writeStream.foreachBatch(processor).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
     return q.start()
-
-
-# ---------------------------------------------------------------------------------------------
-# 3. product totals
-
-
-def _publish_totals(out: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        # update mode delivers the full streamed total of every product touched by the batch
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
-    return sink
-
-
-def start_product_totals(spark: SparkSession, decisions_path: str, out: str, checkpoint: str,
-                         available_now=True):
-    accepted = (spark.readStream.schema(DECISION_SCHEMA).parquet(decisions_path)
-                .where(F.col("accepted")))
-    agg = accepted.groupBy("product_id").agg(
-        F.sum("quantity").alias("units"), F.sum(amount()).alias("revenue"),
-        F.count(F.lit(1)).alias("n_lines"))
-    q = (agg.writeStream.outputMode("update").foreachBatch(_publish_totals(out))
-         .option("checkpointLocation", checkpoint))
-    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
-    return q.start()
-
-
-def streamed_product_totals(spark: SparkSession, out: str) -> DataFrame | None:
-    """Latest streamed totals per product from the published updates."""
-    try:
-        ups = spark.read.parquet(f"{out}/updates")
-    except Exception:
-        return None
-    return (ups.groupBy("product_id")
-            .agg(F.max(F.struct("batch", "units", "revenue", "n_lines")).alias("_l"))
-            .select("product_id", "_l.units", "_l.revenue", "_l.n_lines"))

@@ -62,7 +62,7 @@ def test_line_pipeline_split_and_restart(spark):
     assert decisions.count() == decisions.select("request_id").distinct().count()
     single = stream_jobs.stream_append_line_requests(spark, base)
     assert normalize(decisions.select(single.columns).collect()) == normalize(single.collect())
-    events = spark.read.parquet(f"{run}/rewards/events").where("notice")
+    events = spark.read.parquet(f"{run}/events").where("notice")
     whole = stream_jobs.stream_reward_notices(spark, base)
     assert events.count() == whole.count()
     got = events.select("request_id", "kind", "party_id",
