@@ -200,3 +200,15 @@ def special_customer_propensity(customers: DataFrame, sale_headers: DataFrame,
     metrics = customers.sparkSession.createDataFrame(
         [(float(auc), float(acc or 0.0))], "holdout_auc double, holdout_accuracy double")
     return scores, metrics
+
+
+def restock_plan(products: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Units to order per product so that stock on hand covers next month's forecast demand:
+    ``order_units = max(0, ceil(forecast_units) - stock)``, a NULL or negative stock counting
+    as nothing on hand.  Products that need no order are listed with zero."""
+    on_hand = F.greatest(F.coalesce(F.col("stock"), F.lit(0)), F.lit(0))
+    need = F.ceil(F.col("forecast_units")).cast("bigint")
+    return (forecast.select("product_id", "name", "next_year", "next_month", "forecast_units")
+            .join(products.select("product_id", "stock"), "product_id")
+            .select("product_id", "name", "stock", "next_year", "next_month", "forecast_units",
+                    F.greatest(need - on_hand, F.lit(0)).cast("bigint").alias("order_units")))

@@ -416,7 +416,8 @@ def inactive_customers(customers: DataFrame, sale_headers: DataFrame,
     buyers = (sale_headers.select("sale_id", "customer_id")
               .where(F.col("customer_id").isNotNull())
               .join(sale_items.select("sale_id"), "sale_id", "left_semi")
-              .select("customer_id"))
+              # deduplicated map-side, so a customer with many sales is one row
+              .select("customer_id").distinct())
     return (customers.join(buyers, "customer_id", "left_anti")
             .select("customer_id", "name", "sex", "age"))
 

@@ -55,3 +55,15 @@ def test_sketches_within_stated_error(spark):
              sketches.approx_top_products_by_units(t.sale_items).collect()}
     assert {p for p, u in units.items() if u is not None and u >= 0.01 * total} <= set(heavy)
     assert all(units[p] >= 0.009 * total for p in heavy)
+
+
+def test_restock_plan_covers_forecast(spark):
+    from shoplake.plans.model_jobs import restock_plan
+
+    rows = restock_plan(spark, data_dir("odd")).collect()
+    assert len(rows) == ShopTables(spark, data_dir("odd")).products.count()
+    for r in rows:
+        on_hand = max(r["stock"] or 0, 0)
+        assert r["order_units"] >= 0
+        assert on_hand + r["order_units"] >= r["forecast_units"] - 1e-9
+        assert r["order_units"] == 0 or on_hand + r["order_units"] - 1 < r["forecast_units"]
