@@ -388,11 +388,13 @@ def customer_rfm(sale_headers: DataFrame, sale_items: DataFrame,
                  as_of: str | _dt.date = "2026-06-30") -> DataFrame:
     """Recency, frequency and monetary scores 1-5 by rank among buyers."""
     per = _per_customer(sale_headers, sale_items)
+    # the buyer table feeds three rankings; a reliable checkpoint computes it once
     base = per.select(
         "customer_id",
         F.datediff(F.lit(str(as_of)).cast("date"), F.col("last_sale")).alias("recency_days"),
         F.col("n_sales").cast("bigint").alias("frequency"),
-        F.coalesce(to_balance(F.col("spend")), F.lit(0).cast("decimal(18,2)")).alias("monetary"))
+        F.coalesce(to_balance(F.col("spend")), F.lit(0).cast("decimal(18,2)")).alias("monetary")
+    ).checkpoint()
 
     def score(df: DataFrame, col: str, out: str, descending: bool, skip_nulls: bool) -> DataFrame:
         r = count_ahead(df, col, descending=descending, skip_nulls=skip_nulls)
