@@ -1,62 +1,66 @@
 """Streaming guarded stock decrements.
 
-Keyed state per product holds the current stock and the applied and skipped counts.  The first
-time a product appears its stock is seeded from the catalogue by a stream-static join; after
-that the state is the truth.  Within a micro-batch a product's requests are applied in
-``request_id`` order, and micro-batches follow arrival order, so the result equals the batch
-job when requests arrive in ``request_id`` order (the tills' files are written in that order).
-After each micro-batch the current stock of every touched product is published under the
-batch's own folder.
+Each micro-batch applies its requests with the batch rule (:func:`decrement_stock`) to the
+products it touches, starting from their state after the earlier micro-batches (or from the
+catalogue the first time).  So most products are settled by an aggregate, and only products
+whose stock may not cover their requests are folded in ``request_id`` order.  Micro-batches
+follow arrival order, so the result equals the batch job when requests arrive in
+``request_id`` order (the tills' files are written in that order).
+
+The state after batch ``n`` (stock and running counts of every touched product) is written
+under ``state/batch=n``; a batch reads only earlier batches, so a replayed batch recomputes and
+overwrites exactly its own folder.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-STOCK_STATE_OUT = T.StructType([
-    T.StructField("product_id", T.LongType()), T.StructField("stock", T.IntegerType()),
-    T.StructField("n_applied", T.LongType()), T.StructField("n_skipped", T.LongType()),
-    T.StructField("last_request_id", T.LongType())])
+from shoplake.operators.mutations import decrement_stock
+from shoplake.streaming.lines import read_batches
+
 
+def _latest(state: DataFrame | None) -> DataFrame | None:
+    if state is None:
+        return None
+    return (state.groupBy("product_id")
+            .agg(F.max(F.struct("batch", "stock", "n_applied", "n_skipped")).alias("_l"))
+            .select("product_id", F.col("_l.stock").alias("stock"),
+                    F.col("_l.n_applied").alias("n_applied"),
+                    F.col("_l.n_skipped").alias("n_skipped")))
 
-def _apply(key, pdfs, state):
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("request_id", kind="stable")
-    if state.exists:
-        stock, applied, skipped = state.get
-    else:
-        s0 = pdf["_start"].iloc[0]
-        stock, applied, skipped = (None if pd.isna(s0) else int(s0)), 0, 0
-    for q in pdf["quantity"]:
-        if pd.isna(q) or stock is None or stock < q:
-            skipped += 1
-        else:
-            stock -= int(q)
-            applied += 1
-    state.update((stock, applied, skipped))
-    yield pd.DataFrame({"product_id": [int(key[0])], "stock": [stock], "n_applied": [applied],
-                        "n_skipped": [skipped],
-                        "last_request_id": [int(pdf["request_id"].max())]})
 
+class StockBatchProcessor:
+    """The ``foreachBatch`` function of the stock stream."""
 
-def stock_updates(requests: DataFrame, products: DataFrame) -> DataFrame:
-    start = products.select("product_id", F.col("stock").alias("_start"))
-    known = requests.where(F.col("product_id").isNotNull()).join(start, "product_id")
-    return known.groupBy("product_id").applyInPandasWithState(
-        _apply, STOCK_STATE_OUT, "stock int, n_applied long, n_skipped long", "append",
-        GroupStateTimeout.NoTimeout)
+    def __init__(self, spark: SparkSession, out: str, products: DataFrame):
+        self.spark, self.out, self.products = spark, out.rstrip("/"), products
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        prev = _latest(read_batches(self.spark, f"{self.out}/state", before=batch_id))
+        start = self.products.select("product_id", "stock",
+                                     F.lit(0).cast("bigint").alias("n_applied"),
+                                     F.lit(0).cast("bigint").alias("n_skipped"))
+        if prev is not None:
+            start = start.join(prev.select("product_id"), "product_id", "left_anti") \
+                .unionByName(prev)
+        touched = batch.where(F.col("product_id").isNotNull()).select("product_id").distinct()
+        current = start.join(touched, "product_id", "left_semi")
+        applied = decrement_stock(current.select("product_id", "stock"),
+                                  batch.select("request_id", "product_id", "quantity"))
+        new = (applied.join(current.select("product_id", F.col("n_applied").alias("_a0"),
+                                           F.col("n_skipped").alias("_k0")), "product_id")
+               .select("product_id", F.col("stock").cast("int").alias("stock"),
+                       (F.col("_a0") + F.col("n_applied")).alias("n_applied"),
+                       (F.col("_k0") + F.col("n_skipped")).alias("n_skipped")))
+        new.write.mode("overwrite").parquet(f"{self.out}/state/batch={batch_id}")
 
 
 def start_stock_decrement(requests: DataFrame, products: DataFrame, out: str, checkpoint: str,
                           available_now=True):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
-
-    q = (stock_updates(requests, products).writeStream.foreachBatch(sink)
-         .option("checkpointLocation", checkpoint))
+    proc = StockBatchProcessor(requests.sparkSession, out, products)
+    q = requests.writeStream.foreachBatch(proc).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
     return q.start()
 
@@ -64,14 +68,11 @@ def start_stock_decrement(requests: DataFrame, products: DataFrame, out: str, ch
 def current_stock(spark: SparkSession, products: DataFrame, out: str) -> DataFrame:
     """``product_id, stock, n_applied, n_skipped`` for every product after the published
     micro-batches."""
-    try:
-        ups = spark.read.parquet(f"{out}/updates")
-        latest = (ups.groupBy("product_id")
-                  .agg(F.max(F.struct("batch", "stock", "n_applied", "n_skipped")).alias("_l"))
-                  .select("product_id", F.col("_l.stock").alias("_s"), "_l.n_applied",
-                          "_l.n_skipped"))
-    except Exception:
-        latest = spark.createDataFrame([], "product_id long, _s int, n_applied long, n_skipped long")
+    latest = _latest(read_batches(spark, f"{out.rstrip('/')}/state"))
+    if latest is None:
+        latest = spark.createDataFrame([], "product_id long, stock int, n_applied long, "
+                                          "n_skipped long")
+    latest = latest.select("product_id", F.col("stock").alias("_s"), "n_applied", "n_skipped")
     return (products.select("product_id", "stock").join(latest, "product_id", "left")
             .select("product_id",
                     F.when(F.col("n_applied").isNotNull(), F.col("_s"))
