@@ -1,4 +1,4 @@
-"""Data-quality and change jobs equal their reference SQL in DuckDB."""
+"""Data-quality and change jobs equal their independent SQL in DuckDB."""
 
 from __future__ import annotations
 

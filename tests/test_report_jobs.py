@@ -1,4 +1,4 @@
-"""Every report job equals its reference SQL, run independently in DuckDB over the same files."""
+"""Every report job equals its independent SQL, run independently in DuckDB over the same files."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reward jobs equal their reference SQL in DuckDB, on the clean and the odd tables."""
+"""Reward jobs equal their independent SQL in DuckDB, on the clean and the odd tables."""
 
 from __future__ import annotations
 

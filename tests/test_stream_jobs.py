@@ -1,4 +1,4 @@
-"""Streaming jobs: final results equal reference SQL over the whole request table, and do not
+"""Streaming jobs: final results equal independent SQL over the whole request table, and do not
 depend on how the requests are split into micro-batches or on a stop and restart."""
 
 from __future__ import annotations
