@@ -178,17 +178,20 @@ def special_customer_propensity(customers: DataFrame, sale_headers: DataFrame,
         .select("customer_id", F.col("spend").alias("_later"))
     data = (train_x.where(F.col("spend") <= thr).join(later, "customer_id", "left")
             .withColumn("label", (F.coalesce("_later", F.lit(0.0)) > thr).cast("double"))
-            .withColumn("_fold", (F.abs(F.xxhash64("customer_id")) % 100) < int(holdout * 100)))
+            .withColumn("_fold", (F.abs(F.xxhash64("customer_id")) % 100) < int(holdout * 100))
+            # fitting, evaluation and scoring each pass over it: compute it once
+            .checkpoint())
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     train = assembler.transform(data.where(~F.col("_fold")))
     scaler_model = scaler.fit(train)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
+                            tol=1e-4)
     model = lr.fit(scaler_model.transform(train))
     test = model.transform(scaler_model.transform(assembler.transform(data.where(F.col("_fold")))))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(test)
     acc = test.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    now = _features(customers, _snapshot(sale_headers, sale_items, as_of_d, horizon_days))
+    now = _features(customers, _snapshot(sale_headers, sale_items, as_of_d, horizon_days)).checkpoint()
     scored = model.transform(scaler_model.transform(assembler.transform(now)))
     from pyspark.ml.functions import vector_to_array
 
