@@ -218,3 +218,26 @@ def validate_shop_tables(spark: SparkSession, base: str, out_dir: str | None = N
                          "column_name"))
     write_table(_union(parts), f"{out}/violations")
     return spark.read.parquet(f"{out}/violations")
+
+
+def _domain_sql(table: str, col: str, labels: tuple[str, ...]) -> str:
+    allowed = ", ".join(f"'{lab.lower()}'" for lab in labels)
+    return (f"SELECT '{table}' AS table_name, {_KEY_TEXT[table]} AS row_key, 'domain' AS rule, "
+            f"'{col}' AS column_name FROM {table} WHERE {col} IS NOT NULL "
+            f"AND {_FOLD.format(c=col)} NOT IN ({allowed})")
+
+
+_VALIDATED = ("customers", "products", "employees")
+
+VALIDATE_SHOP_TABLES_SQL = "\nUNION ALL\n".join(
+    [_nn_sql(t, _KEY_TEXT[t], c) for t in _VALIDATED for c in SPECS[t].required]
+    + [_domain_sql(t, c, labels) for t in _VALIDATED for c, labels in SPECS[t].enums.items()]
+    + [f"SELECT '{t}', {_KEY_TEXT[t]}, 'length', 'name' FROM {t} WHERE length(name) > 100"
+       for t in _VALIDATED]
+    + [f"SELECT '{n}', concat_ws(',', {', '.join(k)}), 'unique', '{','.join(k)}' FROM {n} "
+       f"WHERE {' AND '.join(c + ' IS NOT NULL' for c in k)} GROUP BY {', '.join(k)} "
+       f"HAVING COUNT(*) > 1" for n, k in UNIQUE_KEYS]
+    + [f"SELECT '{n}', {_KEY_TEXT[n]}, 'foreign_key', '{fk.column}' FROM {n} c "
+       f"WHERE {fk.column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {fk.parent} p "
+       f"WHERE p.{fk.parent_column} = c.{fk.column})"
+       for n, spec in SPECS.items() for fk in spec.foreign_keys])
