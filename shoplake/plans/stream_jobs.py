@@ -29,14 +29,16 @@ def _run_dir(spark: SparkSession, base: str, requests_path: str | None,
 
 
 def run_line_pipeline(spark: SparkSession, base: str, requests_path: str | None = None,
-                      files_per_batch: int | None = None, run_tag: str = "") -> str:
+                      files_per_batch: int | None = None, run_tag: str = "",
+                      compact_every: int = 16) -> str:
     """Run the line stream over every available request file; returns the run folder.
-    ``requests_path`` defaults to the folder's ``line_requests`` table."""
+    ``requests_path`` defaults to the folder's ``line_requests`` table; the party state is
+    compacted every ``compact_every`` micro-batches."""
     t = ShopTables(spark, base)
     src = requests_path or table_path(base, "line_requests")
     run = _run_dir(spark, base, requests_path, run_tag)
     proc = L.LineBatchProcessor(spark, run, t.sale_items, t.sale_headers, t.products,
-                                t.customers, t.special_customers)
+                                t.customers, t.special_customers, compact_every)
     L.start_line_stream(L.read_request_stream(spark, src, files_per_batch=files_per_batch),
                         proc, f"{run}/_checkpoints/lines").awaitTermination()
     return run

@@ -18,7 +18,9 @@ Every output of batch ``n`` is written under ``batch=n`` (or ``v=n``) and every
 earlier batches is read with ``batch < n``, so a replayed batch recomputes and overwrites
 exactly its own folders: outputs are exactly-once across stops and restarts.  State is kept
 as per-batch change rows (one per touched party, pair or product), so a batch reads only small
-keyed tables, never the raw history.
+keyed tables, never the raw history; every ``compact_every`` batches the party state is
+compacted into one snapshot, so a batch reads one snapshot and a bounded number of change
+folders.
 """
 
 from __future__ import annotations
@@ -108,8 +110,9 @@ class LineBatchProcessor:
 
     def __init__(self, spark: SparkSession, run: str, sale_items: DataFrame,
                  sale_headers: DataFrame, products: DataFrame, customers: DataFrame,
-                 special_customers: DataFrame):
+                 special_customers: DataFrame, compact_every: int = 16):
         self.spark, self.run = spark, run.rstrip("/")
+        self.compact_every = compact_every
         self.sale_items, self.sale_headers, self.products = sale_items, sale_headers, products
         self.customers, self.special_customers = customers, special_customers
 
@@ -124,6 +127,20 @@ class LineBatchProcessor:
             pass
         base_party_state(self.sale_headers, self.sale_items).write.mode("overwrite").parquet(path)
 
+    def state_through(self, last: int) -> DataFrame | None:
+        """Latest state of every party touched in batches ``<= last``: the newest compacted
+        snapshot at or before ``last`` plus the change rows written after it."""
+        spark, run = self.spark, self.run
+        snaps = read_batches(spark, f"{run}/party_snapshot", before=last + 1)
+        changes = read_batches(spark, f"{run}/party_state", before=last + 1)
+        if changes is None:
+            return None
+        top = snaps.agg(F.max("batch")).first()[0] if snaps is not None else None
+        if top is None:
+            return changes
+        return snaps.where(F.col("batch") == top).unionByName(
+            changes.where(F.col("batch") > top))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, run, n = self.spark, self.run, batch_id
         # 1. validation against stored lines and pairs taken by earlier batches
@@ -147,7 +164,7 @@ class LineBatchProcessor:
                  .select("request_id", "amount", "p.kind", "p.party_id")
                  .where(F.col("party_id").isNotNull()))
         base = spark.read.parquet(f"{run}/base_state")
-        start = _latest_state(read_batches(spark, f"{run}/party_state", before=n), base)
+        start = _latest_state(self.state_through(n - 1), base)
         seeded = lines.join(start, ["kind", "party_id"], "left").select(
             "request_id", "amount", "kind", "party_id",
             F.coalesce("total", F.lit(0).cast("decimal(38,2)")).alias("_start"),
@@ -177,13 +194,17 @@ class LineBatchProcessor:
                  .select("kind", "party_id", F.col("_l.total").alias("total"),
                          (F.coalesce("_c0", F.lit(False)) | F.col("_any")).alias("crossed")))
         state.write.mode("overwrite").parquet(f"{run}/party_state/batch={n}")
+        if self.compact_every and n % self.compact_every == self.compact_every - 1:
+            # compaction: one row per party touched so far, so later batches read this
+            # snapshot and at most ``compact_every`` change folders
+            snap = _latest_state(self.state_through(n), base.where(F.lit(False)))
+            snap.write.mode("overwrite").parquet(f"{run}/party_snapshot/batch={n}")
 
         # 3. product totals of the batch's accepted lines
         product_line_totals(acc).write.mode("overwrite").parquet(f"{run}/product_updates/batch={n}")
 
         # 4. members after the batch: every customer touched so far, at its lifetime spend
-        touched = read_batches(spark, f"{run}/party_state", before=n + 1)
-        spend = (_latest_state(touched, base.where(F.lit(False)))
+        spend = (_latest_state(self.state_through(n), base.where(F.lit(False)))
                  .where(F.col("kind") == "cashback")
                  .select(F.col("party_id").alias("customer_id"), "total"))
         W.upsert_members(self.special_customers, self.customers, spend) \

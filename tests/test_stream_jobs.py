@@ -52,12 +52,17 @@ def test_line_pipeline_split_and_restart(spark):
     # first run sees half of the files, one per micro-batch, then stops
     for p in files[:2]:
         shutil.copy2(p, live)
-    run = stream_jobs.run_line_pipeline(spark, base, requests_path=live, files_per_batch=1)
+    run = stream_jobs.run_line_pipeline(spark, base, requests_path=live, files_per_batch=1,
+                                        compact_every=2)
     # the rest arrives later; the restart resumes from the checkpoints
     for p in files[2:]:
         shutil.copy2(p, live)
-    run2 = stream_jobs.run_line_pipeline(spark, base, requests_path=live, files_per_batch=1)
+    run2 = stream_jobs.run_line_pipeline(spark, base, requests_path=live, files_per_batch=1,
+                                         compact_every=2)
     assert run == run2
+    # the party state was compacted after the second and the fourth micro-batch
+    snaps = spark.read.parquet(f"{run}/party_snapshot").select("batch").distinct().collect()
+    assert sorted(r["batch"] for r in snaps) == [1, 3]
     decisions = spark.read.parquet(f"{run}/decisions")
     assert decisions.count() == decisions.select("request_id").distinct().count()
     single = stream_jobs.stream_append_line_requests(spark, base)
@@ -68,6 +73,9 @@ def test_line_pipeline_split_and_restart(spark):
     got = events.select("request_id", "kind", "party_id",
                         F.col("reward").cast("decimal(18,2)").alias("amount"))
     assert normalize(got.collect()) == normalize(whole.select(got.columns).collect())
+    members = spark.read.parquet(f"{run}/special_customers").where("v = 3").drop("v")
+    whole_members = stream_jobs.stream_customer_cashback(spark, base)
+    assert normalize(members.collect()) == normalize(whole_members.select(members.columns).collect())
 
 
 def test_stock_stream_equals_batch_fold(spark):
