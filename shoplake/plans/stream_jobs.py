@@ -22,9 +22,15 @@ from shoplake.streaming import lines as L
 from shoplake.streaming import stock as S
 
 
+# Version of the layout of stream state and outputs.  A release that changes the layout bumps
+# it, so a restarted job never resumes from checkpoints it cannot read.
+STATE_LAYOUT = 2
+
+
 def _run_dir(spark: SparkSession, base: str, requests_path: str | None,
              run_tag: str = "") -> str:
-    tag = hashlib.sha1(f"{base}|{requests_path}|{run_tag}".encode()).hexdigest()[:12]
+    key = f"{base}|{requests_path}|{run_tag}|layout{STATE_LAYOUT}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{job_dir(spark, 'streams')}/{tag}"
 
 

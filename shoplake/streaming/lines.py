@@ -6,6 +6,7 @@ DataFrame operators inside ``foreachBatch`` (all JVM-side, no per-key Python):
 1. **Validation.**  Requests are flagged against the static sale headers and catalogue, and
    against the pairs already taken: the stored lines plus the pairs accepted by earlier
    micro-batches.  Within the batch the first valid request of a pair (by ``request_id``) wins.
+   Accepted lines are appended to ``sale_items_appended``, the rest go to ``quarantine``.
 2. **Reward state.**  Accepted lines are joined to their sale's seller and customer.  Each
    (kind, party) starts from its state after the previous batches (or, the first time, from the
    stored lines), and a window ordered by ``request_id`` gives the running total after each
@@ -152,7 +153,13 @@ class LineBatchProcessor:
             .select("request_id", "sale_id", "product_id", "quantity", "unit_price", "accepted",
                     "reason")
         decisions.write.mode("overwrite").parquet(f"{run}/decisions/batch={n}")
-        acc = spark.read.parquet(f"{run}/decisions/batch={n}").where("accepted")
+        written = spark.read.parquet(f"{run}/decisions/batch={n}")
+        acc = written.where("accepted")
+        # the lines appended to sale_items, and the quarantined requests with their reason
+        acc.select("sale_id", "product_id", "quantity", "unit_price") \
+            .write.mode("overwrite").parquet(f"{run}/sale_items_appended/batch={n}")
+        written.where(~F.col("accepted")).drop("accepted") \
+            .write.mode("overwrite").parquet(f"{run}/quarantine/batch={n}")
 
         # 2. reward state: running totals per (kind, party) continuing from earlier batches
         heads = self.sale_headers.select("sale_id", "seller_id", "customer_id")

@@ -65,6 +65,10 @@ def test_line_pipeline_split_and_restart(spark):
     assert sorted(r["batch"] for r in snaps) == [1, 3]
     decisions = spark.read.parquet(f"{run}/decisions")
     assert decisions.count() == decisions.select("request_id").distinct().count()
+    appended = spark.read.parquet(f"{run}/sale_items_appended").count()
+    quarantined = spark.read.parquet(f"{run}/quarantine")
+    assert appended + quarantined.count() == decisions.count()
+    assert quarantined.where("reason IS NULL").count() == 0
     single = stream_jobs.stream_append_line_requests(spark, base)
     assert normalize(decisions.select(single.columns).collect()) == normalize(single.collect())
     events = spark.read.parquet(f"{run}/events").where("notice")
