@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.money import amount
 from shoplake.operators.reports import sales_with_totals
+from shoplake.session import reliable_checkpoint
 
 
 def _date(v) -> F.Column:
@@ -178,9 +179,9 @@ def special_customer_propensity(customers: DataFrame, sale_headers: DataFrame,
         .select("customer_id", F.col("spend").alias("_later"))
     data = (train_x.where(F.col("spend") <= thr).join(later, "customer_id", "left")
             .withColumn("label", (F.coalesce("_later", F.lit(0.0)) > thr).cast("double"))
-            .withColumn("_fold", (F.abs(F.xxhash64("customer_id")) % 100) < int(holdout * 100))
-            # fitting, evaluation and scoring each pass over it: compute it once
-            .checkpoint())
+            .withColumn("_fold", (F.abs(F.xxhash64("customer_id")) % 100) < int(holdout * 100)))
+    # fitting, evaluation and scoring each pass over it: compute it once
+    data = reliable_checkpoint(data)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     train = assembler.transform(data.where(~F.col("_fold")))
@@ -191,7 +192,8 @@ def special_customer_propensity(customers: DataFrame, sale_headers: DataFrame,
     test = model.transform(scaler_model.transform(assembler.transform(data.where(F.col("_fold")))))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(test)
     acc = test.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    now = _features(customers, _snapshot(sale_headers, sale_items, as_of_d, horizon_days)).checkpoint()
+    now = reliable_checkpoint(
+        _features(customers, _snapshot(sale_headers, sale_items, as_of_d, horizon_days)))
     scored = model.transform(scaler_model.transform(assembler.transform(now)))
     from pyspark.ml.functions import vector_to_array
 

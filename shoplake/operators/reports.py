@@ -25,6 +25,7 @@ from shoplake.functions.money import amount, money_sum, to_balance
 from shoplake.functions.text import canonical_label, fold_key
 from shoplake.operators.ranking import count_ahead
 from shoplake.schema import CUSTOMER_SEX, EMPLOYEE_ROLE, PRODUCT_CATEGORY
+from shoplake.session import reliable_checkpoint
 
 # ---------------------------------------------------------------------------------------------
 # building blocks
@@ -389,12 +390,11 @@ def customer_rfm(sale_headers: DataFrame, sale_items: DataFrame,
     """Recency, frequency and monetary scores 1-5 by rank among buyers."""
     per = _per_customer(sale_headers, sale_items)
     # the buyer table feeds three rankings; a reliable checkpoint computes it once
-    base = per.select(
+    base = reliable_checkpoint(per.select(
         "customer_id",
         F.datediff(F.lit(str(as_of)).cast("date"), F.col("last_sale")).alias("recency_days"),
         F.col("n_sales").cast("bigint").alias("frequency"),
-        F.coalesce(to_balance(F.col("spend")), F.lit(0).cast("decimal(18,2)")).alias("monetary")
-    ).checkpoint()
+        F.coalesce(to_balance(F.col("spend")), F.lit(0).cast("decimal(18,2)")).alias("monetary")))
 
     def score(df: DataFrame, col: str, out: str, descending: bool, skip_nulls: bool) -> DataFrame:
         r = count_ahead(df, col, descending=descending, skip_nulls=skip_nulls)
