@@ -162,15 +162,30 @@ def upsert_members(existing: DataFrame, customers: DataFrame, spend: DataFrame,
 def reward_notices(sale_headers: DataFrame, sale_items: DataFrame,
                    bonus_threshold=BONUS_THRESHOLD, bonus_rate=BONUS_RATE,
                    cashback_threshold=CASHBACK_THRESHOLD, cashback_rate=CASHBACK_RATE,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   buckets: int = DEFAULT_BUCKETS, only_lines: DataFrame | None = None) -> DataFrame:
     """One notice per line row and party whose running total after the line's step is above
-    the threshold: ``kind, sale_id, product_id, party_id, amount, message``."""
+    the threshold: ``kind, sale_id, product_id, party_id, amount, message``.
+
+    With ``only_lines`` (``sale_id, product_id``), only notices of those lines are produced.
+    Running totals are per party, so the history is first cut to the parties those lines
+    touch, which keeps the work in proportion to the new lines' parties.
+    """
     kinds = (("bonus", "seller_id", bonus_threshold, bonus_rate, "Bonus due: R$ "),
              ("cashback", "customer_id", cashback_threshold, cashback_rate, "Cashback due: R$ "))
     out = None
     width = bucket_width(sale_items, "sale_id", buckets)
     for kind, party, threshold, rate, prefix in kinds:
-        r = running_totals(line_steps(sale_headers, sale_items, party), width=width)
+        steps = line_steps(sale_headers, sale_items, party)
+        if only_lines is not None:
+            parties = (only_lines.select("sale_id").distinct()
+                       .join(sale_headers.select("sale_id", F.col(party).alias("party_id")),
+                             "sale_id")
+                       .where(F.col("party_id").isNotNull()).select("party_id").distinct())
+            steps = steps.join(parties, "party_id", "left_semi")
+        r = running_totals(steps, width=width)
+        if only_lines is not None:
+            r = r.join(only_lines.select("sale_id", "product_id").distinct(),
+                       ["sale_id", "product_id"], "left_semi")
         due = reward(F.col("running"), rate)
         n = (r.where(F.col("running") > _dec(threshold))
              # one notice per stored row of the step, so repeated rows repeat notices

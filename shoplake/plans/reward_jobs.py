@@ -198,9 +198,9 @@ def record_lines_and_rewards(spark: SparkSession, base: str,
     cleaned = W.apply_cashback_updates(upserted, zero_updates)
     write_table(cleaned, f"{out}/special_customers")
 
-    # notices of the new lines only: every notice whose step is an accepted line
-    notices = W.reward_notices(t.sale_headers, items).join(
-        acc.select("sale_id", "product_id"), ["sale_id", "product_id"], "left_semi")
+    # notices of the new lines only, from the histories of the parties they touch
+    notices = W.reward_notices(t.sale_headers, items,
+                               only_lines=acc.select("sale_id", "product_id"))
     write_table(notices, f"{out}/reward_notices")
 
     names = ["accepted_lines", "rejected_lines", "sale_items", "bonus_grants",

@@ -117,3 +117,12 @@ def test_empty_inputs_give_no_rows(spark, t):
     assert R.product_sales_totals(t["products"], empty).count() == 0
     assert W.reward_notices(t["sale_headers"], empty).count() == 0
     assert R.voucher_raffle(t["customers"].where(F.lit(False)), t["special_customers"], 1).count() == 0
+
+
+def test_reward_notices_for_chosen_lines(spark, t):
+    whole = W.reward_notices(t["sale_headers"], t["sale_items"])
+    lines = spark.createDataFrame([(5, 1), (2, 2)], "sale_id long, product_id long")
+    some = W.reward_notices(t["sale_headers"], t["sale_items"], only_lines=lines)
+    want = whole.join(lines, ["sale_id", "product_id"], "left_semi")
+    cols = ["kind", "sale_id", "product_id", "party_id", "amount", "message"]
+    assert rows(some, *cols) == rows(want, *cols)
