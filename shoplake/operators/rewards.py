@@ -249,3 +249,24 @@ def bonus_reconciliation(special_employees: DataFrame, employees: DataFrame,
     status = (F.when(g.isNull() & d.isNull(), "ok").when(g == d, "ok")
               .when(g.isNull(), "missing").when(d.isNull(), "unearned").otherwise("differs"))
     return j.select("employee_id", to_balance(g).alias("granted"), "due", status.alias("status"))
+
+
+def seller_bonus_history(employees: DataFrame, sale_headers: DataFrame, sale_items: DataFrame,
+                         existing: DataFrame, threshold=BONUS_THRESHOLD, rate=BONUS_RATE,
+                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """For every seller whose running total ever exceeds ``threshold``: the line step where it
+    first did (``sale_id, product_id``), the total at that step, the bonus it earns there, and
+    whether a grant is already recorded in ``existing``.  An audit of the frozen-bonus rule."""
+    crossed = first_crossings(
+        running_totals(line_steps(sale_headers, sale_items, "seller_id"),
+                       width=bucket_width(sale_items, "sale_id", buckets)),
+        threshold)
+    granted = existing.select(F.col("employee_id").alias("party_id")).distinct() \
+        .withColumn("_g", F.lit(True))
+    return (crossed.join(employees.select(F.col("employee_id").alias("party_id"), "name"),
+                         "party_id", "left")
+            .join(granted, "party_id", "left")
+            .select(F.col("party_id").alias("employee_id"), "name", "sale_id", "product_id",
+                    to_balance(F.col("running")).alias("total_at_crossing"),
+                    reward(F.col("running"), rate).alias("bonus"),
+                    F.coalesce("_g", F.lit(False)).alias("already_granted")))

@@ -212,3 +212,20 @@ def record_lines_and_rewards(spark: SparkSession, base: str,
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def seller_bonus_history(spark: SparkSession, base: str) -> DataFrame:
+    """Where each seller first crossed the bonus threshold, and whether the grant exists."""
+    t = ShopTables(spark, base)
+    return W.seller_bonus_history(t.employees, t.sale_headers, t.sale_items, t.special_employees)
+
+
+SELLER_BONUS_HISTORY_SQL = f"""
+WITH {_STEPS.format(p='seller_id')},
+fb AS (SELECT * FROM run_seller_id WHERE running > 1000
+       QUALIFY row_number() OVER (PARTITION BY party_id ORDER BY sale_id, product_id) = 1)
+SELECT f.party_id AS employee_id, e.name, f.sale_id, f.product_id,
+       CAST(f.running AS DECIMAL(18,2)) AS total_at_crossing,
+       CAST(ROUND(f.running * 0.05, 2) AS DECIMAL(18,2)) AS bonus,
+       f.party_id IN (SELECT employee_id FROM special_employees) AS already_granted
+FROM fb f LEFT JOIN employees e ON e.employee_id = f.party_id"""

@@ -126,3 +126,11 @@ def test_reward_notices_for_chosen_lines(spark, t):
     want = whole.join(lines, ["sale_id", "product_id"], "left_semi")
     cols = ["kind", "sale_id", "product_id", "party_id", "amount", "message"]
     assert rows(some, *cols) == rows(want, *cols)
+
+
+def test_seller_bonus_history(spark, t):
+    grants = spark.createDataFrame([("Employee B", "seller", 2, D("1.00"))],
+                                   t["special_employees"].schema)
+    out = W.seller_bonus_history(t["employees"], t["sale_headers"], t["sale_items"], grants)
+    assert rows(out, "employee_id", "sale_id", "product_id", "total_at_crossing", "bonus",
+                "already_granted") == [(1, 3, 1, D("1000.25"), D("50.01"), False)]
