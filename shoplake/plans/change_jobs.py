@@ -17,14 +17,14 @@ from shoplake.session import job_dir
 from shoplake.sources import ShopTables, write_table
 
 
-def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return (out_dir or job_dir(spark, name)).rstrip("/")
+def _out(spark: SparkSession, name: str, out_dir: str | None, base: str) -> str:
+    return (out_dir or job_dir(spark, name, base)).rstrip("/")
 
 
 def register_product_requests(spark: SparkSession, base: str,
                               out_dir: str | None = None) -> DataFrame:
     t = ShopTables(spark, base)
-    out = _out(spark, "register_product_requests", out_dir)
+    out = _out(spark, "register_product_requests", out_dir, base)
     accepted, rejected = M.register_products(t.products, t.product_requests, t.employees)
     write_table(accepted, f"{out}/accepted")
     write_table(rejected, f"{out}/rejected")
@@ -36,7 +36,7 @@ def register_product_requests(spark: SparkSession, base: str,
 def register_sale_requests(spark: SparkSession, base: str,
                            out_dir: str | None = None) -> DataFrame:
     t = ShopTables(spark, base)
-    out = _out(spark, "register_sale_requests", out_dir)
+    out = _out(spark, "register_sale_requests", out_dir, base)
     accepted, rejected = M.register_sales(t.sale_headers, t.sale_requests, t.customers,
                                           t.employees)
     write_table(accepted, f"{out}/accepted")
@@ -48,7 +48,7 @@ def register_sale_requests(spark: SparkSession, base: str,
 
 def append_line_requests(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     t = ShopTables(spark, base)
-    out = _out(spark, "append_line_requests", out_dir)
+    out = _out(spark, "append_line_requests", out_dir, base)
     accepted, rejected = M.append_sale_items(t.sale_items, t.line_requests, t.sale_headers,
                                              t.products)
     write_table(accepted, f"{out}/accepted")
@@ -94,7 +94,7 @@ def adjust_salaries(spark: SparkSession, base: str, role: str = "seller",
                     percent: Decimal | str = Decimal("3.33"),
                     out_dir: str | None = None) -> DataFrame:
     t = ShopTables(spark, base)
-    out = _out(spark, "adjust_salaries", out_dir)
+    out = _out(spark, "adjust_salaries", out_dir, base)
     write_table(M.adjust_salaries(t.employees, role, percent), f"{out}/employees")
     return spark.read.parquet(f"{out}/employees")
 
@@ -112,7 +112,7 @@ def decrement_stock(spark: SparkSession, base: str, out_dir: str | None = None)
     """Apply the stock requests; writes the updated products table and returns per product
     the final stock and the applied and skipped counts."""
     t = ShopTables(spark, base)
-    out = _out(spark, "decrement_stock", out_dir)
+    out = _out(spark, "decrement_stock", out_dir, base)
     write_table(M.decrement_stock(t.products, t.stock_requests), f"{out}/stock_result")
     result = spark.read.parquet(f"{out}/stock_result")
     write_table(t.products.drop("stock").join(result.select("product_id", "stock"), "product_id")
@@ -127,7 +127,7 @@ def daily_sales_partitions(spark: SparkSession, base: str, out_dir: str | None =
     rerun never duplicates rows); ``write_table(..., partition_by=...)`` with dynamic
     overwrite is the form for jobs that rewrite only some dates."""
     t = ShopTables(spark, base)
-    out = _out(spark, "daily_sales_partitions", out_dir)
+    out = _out(spark, "daily_sales_partitions", out_dir, base)
     lines = t.sale_items.join(t.sale_headers, "sale_id").select(
         "sale_id", "product_id", "quantity", "unit_price", "customer_id", "seller_id", "sale_date")
     # cluster by date before writing so each task writes few partition files

@@ -172,7 +172,7 @@ def ingest_shop_tables(spark: SparkSession, base: str, out_dir: str | None = Non
     """Read every shop table under its declared schema (a mismatching file fails the job),
     write curated copies with canonical enum labels, and set aside rows with a NULL required
     column or an unknown enum value.  A rerun overwrites its outputs."""
-    out = (out_dir or job_dir(spark, "ingest_shop_tables")).rstrip("/")
+    out = (out_dir or job_dir(spark, "ingest_shop_tables", base)).rstrip("/")
     counts = []
     for name in SHOP_TABLES:
         spec = SPECS[name]
@@ -198,7 +198,7 @@ def ingest_shop_tables(spark: SparkSession, base: str, out_dir: str | None = Non
 
 def validate_shop_tables(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Every integrity rule over all stored tables, written as one violations table."""
-    out = (out_dir or job_dir(spark, "validate_shop_tables")).rstrip("/")
+    out = (out_dir or job_dir(spark, "validate_shop_tables", base)).rstrip("/")
     t = ShopTables(spark, base)
     tables = {n: t.get(n) for n in SHOP_TABLES}
     parts = []

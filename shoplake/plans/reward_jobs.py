@@ -16,15 +16,15 @@ from shoplake.session import job_dir
 from shoplake.sources import ShopTables, write_table
 
 
-def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return (out_dir or job_dir(spark, name)).rstrip("/")
+def _out(spark: SparkSession, name: str, out_dir: str | None, base: str) -> str:
+    return (out_dir or job_dir(spark, name, base)).rstrip("/")
 
 
 def seller_bonus(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """New bonus grants; appends them to a new ``special_employees`` table (existing rows never
     change)."""
     t = ShopTables(spark, base)
-    out = _out(spark, "seller_bonus", out_dir)
+    out = _out(spark, "seller_bonus", out_dir, base)
     grants = W.seller_bonus(t.employees, t.sale_headers, t.sale_items, t.special_employees)
     write_table(grants, f"{out}/bonus_grants")
     new = spark.read.parquet(f"{out}/bonus_grants")
@@ -58,7 +58,7 @@ WHERE e.employee_id NOT IN (SELECT employee_id FROM special_employees)"""
 def customer_cashback(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """The upserted ``special_customers`` table, written and returned."""
     t = ShopTables(spark, base)
-    out = _out(spark, "customer_cashback", out_dir)
+    out = _out(spark, "customer_cashback", out_dir, base)
     table = W.customer_cashback(t.customers, t.sale_headers, t.sale_items, t.special_customers)
     write_table(table, f"{out}/special_customers")
     return spark.read.parquet(f"{out}/special_customers")
@@ -109,7 +109,7 @@ REWARD_NOTICES_SQL = (
 
 def apply_cashback_updates(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     t = ShopTables(spark, base)
-    out = _out(spark, "apply_cashback_updates", out_dir)
+    out = _out(spark, "apply_cashback_updates", out_dir, base)
     write_table(W.apply_cashback_updates(t.special_customers, t.cashback_updates),
                 f"{out}/special_customers")
     return spark.read.parquet(f"{out}/special_customers")
@@ -173,7 +173,7 @@ def record_lines_and_rewards(spark: SparkSession, base: str,
     table with its row count.
     """
     t = ShopTables(spark, base)
-    out = _out(spark, "record_lines_and_rewards", out_dir)
+    out = _out(spark, "record_lines_and_rewards", out_dir, base)
     accepted, rejected = M.append_sale_items(t.sale_items, t.line_requests, t.sale_headers,
                                              t.products)
     write_table(accepted, f"{out}/accepted_lines")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,9 +21,13 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Output folder of one job under the shared folder."""
-    return f"{shared_dir(spark)}/shoplake/{job}"
+def job_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
+    """Output folder of one job under the shared folder; with ``base`` (the input folder) one
+    sub-folder per input, so runs over different table folders never share outputs."""
+    root = f"{shared_dir(spark)}/shoplake/{job}"
+    if base is None:
+        return root
+    return f"{root}/{hashlib.sha1(base.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
