@@ -1,9 +1,7 @@
 """Language-model scores by deleted interpolation of word and word-pair estimates.
 
-The table is dealt into blocks of texts.  Each block counts its words and pairs and sends every
-distinct one, once, to the task that keeps the totals of that part of the vocabulary; the totals
-come back to the blocks that asked for them.  So the heaviest words cost one entry per block, and
-no task holds the whole vocabulary.
+Counts of words and pairs over the whole table come from ``block_totals``, so no task holds the
+whole vocabulary and the heaviest words cost one entry for each block of texts.
 """
 
 from __future__ import annotations
@@ -15,16 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.block_totals import block_totals, totals_of
 from shoplake.llm.text_arrays import NOT_SPACE, mix, text_buffer, word_hashes, word_spans
 from shoplake.session import job_dir
 
-#: Text bytes of a block, and of the blocks' entries that meet in one counting task.
+#: Text bytes of a block.
 BLOCK_BYTES = 8 << 20
 #: Every block's counts are left out in turn when the weights are learned, so there are several.
 LEAST_BLOCKS = 16
 
 END = np.uint64(0x5EED0F7E87)
-_KEY = np.uint64((1 << 40) - 1)
 _STEPS = 4  # bins for each doubling of a count or estimate
 
 
@@ -52,25 +50,6 @@ def distinct(tokens: np.ndarray, pairs: np.ndarray, learned: np.ndarray):
     return values, counts, where
 
 
-def bucket_order(values: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Entries sorted by the counting task they belong to, with the tasks and where each begins."""
-    bucket = (values >> np.uint64(40)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    found, first = np.unique(bucket[order], return_index=True)
-    return order, found.astype(np.int64), np.append(first, len(order))
-
-
-def pack(counts: np.ndarray) -> bytes:
-    """Counts in one byte each; those of 255 and more follow in eight."""
-    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype(np.int64).tobytes()
-
-
-def unpack(data: bytes, n: int) -> np.ndarray:
-    counts = np.frombuffer(data, np.uint8, n).astype(np.int64)
-    counts[counts == 255] = np.frombuffer(data, np.int64, -1, n)
-    return counts
-
-
 def _bins(values: np.ndarray) -> np.ndarray:
     """Number of the logarithmic bin of each value; 0 holds the zeros."""
     with np.errstate(divide="ignore"):
@@ -141,35 +120,9 @@ def interpolated_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id",
         learned = np.repeat(table["learned"].to_numpy(), np.diff(first)).astype(float)
         return first, learned, *distinct(tokens, pairs, learned)
 
-    def count(table: pa.Table) -> pa.Table:
-        _, _, values, counts, _ = tokens_of(table)
-        order, found, first = bucket_order(values, blocks)
-        keys = (values & _KEY)[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
-        counts = counts[order]
-        spans = list(zip(first[:-1], first[1:]))
-        return pa.table({"bucket": pa.array(found.astype(np.int32)),
-                         "block": pa.array(np.full(len(found), table["block"][0].as_py(), np.int32)),
-                         "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-                         "counts": pa.array([pack(counts[a:b]) for a, b in spans], pa.binary())})
-
-    def total(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint8).reshape(-1, 5) for k in table["keys"].to_pylist()]
-        counts = np.concatenate([unpack(c, len(k)) for c, k in zip(table["counts"].to_pylist(), keys)])
-        ends = np.cumsum([len(k) for k in keys])
-        wide = np.zeros((len(counts), 8), np.uint8)
-        wide[:, :5] = np.concatenate(keys)
-        _, where = np.unique(wide.view("<u8").ravel(), return_inverse=True)
-        sums = np.bincount(where, counts)[where]
-        return pa.table({"block": table["block"], "bucket": table["bucket"],
-                         "totals": pa.array([pack(x) for x in np.split(sums, ends[:-1])], pa.binary())})
-
     def look_up(table: pa.Table, replies: pa.Table) -> pa.Table:
         first, learned, values, own, where = tokens_of(table)
-        order, found, spans = bucket_order(values, blocks)
-        packed = dict(zip(replies["bucket"].to_pylist(), replies["totals"].to_pylist()))
-        totals = np.empty(len(values))
-        for k, a, b in zip(found, spans[:-1], spans[1:]):
-            totals[order[a:b]] = unpack(packed[k], b - a)
+        totals = totals_of(values, replies, blocks)
         n = len(learned)
         word, pair, rest = totals[where[:n]], totals[where[n:]], (totals - own)[where]
         end = totals[np.searchsorted(values, END)]
@@ -194,8 +147,7 @@ def interpolated_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id",
             "bins": pa.array([bins if x else [] for x in only_first], pa.list_(pa.int64())),
             "events": pa.array([events if x else [] for x in only_first], pa.list_(pa.int64()))})
 
-    replies = (body.groupBy("block").applyInArrow(count, "bucket int, block int, keys binary, counts binary")
-               .groupBy("bucket").applyInArrow(total, "block int, bucket int, totals binary"))
+    replies = block_totals(body, blocks, lambda table: tokens_of(table)[2:4])
     looked_up = body.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
         look_up, f"doc_id {id_type}, learned boolean, types double, n_tokens bigint, end_count double, "
                  "words binary, pairs binary, bins array<bigint>, events array<bigint>")

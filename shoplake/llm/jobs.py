@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_pairs, contamination, exact_dedup, interpolation, shuffled_shards
+from shoplake.llm import (byte_pairs, contamination, exact_dedup, interpolation, repeated_spans,
+                          shuffled_shards, similar_texts)
 from shoplake.session import job_dir
 
 
@@ -65,3 +66,13 @@ def interpolated_text_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = interpolation.interpolated_scores(_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connect documents that share at least 85 % of their four-word shingles."""
+    return similar_texts.similar_components(_table(spark, folder, "documents"), n=4, percent=85)
+
+
+def texts_without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without passages that an earlier document, or an earlier place, already has."""
+    return repeated_spans.remove_repeated_spans(_table(spark, folder, "documents"))
