@@ -30,9 +30,9 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     like any other.  Rows that repeat an id count towards the group; all of them carry the same
     answer.  An empty table gives an empty result.  Other columns are ignored.
 
-    The texts are hashed once into a table of small rows.  Only texts whose hash repeats are read
-    a second time, to compare each with the text of the group's smallest id; a text that differs
-    in spite of an equal hash takes its own bytes as a second grouping key.
+    The texts are hashed once into a table of small rows.  Only texts whose hash repeats are
+    compared with each other; a text that differs in spite of an equal hash takes its own bytes as a
+    second grouping key.
     """
     body = docs.select(F.col(f"`{id_col}`").alias("doc_id"), normalized(F.col(f"`{text}`")).alias("body"),
                        F.char_length(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))).alias("points"))
@@ -40,15 +40,19 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         "doc_id", "points", F.unhex(content_hash(F.col("body"))).alias("hash"),
         F.unhex(F.sha2("body", 256)).alias("sha")))
 
-    repeated = (keys.groupBy("hash").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
-                .where("n > 1").select("hash", "first_id"))
-    members = body.withColumn("hash", F.unhex(content_hash(F.col("body")))).join(repeated, "hash")
-    firsts = (members.where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-              .groupBy("hash").agg(F.min("body").alias("first_body")))
-    unlike = (members.join(firsts, "hash").where("body <> first_body")
-              .select(F.col("doc_id").alias("unlike_id"), F.col("body").alias("other")).distinct())
-
-    rows = keys.join(unlike, F.col("doc_id").eqNullSafe(F.col("unlike_id")), "left")
+    repeated = keys.groupBy("hash").count().where("count > 1").select("hash")
+    hashed = body.select("doc_id", "body", F.unhex(content_hash(F.col("body"))).alias("hash"))
+    # the bytes of a group are all equal when its smallest and its largest text are
+    collided = reliable_checkpoint(
+        hashed.select("hash", "body").join(repeated, "hash").groupBy("hash")
+        .agg(F.min("body").alias("first_body"), F.max("body").alias("last_body"))
+        .where("first_body <> last_body").select("hash", "first_body"))
+    if collided.isEmpty():
+        rows = keys.withColumn("other", F.lit(None).cast("string"))
+    else:
+        unlike = (hashed.join(collided, "hash").where("body <> first_body")
+                  .select(F.col("doc_id").alias("unlike_id"), F.col("body").alias("other")).distinct())
+        rows = keys.join(unlike, F.col("doc_id").eqNullSafe(F.col("unlike_id")), "left")
     groups = rows.groupBy(F.col("hash").alias("group_hash"), F.col("other").alias("group_other")).agg(
         F.count("*").alias("group_size"),
         F.min(F.struct((-F.col("points")).alias("points"), F.col("doc_id").alias("id"))).alias("keeper"))

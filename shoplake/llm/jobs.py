@@ -9,10 +9,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (byte_pairs, contamination, exact_dedup, interpolation, repeated_spans,
-                          shuffled_shards, similar_texts)
+from shoplake.llm import (byte_pairs, contamination, exact_dedup, interpolation, page_text, repeated_spans,
+                          shuffled_shards, similar_texts, toxicity)
 from shoplake.session import job_dir
 
+#: Toxicity from which a document counts as toxic.
+TOXIC = 0.3
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -76,3 +79,25 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
 def texts_without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without passages that an earlier document, or an earlier place, already has."""
     return repeated_spans.remove_repeated_spans(_table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from labels; a quarter of the ids is held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = toxicity.toxicity_scores(docs, toxicity.train(labelled_texts(spark, folder)), keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+
+
+def labelled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with a toxicity label, without those held out from learning."""
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    learned = labels.where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2).dropDuplicates(["doc_id"])
+    return toxicity.training_texts(learned, _table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    found = page_text.extract_text(_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
