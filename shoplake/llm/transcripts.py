@@ -167,6 +167,6 @@ def parse_transcripts(lines: DataFrame, model: SpeakerModel) -> DataFrame:
     role = F.element_at(F.array(*map(F.lit, ROLES)), (F.floor(F.element_at("states", F.col("k") + 1) / 2) + 1).cast("int"))
     turns = rows.groupBy("transcript_id", turn.alias("turn")).agg(
         F.min(role).alias("role"), F.sort_array(F.collect_list(F.struct("line.line_no", "line.rest"))).alias("said"))
-    text = F.trim(F.array_join(F.col("said.rest"), "\n"))
+    text = F.regexp_replace(F.array_join(F.col("said.rest"), "\n"), r"^\s+|\s+$", "")
     return turns.select("transcript_id", "turn", "role", text.alias("text"),
                         F.concat(F.lit("<|"), "role", F.lit("|>\n"), text, F.lit("\n<|end|>")).alias("rendered"))
