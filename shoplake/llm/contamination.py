@@ -166,7 +166,6 @@ def contaminated(share_percent: int = 5):
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                       share_percent: int = 5) -> DataFrame:
     """``docs`` without the documents that hold benchmark passages, all columns as they were."""
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                      F.col(f"`{text}`").alias("text"))
-    return (benchmark_matches(row, benchmark, keep=["row"]).where(~contaminated(share_percent))
-            .select("row.*"))
+    names = [f"c{k}" for k in range(len(docs.columns))]  # so that no column hides one of the result
+    found = benchmark_matches(docs.toDF(*names), benchmark, names[docs.columns.index(text)])
+    return found.where(~contaminated(share_percent)).select(*names).toDF(*docs.columns)

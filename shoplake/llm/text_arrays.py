@@ -127,13 +127,14 @@ def with_text_columns(df: DataFrame, compute: Callable[[pa.Array], list[pa.Array
     new = StructType.fromDDL(added)
     names = {f.name.lower() for f in new}
     keep = [c for c in (df.columns if keep is None else keep) if c.lower() not in names]
-    source = df.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").cast("string").alias("__text"))
-    schema = StructType([f for f in source.schema if f.name != "__text"] + list(new))
+    read = keep if text in keep else [*keep, text]  # the text is sent once
+    source = df.select(*[F.col(f"`{c}`") for c in read])
+    where, n = read.index(text), len(keep)
+    schema = StructType(list(source.schema)[:n] + list(new))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, len(keep), limit):
-                columns = part.columns[:-1] + compute(part.column(len(keep)))
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            for part in slices(batch, where, limit):
+                yield pa.RecordBatch.from_arrays(part.columns[:n] + compute(part.column(where)), names=schema.names)
 
     return source.mapInArrow(run, schema)

@@ -18,6 +18,8 @@ from shoplake.llm.text_arrays import NOT_SPACE, text_buffer, with_text_columns,
 #: Labelled texts that the machine is trained on, at most.  They are chosen by a hash of their id.
 TRAINING_TEXTS = 12_000
 LANDMARKS = 96
+#: Text that is compared with the landmarks at once; its subsequences take a hundred times as much memory.
+SLICE_BYTES = 1 << 20
 #: Kernel values below this count as no similarity.
 LEAST_SIMILARITY = 0.6
 #: Each letter that a subsequence skips costs this factor.
@@ -212,7 +214,7 @@ def train(texts: DataFrame, landmarks: int = LANDMARKS) -> tuple[Landmarks, Mach
         marks = Landmarks(found)
         measured = with_text_columns(
             rows, lambda column: [pa.array(list(text_vectors(column, marks)), pa.list_(pa.float64()))],
-            "vector array<double>", keep=["label"]).toPandas()
+            "vector array<double>", keep=["label"], limit=SLICE_BYTES).toPandas()
         if measured["label"].nunique() < 2:
             return None
         return marks, Machine(np.vstack(measured["vector"]), measured["label"].to_numpy(), marks)
@@ -235,4 +237,4 @@ def toxicity_scores(docs: DataFrame, model: tuple[Landmarks, Machine] | None, te
         marks, machine = shared.value
         return [pa.array(machine.score(text_vectors(column, marks)))]
 
-    return with_text_columns(docs, compute, "toxicity double", text, keep)
+    return with_text_columns(docs, compute, "toxicity double", text, keep, SLICE_BYTES)
