@@ -41,8 +41,7 @@ def rfm_features(sale_headers: DataFrame, sale_items: DataFrame, as_of) -> DataF
                       "frequency", F.col("monetary").cast("double").alias("monetary"))
 
 
-def customer_segments(features: DataFrame, k: int = 4, seed: int = 7,
-                      max_iter: int = 40) -> tuple[DataFrame, DataFrame]:
+def customer_segments(features: DataFrame, k: int = 4, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Assign buyers to ``k`` segments with k-means, iterating until the centres settle.
 
     Returns ``(assignments, centres)``.  Features are log-scaled (spend and counts are heavy
@@ -62,8 +61,13 @@ def customer_segments(features: DataFrame, k: int = 4, seed: int = 7,
     vec = VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw").transform(x)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
                             withStd=True).fit(vec).transform(vec)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6,
-                   featuresCol="features", predictionCol="cluster").fit(scaled)
+    rounds = 40
+    while True:
+        model = KMeans(k=k, seed=seed, maxIter=rounds, tol=1e-6,
+                       featuresCol="features", predictionCol="cluster").fit(scaled)
+        if model.summary.numIter < rounds:
+            break
+        rounds *= 4  # the centres still moved
     assigned = model.transform(scaled)
     order = (assigned.groupBy("cluster").agg(F.avg("monetary").alias("_mean"),
                                              F.count(F.lit(1)).alias("n_customers"),

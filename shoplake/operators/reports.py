@@ -292,7 +292,8 @@ def product_units_ranking(products: DataFrame, sale_items: DataFrame) -> DataFra
 
 
 def unsold_products(products: DataFrame, sale_items: DataFrame) -> DataFrame:
-    return (products.join(sale_items.select("product_id"), "product_id", "left_anti")
+    # each task first drops its repeated ids, so a product on many lines stays small
+    return (products.join(sale_items.select("product_id").distinct(), "product_id", "left_anti")
             .select("product_id", "name", "category", "stock"))
 
 
@@ -470,11 +471,13 @@ def age_birth_date_mismatch(customers: DataFrame,
 def duplicate_names(df: DataFrame, id_col: str, count_col: str, ids_col: str) -> DataFrame:
     """Names held by two or more rows, compared loosely (trimmed, inner white space collapsed,
     accents removed, lower case)."""
-    return (df.where(F.col("name").isNotNull())
-            .select(fold_key("name", collapse=True).alias("name_key"), id_col)
+    named = (df.where(F.col("name").isNotNull())
+             .select(fold_key("name", collapse=True).alias("name_key"), id_col))
+    # only ids of repeated names are gathered
+    repeated = named.groupBy("name_key").count().where("count > 1").select("name_key")
+    return (named.join(repeated, "name_key", "left_semi")
             .groupBy("name_key").agg(F.count(F.lit(1)).alias(count_col),
-                                     F.sort_array(F.collect_list(id_col)).alias(ids_col))
-            .where(F.col(count_col) >= 2))
+                                     F.sort_array(F.collect_list(id_col)).alias(ids_col)))
 
 
 def duplicate_customer_names(customers: DataFrame) -> DataFrame:

@@ -33,7 +33,13 @@ BONUS_THRESHOLD = Decimal("1000")
 BONUS_RATE = Decimal("0.05")
 CASHBACK_THRESHOLD = Decimal("500")
 CASHBACK_RATE = Decimal("0.02")
+#: Ranges that a party's history is cut into at least, and rows of one range in larger tables.
 DEFAULT_BUCKETS = 1024
+BUCKET_ROWS = 100_000
+
+#: Both rewards: name, party column, threshold, rate.
+KINDS = (("bonus", "seller_id", BONUS_THRESHOLD, BONUS_RATE),
+         ("cashback", "customer_id", CASHBACK_THRESHOLD, CASHBACK_RATE))
 
 
 def _dec(v) -> F.Column:
@@ -45,16 +51,19 @@ def line_steps(sale_headers: DataFrame, sale_items: DataFrame, party: str) -> Da
     whose ``party`` column (``seller_id`` or ``customer_id``) is known."""
     heads = sale_headers.select("sale_id", F.col(party).alias("party_id")) \
         .where(F.col("party_id").isNotNull())
-    steps = sale_items.groupBy("sale_id", "product_id").agg(
+    # dealt out by sale once: both the grouping and the join can use that partitioning
+    steps = sale_items.repartition("sale_id").groupBy("sale_id", "product_id").agg(
         F.sum(amount()).alias("step_amount"), F.count(F.lit(1)).alias("n_rows"))
     return steps.join(heads, "sale_id")
 
 
 def bucket_width(df: DataFrame, col: str = "sale_id", buckets: int = DEFAULT_BUCKETS) -> int:
-    """Width of ``buckets`` equal ranges over the column's span (one scalar aggregate)."""
-    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    """Width of equal ranges over the column's span (one scalar aggregate): ``buckets`` of them, or
+    more when the table has over ``BUCKET_ROWS`` rows for each."""
+    lo, hi, rows = df.agg(F.min(col), F.max(col), F.count(F.lit(1))).first()
     if lo is None:
         return 1
+    buckets = max(buckets, -(-rows // BUCKET_ROWS))
     return max(1, -(-(int(hi) - int(lo) + 1) // buckets))
 
 
@@ -96,6 +105,84 @@ def party_totals(sale_headers: DataFrame, sale_items: DataFrame, party: str) ->
             .groupBy("party_id").agg(F.coalesce(F.sum("_s"), F.lit(0)).alias("total")))
 
 
+def stored_party_state(sale_headers: DataFrame, sale_items: DataFrame) -> DataFrame:
+    """``kind, party_id, total, crossed`` over the stored lines.  Only bonuses depend on a
+    first crossing; cashback notices follow the total alone, so its ``crossed`` is not needed
+    and not computed."""
+    parts = []
+    for kind, party, threshold, _ in KINDS:
+        totals = party_totals(sale_headers, sale_items, party)
+        if kind == "bonus":
+            crossed = first_crossings(running_totals(
+                line_steps(sale_headers, sale_items, party),
+                width=bucket_width(sale_items, "sale_id")), threshold) \
+                .select("party_id", F.lit(True).alias("_c"))
+            totals = totals.join(crossed, "party_id", "left")
+        else:
+            totals = totals.withColumn("_c", F.lit(None).cast("boolean"))
+        parts.append(totals.select(
+            F.lit(kind).alias("kind"), "party_id",
+            F.col("total").cast("decimal(38,2)").alias("total"),
+            F.coalesce("_c", F.lit(False)).alias("crossed")))
+    return parts[0].unionByName(parts[1])
+
+
+def continue_rewards(accepted: DataFrame, sale_headers: DataFrame, state: DataFrame) -> DataFrame:
+    """Rewards after each newly accepted line, continuing from ``state`` in ``request_id`` order.
+
+    ``state`` has ``kind, party_id, total, crossed`` before these lines; parties it lacks start at
+    zero.  Returns one row per line and known party: ``request_id, sale_id, product_id, kind,
+    party_id, total, reward, notice, first_crossing``.  Running totals are taken within ranges of
+    requests that start from the sum of the earlier ones, so a busy party is spread over tasks.
+    """
+    parties = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(p).alias("party_id"))
+                                  for k, p, _, _ in KINDS]))
+    party = ["kind", "party_id"]
+    lines = (accepted.join(sale_headers.select("sale_id", "seller_id", "customer_id"), "sale_id")
+             .select("request_id", "sale_id", "product_id",
+                     F.coalesce(amount(), F.lit(0)).alias("_amount"), parties.alias("p"))
+             .select("request_id", "sale_id", "product_id", "_amount", "p.*")
+             .where(F.col("party_id").isNotNull())
+             .withColumn("_b", F.floor(F.col("request_id") / BUCKET_ROWS)))
+    earlier = Window.partitionBy(*party).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = lines.groupBy(*party, "_b").agg(F.sum("_amount").alias("_s")).select(
+        *party, "_b", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_off"))
+    within = Window.partitionBy(*party, "_b").orderBy("request_id") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    start = state.select(*party, F.col("total").alias("_start"), "crossed")
+    total = (F.coalesce("_start", F.lit(0)) + F.col("_off") + F.sum("_amount").over(within))
+    bonus = F.col("kind") == "bonus"
+    after = (lines.join(offsets, [*party, "_b"]).join(start, party, "left")
+             .withColumn("total", total.cast("decimal(38,2)"))
+             .withColumn("notice", F.col("total") > F.when(bonus, _dec(BONUS_THRESHOLD))
+                         .otherwise(_dec(CASHBACK_THRESHOLD))))
+    first = (after.where(F.col("notice") & ~F.coalesce("crossed", F.lit(False)))
+             .groupBy(*party).agg(F.min("request_id").alias("_first")))
+    return after.join(first, party, "left").select(
+        "request_id", "sale_id", "product_id", *party, "total",
+        F.when(bonus, reward(F.col("total"), BONUS_RATE))
+        .otherwise(reward(F.col("total"), CASHBACK_RATE)).alias("reward"),
+        "notice", F.coalesce(F.col("request_id") == F.col("_first"), F.lit(False)).alias("first_crossing"))
+
+
+def notices_of(events: DataFrame) -> DataFrame:
+    """``request_id, kind, party_id, amount, message`` of the lines that raise a notice."""
+    due = F.col("reward").cast("decimal(18,2)")
+    return events.where("notice").select(
+        "request_id", "kind", "party_id", due.alias("amount"),
+        F.concat(F.when(F.col("kind") == "bonus", F.lit("Bonus due: R$ "))
+                 .otherwise(F.lit("Cashback due: R$ ")), due.cast("string")).alias("message"))
+
+
+def grants_of(events: DataFrame, employees: DataFrame, existing: DataFrame) -> DataFrame:
+    """New ``special_employees`` rows of sellers whose total first crossed at one of the lines."""
+    crossed = events.where((F.col("kind") == "bonus") & F.col("first_crossing"))
+    return (crossed.join(employees.select(F.col("employee_id").alias("party_id"), "name", "role"), "party_id")
+            .join(existing.select(F.col("employee_id").alias("party_id")), "party_id", "left_anti")
+            .select("name", "role", F.col("party_id").alias("employee_id"),
+                    F.col("reward").cast("decimal(18,2)").alias("bonus")))
+
+
 # ---------------------------------------------------------------------------------------------
 
 

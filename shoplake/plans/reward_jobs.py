@@ -166,11 +166,13 @@ def record_lines_and_rewards(spark: SparkSession, base: str,
                              out_dir: str | None = None) -> DataFrame:
     """Record a batch of line requests and bring every reward up to date.
 
-    Steps, each written as a table under ``out_dir``: accepted and rejected lines; the new
-    ``sale_items`` (stored plus accepted); new bonus grants and the new ``special_employees``;
-    the cashback upsert for the customers the batch touched, followed by the clean-up of
-    members at exactly zero; the notices raised by the new lines.  Returns one row per written
-    table with its row count.
+    Accepted lines follow the stored ones in ``request_id`` order, and every reward continues from
+    the totals of the stored lines.  Tables written under ``out_dir``: accepted and rejected lines;
+    the totals of the stored lines; the rewards after each accepted line; new bonus grants; the
+    ``special_customers`` table after the upsert of the customers that bought, without members
+    whose balance was set to zero; and the notices.  The stored tables are not copied: read them
+    with ``ShopTables(spark, base, appended={"sale_items": f"{out_dir}/accepted_lines"})``.
+    Returns one row per written table with its row count.
     """
     t = ShopTables(spark, base)
     out = _out(spark, "record_lines_and_rewards", out_dir, base)
@@ -178,33 +180,23 @@ def record_lines_and_rewards(spark: SparkSession, base: str,
                                              t.products)
     write_table(accepted, f"{out}/accepted_lines")
     write_table(rejected, f"{out}/rejected_lines")
-    acc = spark.read.parquet(f"{out}/accepted_lines")
-    write_table(t.sale_items.unionByName(acc.drop("request_id")), f"{out}/sale_items")
-    items = spark.read.parquet(f"{out}/sale_items")
-
-    grants = W.seller_bonus(t.employees, t.sale_headers, items, t.special_employees)
-    write_table(grants, f"{out}/bonus_grants")
-    write_table(t.special_employees.unionByName(spark.read.parquet(f"{out}/bonus_grants")),
-                f"{out}/special_employees")
-
-    touched = (acc.select("sale_id").join(t.sale_headers.select("sale_id", "customer_id"),
-                                          "sale_id")
-               .where(F.col("customer_id").isNotNull()).select("customer_id").distinct())
-    upserted = W.customer_cashback(t.customers, t.sale_headers, items, t.special_customers,
-                                   only_customers=touched)
-    zero_updates = (upserted.join(touched, "customer_id", "left_semi")
-                    .select(F.lit(0).cast("bigint").alias("request_id"), "customer_id",
-                            "cashback"))
-    cleaned = W.apply_cashback_updates(upserted, zero_updates)
-    write_table(cleaned, f"{out}/special_customers")
-
-    # notices of the new lines only, from the histories of the parties they touch
-    notices = W.reward_notices(t.sale_headers, items,
-                               only_lines=acc.select("sale_id", "product_id"))
-    write_table(notices, f"{out}/reward_notices")
-
-    names = ["accepted_lines", "rejected_lines", "sale_items", "bonus_grants",
-             "special_employees", "special_customers", "reward_notices"]
+    write_table(W.stored_party_state(t.sale_headers, t.sale_items), f"{out}/party_totals")
+    write_table(W.continue_rewards(spark.read.parquet(f"{out}/accepted_lines"), t.sale_headers,
+                                   spark.read.parquet(f"{out}/party_totals")), f"{out}/reward_events")
+    events = spark.read.parquet(f"{out}/reward_events")
+    write_table(W.grants_of(events, t.employees, t.special_employees), f"{out}/bonus_grants")
+    write_table(W.notices_of(events), f"{out}/reward_notices")
+
+    spend = (events.where("kind = 'cashback'").groupBy(F.col("party_id").alias("customer_id"))
+             .agg(F.max(F.struct("request_id", "total")).alias("last"))
+             .select("customer_id", "last.total"))
+    changed = spend.where(F.col("total") > F.lit(str(W.CASHBACK_THRESHOLD)).cast("decimal(38,2)")).select(
+        F.lit(0).cast("bigint").alias("request_id"), "customer_id",
+        W.reward(F.col("total"), W.CASHBACK_RATE).alias("cashback"))
+    members = W.upsert_members(t.special_customers, t.customers, spend)
+    write_table(W.apply_cashback_updates(members, changed), f"{out}/special_customers")
+
+    names = ["accepted_lines", "rejected_lines", "bonus_grants", "special_customers", "reward_notices"]
     parts = [spark.read.parquet(f"{out}/{n}").groupBy().count()
              .select(F.lit(n).alias("table_name"), F.col("count").alias("rows_written"))
              for n in names]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.money import to_balance
 from shoplake.operators import reports as R
+from shoplake.operators import rewards as W
 from shoplake.session import job_dir
 from shoplake.sources import ShopTables
 from shoplake.sources.tables import table_path
@@ -24,7 +25,7 @@ from shoplake.streaming import stock as S
 
 # Version of the layout of stream state and outputs.  A release that changes the layout bumps
 # it, so a restarted job never resumes from checkpoints it cannot read.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def _run_dir(spark: SparkSession, base: str, requests_path: str | None,
@@ -44,7 +45,8 @@ def run_line_pipeline(spark: SparkSession, base: str, requests_path: str | None
     src = requests_path or table_path(base, "line_requests")
     run = _run_dir(spark, base, requests_path, run_tag)
     proc = L.LineBatchProcessor(spark, run, t.sale_items, t.sale_headers, t.products,
-                                t.customers, t.special_customers, compact_every)
+                                t.customers, t.special_customers, t.employees, t.special_employees,
+                                compact_every)
     L.start_line_stream(L.read_request_stream(spark, src, files_per_batch=files_per_batch),
                         proc, f"{run}/_checkpoints/lines").awaitTermination()
     return run
@@ -78,23 +80,13 @@ def _events(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:
 
 
 def stream_reward_notices(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:
-    ev = _events(spark, base, run_tag).where("notice")
-    amt = F.col("reward").cast("decimal(18,2)")
-    return ev.select(
-        "request_id", "kind", "party_id", amt.alias("amount"),
-        F.concat(F.when(F.col("kind") == "bonus", F.lit("Bonus due: R$ "))
-                 .otherwise(F.lit("Cashback due: R$ ")), amt.cast("string")).alias("message"))
+    return W.notices_of(_events(spark, base, run_tag))
 
 
 def stream_seller_bonus(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:
-    t = ShopTables(spark, base)
-    ev = _events(spark, base, run_tag).where((F.col("kind") == "bonus") & F.col("first_crossing"))
-    return (ev.join(t.employees.select(F.col("employee_id").alias("party_id"), "name", "role"),
-                    "party_id")
-            .join(t.special_employees.select(F.col("employee_id").alias("party_id")), "party_id",
-                  "left_anti")
-            .select("name", "role", F.col("party_id").alias("employee_id"),
-                    F.col("reward").cast("decimal(18,2)").alias("bonus")))
+    """The grants that the stream appended to ``special_employees``."""
+    run = run_line_pipeline(spark, base, run_tag=run_tag)
+    return spark.read.parquet(f"{run}/special_employees_appended").drop("batch")
 
 
 def stream_customer_cashback(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:

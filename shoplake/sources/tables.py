@@ -94,15 +94,23 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
 
 @dataclass
 class ShopTables:
-    """Lazy access to the tables of one folder: ``ShopTables(spark, base).sale_items``."""
+    """Lazy access to the tables of one folder: ``ShopTables(spark, base).sale_items``.
+
+    ``appended`` names datasets of accepted rows by table; they are read behind the stored rows,
+    so that reports see earlier changes without a copy of the table.
+    """
 
     spark: SparkSession
     base: str
+    appended: dict[str, str] | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.base, name)
+            return self.get(name)
         raise AttributeError(name)
 
     def get(self, name: str, strict: bool = False) -> DataFrame:
-        return read_table(self.spark, self.base, name, strict=strict)
+        stored = read_table(self.spark, self.base, name, strict=strict)
+        if name not in (self.appended or {}):
+            return stored
+        return stored.unionByName(self.spark.read.parquet(self.appended[name]).select(*stored.columns))

@@ -8,9 +8,9 @@ DataFrame operators inside ``foreachBatch`` (all JVM-side, no per-key Python):
    micro-batches.  Within the batch the first valid request of a pair (by ``request_id``) wins.
    Accepted lines are appended to ``sale_items_appended``, the rest go to ``quarantine``.
 2. **Reward state.**  Accepted lines are joined to their sale's seller and customer.  Each
-   (kind, party) starts from its state after the previous batches (or, the first time, from the
-   stored lines), and a window ordered by ``request_id`` gives the running total after each
-   line, the notices above the threshold and the first crossing.
+   (kind, party) continues from its state after the previous batches (or, the first time, from
+   the stored lines) in ``request_id`` order: the total after each line, the notices above the
+   threshold and the first crossing.  New bonus grants go to ``special_employees_appended``.
 3. **Product totals.**  Units and revenue of the batch's accepted lines per product.
 4. **Members.**  The ``special_customers`` snapshot after the batch: every touched customer's
    lifetime spend upserted into the table as it stood before the stream.
@@ -18,8 +18,8 @@ DataFrame operators inside ``foreachBatch`` (all JVM-side, no per-key Python):
 Every output of batch ``n`` is written under ``batch=n`` (or ``v=n``) and every input from
 earlier batches is read with ``batch < n``, so a replayed batch recomputes and overwrites
 exactly its own folders: outputs are exactly-once across stops and restarts.  State is kept
-as per-batch change rows (one per touched party, pair or product), so a batch reads only small
-keyed tables, never the raw history; every ``compact_every`` batches the party state is
+as per-batch change rows (one per touched party, pair or product).  Of the stored lines a batch
+reads only the keys, to recognise repeated pairs; every ``compact_every`` batches the party state is
 compacted into one snapshot, so a batch reads one snapshot and a bounded number of change
 folders.
 """
@@ -30,16 +30,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from shoplake.functions.money import amount, reward
 from shoplake.operators import rewards as W
 from shoplake.operators.mutations import classify_line_requests
 from shoplake.operators.reports import product_line_totals
 from shoplake.schema import SCHEMAS
 
-KINDS = (("bonus", "seller_id", W.BONUS_THRESHOLD, W.BONUS_RATE),
-         ("cashback", "customer_id", W.CASHBACK_THRESHOLD, W.CASHBACK_RATE))
-
-
 def read_request_stream(spark: SparkSession, path: str, table: str = "line_requests",
                         files_per_batch: int | None = None) -> DataFrame:
     """A folder of Parquet request files, or one ``*.parquet`` file, as a stream under the
@@ -54,47 +49,34 @@ def read_request_stream(spark: SparkSession, path: str, table: str = "line_reque
     return r.parquet(p)
 
 
+def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None when nothing was written there yet.  Every other error is raised,
+    so that unreadable state fails the batch instead of counting as no state."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Rows written under ``path/batch=<n>``, optionally only batches below ``before``."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    df = _read_if_there(spark, path)
+    if df is None:
         return None
     return df if before is None else df.where(F.col("batch") < before)
 
 
 def latest_version(spark: SparkSession, root: str, col: str = "v") -> DataFrame | None:
     """Rows of the highest ``col=<n>`` version under ``root``; None when nothing is there."""
-    try:
-        df = spark.read.parquet(root)
-    except AnalysisException:
+    df = _read_if_there(spark, root)
+    if df is None:
         return None
     top = df.agg(F.max(col)).first()[0]
     return None if top is None else df.where(F.col(col) == top).drop(col)
 
 
-def base_party_state(sale_headers: DataFrame, sale_items: DataFrame) -> DataFrame:
-    """``kind, party_id, total, crossed`` over the stored lines.  Only bonuses depend on a
-    first crossing; cashback notices follow the total alone, so its ``crossed`` is not needed
-    and not computed."""
-    parts = []
-    for kind, party, threshold, _ in KINDS:
-        totals = W.party_totals(sale_headers, sale_items, party)
-        if kind == "bonus":
-            crossed = W.first_crossings(W.running_totals(
-                W.line_steps(sale_headers, sale_items, party),
-                width=W.bucket_width(sale_items, "sale_id")), threshold) \
-                .select("party_id", F.lit(True).alias("_c"))
-            totals = totals.join(crossed, "party_id", "left")
-        else:
-            totals = totals.withColumn("_c", F.lit(None).cast("boolean"))
-        parts.append(totals.select(
-            F.lit(kind).alias("kind"), "party_id",
-            F.col("total").cast("decimal(38,2)").alias("total"),
-            F.coalesce("_c", F.lit(False)).alias("crossed")))
-    return parts[0].unionByName(parts[1])
-
-
 def _latest_state(prev: DataFrame | None, base: DataFrame) -> DataFrame:
     """State per (kind, party) after the earlier batches, falling back to the stored lines."""
     if prev is None:
@@ -111,11 +93,13 @@ class LineBatchProcessor:
 
     def __init__(self, spark: SparkSession, run: str, sale_items: DataFrame,
                  sale_headers: DataFrame, products: DataFrame, customers: DataFrame,
-                 special_customers: DataFrame, compact_every: int = 16):
+                 special_customers: DataFrame, employees: DataFrame,
+                 special_employees: DataFrame, compact_every: int = 16):
         self.spark, self.run = spark, run.rstrip("/")
         self.compact_every = compact_every
         self.sale_items, self.sale_headers, self.products = sale_items, sale_headers, products
         self.customers, self.special_customers = customers, special_customers
+        self.employees, self.special_employees = employees, special_employees
 
     def prepare(self) -> None:
         """Write the state of the stored lines unless a committed copy exists.  It is
@@ -126,7 +110,7 @@ class LineBatchProcessor:
             return
         except AnalysisException:
             pass
-        base_party_state(self.sale_headers, self.sale_items).write.mode("overwrite").parquet(path)
+        W.stored_party_state(self.sale_headers, self.sale_items).write.mode("overwrite").parquet(path)
 
     def state_through(self, last: int) -> DataFrame | None:
         """Latest state of every party touched in batches ``<= last``: the newest compacted
@@ -162,36 +146,10 @@ class LineBatchProcessor:
             .write.mode("overwrite").parquet(f"{run}/quarantine/batch={n}")
 
         # 2. reward state: running totals per (kind, party) continuing from earlier batches
-        heads = self.sale_headers.select("sale_id", "seller_id", "customer_id")
-        lines = (acc.join(heads, "sale_id")
-                 .select("request_id", amount().alias("amount"),
-                         F.explode(F.array(*[F.struct(F.lit(k).alias("kind"),
-                                                      F.col(p).alias("party_id"))
-                                             for k, p, _, _ in KINDS])).alias("p"))
-                 .select("request_id", "amount", "p.kind", "p.party_id")
-                 .where(F.col("party_id").isNotNull()))
         base = spark.read.parquet(f"{run}/base_state")
         start = _latest_state(self.state_through(n - 1), base)
-        seeded = lines.join(start, ["kind", "party_id"], "left").select(
-            "request_id", "amount", "kind", "party_id",
-            F.coalesce("total", F.lit(0).cast("decimal(38,2)")).alias("_start"),
-            F.coalesce("crossed", F.lit(False)).alias("_crossed"))
-        upto = Window.partitionBy("kind", "party_id").orderBy("request_id") \
-            .rowsBetween(Window.unboundedPreceding, 0)
-        before = Window.partitionBy("kind", "party_id").orderBy("request_id") \
-            .rowsBetween(Window.unboundedPreceding, -1)
-        threshold = F.when(F.col("kind") == "bonus", F.lit(str(W.BONUS_THRESHOLD))) \
-            .otherwise(F.lit(str(W.CASHBACK_THRESHOLD))).cast("decimal(38,2)")
-        running = (F.col("_start") + F.sum(F.coalesce("amount", F.lit(0))).over(upto)) \
-            .cast("decimal(38,2)")
-        ev = seeded.withColumn("total", running).withColumn("notice", F.col("total") > threshold)
-        crossed_before = F.col("_crossed") | F.coalesce(F.max("notice").over(before), F.lit(False))
-        ev = ev.withColumn("first_crossing", F.col("notice") & ~crossed_before)
-        ev = ev.withColumn("reward", F.when(F.col("kind") == "bonus",
-                                            reward(F.col("total"), W.BONUS_RATE))
-                           .otherwise(reward(F.col("total"), W.CASHBACK_RATE)))
-        ev.select("request_id", "kind", "party_id", "total", "reward", "notice",
-                  "first_crossing").write.mode("overwrite").parquet(f"{run}/events/batch={n}")
+        W.continue_rewards(acc, self.sale_headers, start) \
+            .write.mode("overwrite").parquet(f"{run}/events/batch={n}")
         events = spark.read.parquet(f"{run}/events/batch={n}")
         state = (events.groupBy("kind", "party_id")
                  .agg(F.max(F.struct("request_id", "total")).alias("_l"),
@@ -207,6 +165,9 @@ class LineBatchProcessor:
             snap = _latest_state(self.state_through(n), base.where(F.lit(False)))
             snap.write.mode("overwrite").parquet(f"{run}/party_snapshot/batch={n}")
 
+        W.grants_of(events, self.employees, self.special_employees) \
+            .write.mode("overwrite").parquet(f"{run}/special_employees_appended/batch={n}")
+
         # 3. product totals of the batch's accepted lines
         product_line_totals(acc).write.mode("overwrite").parquet(f"{run}/product_updates/batch={n}")
 

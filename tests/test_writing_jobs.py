@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.plans import change_jobs, quality_jobs, reward_jobs
+from shoplake.operators import ids, rewards
+from shoplake.plans import change_jobs, quality_jobs, reward_jobs, stream_jobs
 from shoplake.sources import SchemaMismatch, ShopTables, read_table, write_table
 from tests.conftest import data_dir
 
@@ -61,11 +62,47 @@ def test_record_lines_and_rewards_accounts_for_every_request(spark, out_dir):
     summary = {r["table_name"]: r["rows_written"]
                for r in reward_jobs.record_lines_and_rewards(spark, base, out_dir).collect()}
     assert summary["accepted_lines"] + summary["rejected_lines"] == t.line_requests.count()
-    assert summary["sale_items"] == t.sale_items.count() + summary["accepted_lines"]
-    assert summary["special_employees"] == t.special_employees.count() + summary["bonus_grants"]
     notices = spark.read.parquet(f"{out_dir}/reward_notices")
     acc = spark.read.parquet(f"{out_dir}/accepted_lines")
-    assert notices.join(acc, ["sale_id", "product_id"], "left_anti").count() == 0
+    assert notices.join(acc, "request_id", "left_anti").count() == 0
+    seen = ShopTables(spark, base, appended={"sale_items": f"{out_dir}/accepted_lines"})
+    assert seen.sale_items.count() == t.sale_items.count() + acc.count()
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_recorded_batch_gives_the_rewards_of_the_stream(spark, out_dir, name):
+    base = data_dir(name)
+    reward_jobs.record_lines_and_rewards(spark, base, out_dir).count()
+    rows = lambda df: sorted(map(str, df.select(*sorted(df.columns)).collect()))
+    for table, streamed in (("reward_notices", stream_jobs.stream_reward_notices),
+                            ("bonus_grants", stream_jobs.stream_seller_bonus)):
+        assert rows(spark.read.parquet(f"{out_dir}/{table}")) == rows(streamed(spark, base))
+    members = lambda df: rows(df.select("customer_id", "cashback").where("cashback <> 0"))
+    assert members(spark.read.parquet(f"{out_dir}/special_customers")) == members(
+        stream_jobs.stream_customer_cashback(spark, base))
+
+
+def test_new_lines_follow_the_stored_total(spark):
+    """Two lines of 300 on a stored total of 900: the first crosses 1000, whatever its sale."""
+    heads = spark.createDataFrame([(5, 1, 7), (2, 1, 7)], "sale_id bigint, seller_id bigint, customer_id bigint")
+    lines = spark.createDataFrame([(200_001, 5, 9, 1, "300.00"), (200_002, 2, 9, 1, "300.00")],
+                                  "request_id bigint, sale_id bigint, product_id bigint, quantity int, p string") \
+        .withColumn("unit_price", F.col("p").cast("decimal(10,2)"))
+    state = spark.createDataFrame([("bonus", 1, 900, False)], "kind string, party_id bigint, total bigint, crossed boolean")
+    got = {r["request_id"]: r for r in rewards.continue_rewards(lines, heads, state).where("kind = 'bonus'").collect()}
+    assert [(int(got[k]["total"]), str(got[k]["reward"]), got[k]["first_crossing"]) for k in (200_001, 200_002)] == [
+        (1200, "60.00", True), (1500, "75.00", False)]
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ids_are_unique_when_exchanges_are_not_reused(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        batch = spark.range(200_000).select((F.col("id") * 7 % 1_000_003).alias("k"))
+        got = ids.assign_ids(batch, spark.createDataFrame([(10,)], "n bigint"), "n", "k")
+        assert got.agg(F.countDistinct("n"), F.min("n"), F.max("n")).first()[:] == (200_000, 11, 200_010)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_register_jobs_split_every_request(spark, out_dir):
