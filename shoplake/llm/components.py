@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.session import reliable_checkpoint
+from shoplake.session import job_dir
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,17 +18,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     the smaller ones, until each component is a star around its smallest id; the number of rounds
     grows with the logarithm of the components' size.  Ids without links are absent.
     """
+    path = f"{job_dir(links.sparkSession, 'components')}/{uuid.uuid4().hex}"
+
+    def stored(df: DataFrame, rounds: int) -> DataFrame:
+        """Each round is written to the shared folder, so that a lost executor costs one round."""
+        df.write.parquet(f"{path}/{rounds}")
+        return df.sparkSession.read.schema(df.schema).parquet(f"{path}/{rounds}")
+
     a, b = links.columns
-    edges = reliable_checkpoint(
-        links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct())
+    rounds = 0
+    edges = stored(
+        links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct(), rounds)
     while True:
+        rounds += 1
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(lowest.select("u", F.col("m").alias("v"))).distinct())
-        after = reliable_checkpoint(small)
+        after = stored(small, rounds)
         # stars only: no id is both a centre and tied to another one
         tied = after.select("v").distinct().join(after.select(F.col("u").alias("v")), "v", "left_semi")
         edges = after

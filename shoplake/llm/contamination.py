@@ -81,7 +81,7 @@ def search(column: pa.Array, suffixes: Suffixes) -> list[pa.Array]:
     keys, at, doc = keys[order], at[order], doc[order]
 
     low = np.searchsorted(keys, suffixes.keys)
-    padded = suffixes.keys.view(np.uint8).reshape(len(suffixes.keys), -1).copy()
+    padded = suffixes.keys.view(np.uint8).reshape(len(suffixes.keys), 8 * suffixes.window).copy()
     padded[np.arange(padded.shape[1]) >= 8 * suffixes.length[:, None]] = 255
     high = np.searchsorted(keys, padded.view(suffixes.keys.dtype).ravel(), "right")
     count = high - low

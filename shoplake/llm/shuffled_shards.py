@@ -56,7 +56,7 @@ def write_shuffled(docs: DataFrame, path: str, shards: int = 8, seed: int = 0,
     full = rows.groupBy("shard", "bucket").agg(F.sort_array(F.collect_list("row")).alias("held"))
     dealt = full.join(offsets, ["shard", "bucket"]).select(
         "shard", "offset", F.posexplode(F.shuffle("held", F.lit(seed + 2))).alias("at", "row"))
-    dealt.select(*[F.col(f"row.`{c}`") for c in kept], "row.size", "row.grown_shard",
-                 (F.col("offset") + F.col("at")).alias("slot"), "shard"
-                 ).write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    table = dealt.select(*[F.col(f"row.`{c}`") for c in kept], "row.size", "row.grown_shard",
+                         (F.col("offset") + F.col("at")).alias("slot"), "shard")
+    table.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(table.schema).parquet(path)

@@ -143,6 +143,7 @@ class Machine:
         self.map[:-2, :-2] = whiten
         x = vectors @ self.map
         self.mean, self.scale = x.mean(0), x.std(0) + 1e-3
+        self.scale[-1] = max(self.scale[-1], 1)  # sizes unlike those learned from say little
         x = (x - self.mean) / self.scale
         self.weights = self._separate(x, labels)
         margin = np.c_[x, np.ones(len(x))] @ self.weights
@@ -168,6 +169,8 @@ class Machine:
     def _calibrate(margin: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Logistic curve from margins to the share of label 1."""
         x, w = np.c_[margin, np.ones(len(margin))], np.array([1.0, 0.0])
+        bad, good = (labels > 0).sum(), (labels <= 0).sum()
+        labels = np.where(labels > 0, (bad + 1) / (bad + 2), 1 / (good + 2))  # Platt's targets
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
             step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (p - labels) + 1e-3 * w)
