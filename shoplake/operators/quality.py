@@ -8,9 +8,11 @@ rows to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.parse import parse_date_text, parse_int_text, parse_price_text
@@ -137,6 +139,38 @@ def check_foreign_keys(tables: Mapping[str, DataFrame],
     return out
 
 
+def refusal_reason(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame],
+                   unique: Sequence[str] = ()) -> DataFrame:
+    """The rows with ``reason``: the first rule that each breaks, NULL when it can be loaded.
+
+    Rules in order: ``null`` (a required column), ``domain`` (an unknown enum value), ``length``,
+    ``orphan`` (a reference to no row of ``parents``, which holds the loaded rows by table name) and
+    ``duplicate`` (a loadable row with the same non-NULL ``unique`` columns comes first in key order).
+    """
+    def any_of(flags: Iterable[Column]) -> Column:
+        return reduce(or_, flags, F.lit(False))
+
+    found, orphans = df, []
+    for k, fk in enumerate(spec.foreign_keys):
+        loaded = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_key{k}"))
+        found = found.join(loaded, F.col(fk.column) == F.col(f"_key{k}"), "left")
+        orphans.append(F.col(fk.column).isNotNull() & F.col(f"_key{k}").isNull())
+    unknown = [F.col(c).isNotNull() & canonical_label(c, labels).isNull() for c, labels in spec.enums.items()]
+    reason = (F.when(any_of(F.col(c).isNull() for c in spec.required), "null")
+              .when(any_of(unknown), "domain")
+              .when(any_of(F.length(c) > n for c, n in spec.max_length.items()), "length")
+              .when(any_of(orphans), "orphan"))
+    out = found.withColumn("reason", reason).select(*df.columns, "reason")
+    if not unique:
+        return out
+    # rows without a value, and refused rows, are in nobody's way: each gets a group of its own
+    alone = F.when(any_of(F.col(c).isNull() for c in unique) | F.col("reason").isNotNull(), row_key(spec.key))
+    order = Window.partitionBy(*unique, alone).orderBy(*spec.key, *[c for c in df.columns if c not in spec.key])
+    repeated = alone.isNull() & (F.col("_n") > 1)
+    return (out.withColumn("_n", F.row_number().over(order))
+            .withColumn("reason", F.when(repeated, "duplicate").otherwise(F.col("reason"))).drop("_n"))
+
+
 def blocked_parent_deletes(parent_table: str, ids: DataFrame, tables: Mapping[str, DataFrame],
                            specs: Mapping[str, TableSpec] = SPECS) -> DataFrame:
     """For ids proposed for deletion (column ``id``), the child references that the restrict

@@ -136,7 +136,9 @@ def daily_sales_partitions(spark: SparkSession, base: str, out_dir: str | None =
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lines.repartitionByRange(n, "sale_date", "sale_id").write.mode("overwrite") \
         .partitionBy("sale_date").parquet(f"{out}/lines")
-    return lines.groupBy("sale_date").agg(
+    # the schema is given, so that dates stay dates and an empty folder can be read
+    written = spark.read.schema(lines.schema).parquet(f"{out}/lines")
+    return written.groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("quantity").cast("bigint").alias("units"),
         money_sum(amount()).alias("revenue"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shoplake.functions.text import canonical_label
 from shoplake.operators import quality as Q
 from shoplake.operators.ids import assign_ids as _assign_ids
 from shoplake.schema import SHOP_TABLES, SPECS
@@ -220,6 +222,38 @@ def validate_shop_tables(spark: SparkSession, base: str, out_dir: str | None = N
     return spark.read.parquet(f"{out}/violations")
 
 
+#: Parents before their children.
+LOAD_ORDER = ("customers", "products", "employees", "sale_headers", "sale_items", "special_customers")
+#: What two loaded rows of a table may not share.
+LOADED_ONCE = {"sale_items": ("sale_id", "product_id"), "special_customers": ("customer_id",)}
+
+
+def load_consistent_tables(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw tables as a database with the shop's constraints would, parents first.
+
+    Every row is written once, under ``<table>/refused=false`` with canonical enum labels or under
+    ``<table>/refused=true`` with the first rule it breaks; a rerun replaces both.  Returns one row
+    for each refused row: ``table_name, row_key, reason``.
+    """
+    out = (out_dir or job_dir(spark, "load_consistent_tables", base)).rstrip("/")
+    loaded, refused = {}, []
+    for name in LOAD_ORDER:
+        spec = SPECS[name]
+        checked = Q.refusal_reason(read_table(spark, base, name), spec, loaded,
+                                   LOADED_ONCE.get(name, ()))
+        good = F.col("reason").isNull()
+        labels = {c: F.when(good, canonical_label(c, known)).otherwise(F.col(c)) for c, known in spec.enums.items()}
+        checked.withColumns({**labels, "refused": ~good}) \
+            .write.mode("overwrite").partitionBy("refused").parquet(f"{out}/{name}")
+        schema = T.StructType([*spec.schema.fields, T.StructField("reason", T.StringType()),
+                               T.StructField("refused", T.BooleanType())])
+        written = spark.read.schema(schema).parquet(f"{out}/{name}")
+        loaded[name] = written.where(~F.col("refused")).select(*spec.schema.names)
+        refused.append(written.where("refused").select(
+            F.lit(name).alias("table_name"), Q.row_key(spec.key).alias("row_key"), "reason"))
+    return _union(refused)
+
+
 def _domain_sql(table: str, col: str, labels: tuple[str, ...]) -> str:
     allowed = ", ".join(f"'{lab.lower()}'" for lab in labels)
     return (f"SELECT '{table}' AS table_name, {_KEY_TEXT[table]} AS row_key, 'domain' AS rule, "
@@ -241,3 +275,33 @@ VALIDATE_SHOP_TABLES_SQL = "\nUNION ALL\n".join(
        f"WHERE {fk.column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {fk.parent} p "
        f"WHERE p.{fk.parent_column} = c.{fk.column})"
        for n, spec in SPECS.items() for fk in spec.foreign_keys])
+
+
+def _load_sql(table: str) -> str:
+    """Rows of one table with their reason, given the loaded parents as ``loaded_<table>``."""
+    spec = SPECS[table]
+    null = " OR ".join([f"{c} IS NULL" for c in spec.required] or ["FALSE"])
+    domain = " OR ".join([f"({c} IS NOT NULL AND {_FOLD.format(c=c)} NOT IN ("
+                          + ", ".join(f"'{x.lower()}'" for x in labels) + "))"
+                          for c, labels in spec.enums.items()] or ["FALSE"])
+    length = "length(name) > 100" if spec.max_length else "FALSE"
+    orphan = " OR ".join([f"({k.column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM loaded_{k.parent} p "
+                          f"WHERE p.{k.parent_column} = c.{k.column}))" for k in spec.foreign_keys] or ["FALSE"])
+    unique = LOADED_ONCE.get(table, spec.key)
+    filled = " AND ".join(f"{c} IS NOT NULL" for c in unique)
+    return f"""
+first_{table} AS (
+  SELECT c.*, CASE WHEN {null} THEN 'null' WHEN {domain} THEN 'domain' WHEN {length} THEN 'length'
+                   WHEN {orphan} THEN 'orphan' END AS first_reason
+  FROM {table} c),
+checked_{table} AS (
+  SELECT *, CASE WHEN first_reason IS NULL AND {filled} AND row_number() OVER (
+                        PARTITION BY {', '.join(unique)}, first_reason IS NULL ORDER BY {', '.join(spec.key)}) > 1
+                 THEN 'duplicate' ELSE first_reason END AS reason
+  FROM first_{table}),
+loaded_{table} AS (SELECT * FROM checked_{table} WHERE reason IS NULL)"""
+
+
+LOAD_CONSISTENT_TABLES_SQL = "WITH " + ",".join(map(_load_sql, LOAD_ORDER)) + "\nUNION ALL\n".join(
+    f"\nSELECT '{t}' AS table_name, {_KEY_TEXT[t]} AS row_key, reason FROM checked_{t} WHERE reason IS NOT NULL"
+    for t in LOAD_ORDER)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators import balances as B
 from shoplake.operators import mutations as M
 from shoplake.operators import rewards as W
 from shoplake.session import job_dir
@@ -221,3 +222,49 @@ SELECT f.party_id AS employee_id, e.name, f.sale_id, f.product_id,
        CAST(ROUND(f.running * 0.05, 2) AS DECIMAL(18,2)) AS bonus,
        f.party_id IN (SELECT employee_id FROM special_employees) AS already_granted
 FROM fb f LEFT JOIN employees e ON e.employee_id = f.party_id"""
+
+
+def cashback_balance_changes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Every cashback balance that a purchase or a posted update set, in order per customer, to
+    settle disputes.  The ordered purchases and updates are written first and read back."""
+    t = ShopTables(spark, base)
+    out = _out(spark, "cashback_balance_changes", out_dir, base)
+    write_table(B.cashback_events(t.sale_headers, t.sale_items, t.line_requests, t.products,
+                                  t.cashback_updates, t.cashback_postings), f"{out}/events")
+    return B.cashback_balance_changes(spark.read.parquet(f"{out}/events"), t.customers, t.special_customers)
+
+
+CASHBACK_BALANCE_CHANGES_SQL = """
+WITH bought AS (
+  SELECT 0 AS phase, NULL::TIMESTAMP AS happened, sale_id, product_id, NULL::BIGINT AS request_id,
+         SUM(quantity * unit_price) AS amount
+  FROM sale_items GROUP BY sale_id, product_id
+  UNION ALL
+  SELECT 1, received_at, sale_id, product_id, request_id, quantity * unit_price
+  FROM (SELECT * FROM line_requests
+        QUALIFY row_number() OVER (PARTITION BY sale_id, product_id ORDER BY request_id) = 1) r
+  WHERE sale_id IN (SELECT sale_id FROM sale_headers) AND product_id IN (SELECT product_id FROM products)
+    AND NOT EXISTS (SELECT 1 FROM sale_items i WHERE i.sale_id = r.sale_id AND i.product_id = r.product_id)),
+e AS (
+  SELECT h.customer_id, 'purchase' AS source, b.*, NULL::DECIMAL(18,2) AS set_to
+  FROM bought b JOIN sale_headers h ON h.sale_id = b.sale_id WHERE h.customer_id IS NOT NULL
+  UNION ALL
+  SELECT u.customer_id, 'update', 1, p.posted_at, NULL, NULL, u.request_id, NULL, u.cashback
+  FROM cashback_updates u JOIN cashback_postings p ON p.request_id = u.request_id
+  WHERE u.customer_id IS NOT NULL),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY phase, happened, source, request_id, sale_id, product_id) AS n FROM e),
+s AS (
+  SELECT *, COALESCE(SUM(amount) OVER (PARTITION BY customer_id ORDER BY n), 0) AS spent FROM o),
+r AS (
+  SELECT *, source = 'purchase' AND spent > 500
+            AND customer_id IN (SELECT customer_id FROM customers) AS rewarded FROM s),
+m AS (
+  SELECT *, COALESCE(last_value(CASE WHEN rewarded THEN TRUE WHEN set_to = 0 THEN FALSE END IGNORE NULLS)
+                       OVER (PARTITION BY customer_id ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                     customer_id IN (SELECT customer_id FROM special_customers WHERE customer_id IS NOT NULL)) AS member
+  FROM r)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY n) AS seq, source, sale_id, product_id,
+       request_id, CAST(CASE WHEN rewarded THEN ROUND(spent * 0.02, 2) ELSE set_to END AS DECIMAL(18,2)) AS cashback
+FROM m WHERE rewarded OR (source = 'update' AND member)"""

@@ -25,7 +25,7 @@ from shoplake.streaming import stock as S
 
 # Version of the layout of stream state and outputs.  A release that changes the layout bumps
 # it, so a restarted job never resumes from checkpoints it cannot read.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
 
 
 def _run_dir(spark: SparkSession, base: str, requests_path: str | None,

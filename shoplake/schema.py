@@ -68,6 +68,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("request_id", T.LongType()), ("product_id", T.LongType()), ("quantity", T.IntegerType())),
     "cashback_updates": _struct(
         ("request_id", T.LongType()), ("customer_id", T.LongType()), ("cashback", BALANCE)),
+    "cashback_postings": _struct(("request_id", T.LongType()), ("posted_at", T.TimestampNTZType())),
 }
 
 
@@ -112,7 +113,7 @@ SPECS: dict[str, TableSpec] = {
         foreign_keys=(ForeignKey("sale_id", "sale_headers", "sale_id"),
                       ForeignKey("product_id", "products", "product_id"))),
     "special_customers": TableSpec(
-        "special_customers", ("special_id",), enums={"sex": CUSTOMER_SEX},
+        "special_customers", ("special_id",), enums={"sex": CUSTOMER_SEX}, max_length={"name": NAME_MAX_CHARS},
         unique=(("customer_id",),),
         foreign_keys=(ForeignKey("customer_id", "customers", "customer_id"),)),
     "special_employees": TableSpec("special_employees", ("employee_id",)),

@@ -2,14 +2,14 @@
 
 Each micro-batch applies its requests with the batch rule (:func:`decrement_stock`) to the
 products it touches, starting from their state after the earlier micro-batches (or from the
-catalogue the first time).  So most products are settled by an aggregate, and only products
-whose stock may not cover their requests are folded in ``request_id`` order.  Micro-batches
-follow arrival order, so the result equals the batch job when requests arrive in
-``request_id`` order (the tills' files are written in that order).
+catalogue the first time).  The rule depends on the order of ``request_id``, so every request is
+also kept in a log: when a product gets a request older than one already applied, that product is
+worked out anew from the catalogue and the log.  The result is therefore the same in whatever
+order and in however many micro-batches the requests arrive.
 
-The state after batch ``n`` (stock and running counts of every touched product) is written
-under ``state/batch=n``; a batch reads only earlier batches, so a replayed batch recomputes and
-overwrites exactly its own folder.
+The requests of batch ``n`` are written under ``requests/batch=n`` and the state after it (stock,
+running counts and newest request of every touched product) under ``state/batch=n``; a batch reads
+only earlier batches, so a replayed batch recomputes and overwrites exactly its own folders.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ def _latest(state: DataFrame | None) -> DataFrame | None:
     if state is None:
         return None
     return (state.groupBy("product_id")
-            .agg(F.max(F.struct("batch", "stock", "n_applied", "n_skipped")).alias("_l"))
+            .agg(F.max(F.struct("batch", "stock", "n_applied", "n_skipped", "newest")).alias("_l"))
             .select("product_id", F.col("_l.stock").alias("stock"),
                     F.col("_l.n_applied").alias("n_applied"),
-                    F.col("_l.n_skipped").alias("n_skipped")))
+                    F.col("_l.n_skipped").alias("n_skipped"), F.col("_l.newest").alias("newest")))
 
 
 class StockBatchProcessor:
@@ -38,23 +38,34 @@ class StockBatchProcessor:
         self.spark, self.out, self.products = spark, out.rstrip("/"), products
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        prev = _latest(read_batches(self.spark, f"{self.out}/state", before=batch_id))
-        start = self.products.select("product_id", "stock",
-                                     F.lit(0).cast("bigint").alias("n_applied"),
-                                     F.lit(0).cast("bigint").alias("n_skipped"))
+        spark, out = self.spark, self.out
+        batch.where(F.col("product_id").isNotNull()).select("request_id", "product_id", "quantity") \
+            .write.mode("overwrite").parquet(f"{out}/requests/batch={batch_id}")
+        requests = spark.read.parquet(f"{out}/requests/batch={batch_id}")
+        touched = requests.groupBy("product_id").agg(F.min("request_id").alias("oldest"),
+                                                     F.max("request_id").alias("newest_here"))
+        start = self.products.join(touched, "product_id").select(
+            "product_id", "stock", F.lit(0).cast("bigint").alias("n_applied"),
+            F.lit(0).cast("bigint").alias("n_skipped"), F.col("newest_here").alias("newest"))
+        prev = _latest(read_batches(spark, f"{out}/state", before=batch_id))
         if prev is not None:
-            start = start.join(prev.select("product_id"), "product_id", "left_anti") \
-                .unionByName(prev)
-        touched = batch.where(F.col("product_id").isNotNull()).select("product_id").distinct()
-        current = start.join(touched, "product_id", "left_semi")
-        applied = decrement_stock(current.select("product_id", "stock"),
-                                  batch.select("request_id", "product_id", "quantity"))
-        new = (applied.join(current.select("product_id", F.col("n_applied").alias("_a0"),
-                                           F.col("n_skipped").alias("_k0")), "product_id")
+            prev = prev.join(touched, "product_id")
+            late = prev.where(F.col("oldest") < F.col("newest")).select("product_id")
+            go_on = prev.where(F.col("oldest") > F.col("newest")).select(
+                "product_id", "stock", "n_applied", "n_skipped", F.col("newest_here").alias("newest"))
+            if not late.isEmpty():
+                log = read_batches(spark, f"{out}/requests", before=batch_id)
+                requests = requests.unionByName(log.join(late, "product_id", "left_semi").select(*requests.columns))
+                start = start.join(prev.select("product_id", F.col("newest").alias("_before")), "product_id", "left") \
+                    .withColumn("newest", F.greatest("newest", "_before")).drop("_before")
+            start = start.join(go_on.select("product_id"), "product_id", "left_anti").unionByName(go_on)
+        applied = decrement_stock(start.select("product_id", "stock"), requests)
+        new = (applied.join(start.select("product_id", F.col("n_applied").alias("_a0"),
+                                         F.col("n_skipped").alias("_k0"), "newest"), "product_id")
                .select("product_id", F.col("stock").cast("int").alias("stock"),
                        (F.col("_a0") + F.col("n_applied")).alias("n_applied"),
-                       (F.col("_k0") + F.col("n_skipped")).alias("n_skipped")))
-        new.write.mode("overwrite").parquet(f"{self.out}/state/batch={batch_id}")
+                       (F.col("_k0") + F.col("n_skipped")).alias("n_skipped"), "newest"))
+        new.write.mode("overwrite").parquet(f"{out}/state/batch={batch_id}")
 
 
 def start_stock_decrement(requests: DataFrame, products: DataFrame, out: str, checkpoint: str,

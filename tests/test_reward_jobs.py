@@ -9,7 +9,8 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duckdb_for
 
 JOBS = sorted(n[:-4].lower() for n in dir(reward_jobs) if n.endswith("_SQL") and not n.startswith("_"))
-WRITERS = {"seller_bonus", "customer_cashback", "apply_cashback_updates"}
+WRITERS = {"seller_bonus", "customer_cashback", "apply_cashback_updates",
+           "cashback_balance_changes"}
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])

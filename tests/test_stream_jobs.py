@@ -30,8 +30,9 @@ def test_stream_matches_sql(spark, name, dataset):
     assert_same_rows(df, rows)
 
 
-def _split(spark, base, table, folder, parts):
-    """Write ``table`` as ``parts`` files in request order with rising modification times."""
+def _split(spark, base, table, folder, parts, arrival=None):
+    """Write ``table`` as ``parts`` files in request order with rising modification times, or
+    arriving in the order that ``arrival`` lists."""
     tbl = pq.read_table(os.path.join(base, f"{table}.parquet")).sort_by("request_id")
     n = tbl.num_rows
     paths = []
@@ -39,7 +40,8 @@ def _split(spark, base, table, folder, parts):
         chunk = tbl.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
         p = os.path.join(folder, f"part-{i:03d}.parquet")
         pq.write_table(chunk, p)
-        os.utime(p, (1_700_000_000 + i, 1_700_000_000 + i))
+        at = 1_700_000_000 + (arrival.index(i) if arrival else i)
+        os.utime(p, (at, at))
         paths.append(p)
     return paths
 
@@ -82,10 +84,12 @@ def test_line_pipeline_split_and_restart(spark):
     assert normalize(members.collect()) == normalize(whole_members.select(members.columns).collect())
 
 
-def test_stock_stream_equals_batch_fold(spark):
-    base = data_dir("odd")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("arrival", [[0, 1, 2], [2, 0, 1]])
+def test_stock_stream_equals_batch_fold_in_any_arrival_order(spark, dataset, arrival):
+    base = data_dir(dataset)
     staging = tempfile.mkdtemp(prefix="stock-")
-    _split(spark, base, "stock_requests", staging, 3)
+    _split(spark, base, "stock_requests", staging, 3, arrival)
     t = ShopTables(spark, base)
     streamed = stream_jobs.stream_stock_decrement(spark, base, requests_path=staging,
                                                   files_per_batch=1)
