@@ -134,10 +134,12 @@ def forecast_monthly_units(products: DataFrame, sale_headers: DataFrame, sale_it
 # propensity
 
 
-def _snapshot(sale_headers: DataFrame, sale_items: DataFrame, at, window_days: int) -> DataFrame:
-    """Per customer, features from sales dated on or before ``at``."""
-    s = sales_with_totals(sale_headers.select("sale_id", "customer_id", "sale_date"), sale_items) \
-        .where(F.col("customer_id").isNotNull() & (F.col("sale_date") <= _date(at)))
+def _snapshot(sale_headers: DataFrame, sale_items: DataFrame, at, window_days: int, as_of) -> DataFrame:
+    """Per customer, features from the sales up to ``at``.  Sales without a date, or dated after
+    ``as_of`` by mistake, count as old ones: cashback counts them too."""
+    dated = F.when(F.col("sale_date") <= _date(as_of), F.col("sale_date")).alias("sale_date")
+    s = sales_with_totals(sale_headers.select("sale_id", "customer_id", dated), sale_items) \
+        .where(F.col("customer_id").isNotNull() & F.coalesce(F.col("sale_date") <= _date(at), F.lit(True)))
     recent = F.col("sale_date") > F.date_sub(_date(at), window_days)
     return s.groupBy("customer_id").agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("spend"),
@@ -178,8 +180,8 @@ def special_customer_propensity(customers: DataFrame, sale_headers: DataFrame,
     as_of_d = _dt.date.fromisoformat(str(as_of))
     past = as_of_d - _dt.timedelta(days=horizon_days)
     thr = float(threshold)
-    train_x = _features(customers, _snapshot(sale_headers, sale_items, past, horizon_days))
-    later = _snapshot(sale_headers, sale_items, as_of_d, horizon_days) \
+    train_x = _features(customers, _snapshot(sale_headers, sale_items, past, horizon_days, as_of_d))
+    later = _snapshot(sale_headers, sale_items, as_of_d, horizon_days, as_of_d) \
         .select("customer_id", F.col("spend").alias("_later"))
     data = (train_x.where(F.col("spend") <= thr).join(later, "customer_id", "left")
             .withColumn("label", (F.coalesce("_later", F.lit(0.0)) > thr).cast("double"))
@@ -197,7 +199,7 @@ def special_customer_propensity(customers: DataFrame, sale_headers: DataFrame,
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(test)
     acc = test.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     now = reliable_checkpoint(
-        _features(customers, _snapshot(sale_headers, sale_items, as_of_d, horizon_days)))
+        _features(customers, _snapshot(sale_headers, sale_items, as_of_d, horizon_days, as_of_d)))
     scored = model.transform(scaler_model.transform(assembler.transform(now)))
     from pyspark.ml.functions import vector_to_array
 

@@ -537,14 +537,17 @@ def payroll_by_role(employees: DataFrame, special_employees: DataFrame) -> DataF
 
 
 def late_line_requests(line_requests: DataFrame, lag_seconds: int = 3600) -> DataFrame:
-    sent = F.col("sent_at").cast("timestamp")
-    recv = F.col("received_at").cast("timestamp")
-    delay_us = F.unix_micros(recv) - F.unix_micros(sent)
-    return (line_requests.where(F.col("sent_at").isNotNull())
-            .where(delay_us > F.lit(int(lag_seconds) * 1_000_000).cast("bigint"))
-            .select("request_id", "sale_id", "product_id", sent.alias("sent_at"),
-                    recv.alias("received_at"),
-                    F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_seconds")))
+    """Requests that arrived more than ``lag_seconds`` after the till sent them.
+
+    The stored times carry no zone, so they are subtracted as they are: a session's zone and its
+    clock changes have no say in the delay."""
+    gap = F.col("received_at") - F.col("sent_at")
+    part = {unit: F.extract(F.lit(unit), gap) for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    delay = ((part["DAY"].cast("bigint") * 24 + part["HOUR"]) * 60 + part["MINUTE"]) * 60 + part["SECOND"]
+    return (line_requests.where(delay > int(lag_seconds))
+            .select("request_id", "sale_id", "product_id", F.col("sent_at").cast("timestamp").alias("sent_at"),
+                    F.col("received_at").cast("timestamp").alias("received_at"),
+                    F.floor(delay).cast("bigint").alias("delay_seconds")))
 
 
 PAYLOAD = ("sale_id", "product_id", "quantity", "unit_price", "sent_at")

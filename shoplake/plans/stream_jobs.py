@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import to_balance
-from shoplake.operators import reports as R
 from shoplake.operators import rewards as W
 from shoplake.session import job_dir
 from shoplake.sources import ShopTables
@@ -25,7 +24,7 @@ from shoplake.streaming import stock as S
 
 # Version of the layout of stream state and outputs.  A release that changes the layout bumps
 # it, so a restarted job never resumes from checkpoints it cannot read.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 
 def _run_dir(spark: SparkSession, base: str, requests_path: str | None,
@@ -99,14 +98,7 @@ def stream_customer_cashback(spark: SparkSession, base: str, run_tag: str = "")
 def stream_product_sales_totals(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:
     t = ShopTables(spark, base)
     run = run_line_pipeline(spark, base, run_tag=run_tag)
-    lines = R.product_line_totals(t.sale_items).select("product_id", "units", "revenue")
-    streamed = L.read_batches(spark, f"{run}/product_updates")
-    if streamed is not None:
-        lines = lines.unionByName(streamed.select("product_id", "units", "revenue"))
-    # sums of partial sums: NULL only when every term is NULL
-    return (lines.groupBy("product_id").agg(F.sum("units").alias("units"),
-                                            F.sum("revenue").alias("revenue"))
-            .join(t.products.select("product_id"), "product_id", "left_semi")
+    return (L.product_totals(spark, run).join(t.products.select("product_id"), "product_id", "left_semi")
             .select("product_id", F.col("units").cast("bigint").alias("units"),
                     to_balance(F.col("revenue")).alias("revenue")))
 

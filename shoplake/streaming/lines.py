@@ -11,7 +11,8 @@ DataFrame operators inside ``foreachBatch`` (all JVM-side, no per-key Python):
    (kind, party) continues from its state after the previous batches (or, the first time, from
    the stored lines) in ``request_id`` order: the total after each line, the notices above the
    threshold and the first crossing.  New bonus grants go to ``special_employees_appended``.
-3. **Product totals.**  Units and revenue of the batch's accepted lines per product.
+3. **Product totals.**  The new lifetime units and revenue of every product that the batch's
+   accepted lines name.
 4. **Members.**  The ``special_customers`` snapshot after the batch: every touched customer's
    lifetime spend upserted into the table as it stood before the stream.
 
@@ -49,11 +50,11 @@ def read_request_stream(spark: SparkSession, path: str, table: str = "line_reque
     return r.parquet(p)
 
 
-def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet folder, or None when nothing was written there yet.  Every other error is raised,
+def _read_if_there(spark: SparkSession, path: str, form: str = "parquet") -> DataFrame | None:
+    """A Parquet folder (or other ``form``), or None when nothing was written there yet.  Every other error is raised,
     so that unreadable state fails the batch instead of counting as no state."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.format(form).load(path)
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
@@ -88,6 +89,18 @@ def _latest_state(prev: DataFrame | None, base: DataFrame) -> DataFrame:
     return base.join(last, ["kind", "party_id"], "left_anti").unionByName(last)
 
 
+def product_totals(spark: SparkSession, run: str, before: int | None = None) -> DataFrame:
+    """``product_id, units, revenue`` per product with lines after the published micro-batches
+    (those below ``before``)."""
+    stored = spark.read.parquet(f"{run}/base_product_totals")
+    updates = read_batches(spark, f"{run}/product_totals", before=before)
+    if updates is None:
+        return stored
+    last = (updates.groupBy("product_id").agg(F.max(F.struct("batch", "units", "revenue")).alias("_l"))
+            .select("product_id", "_l.units", "_l.revenue"))
+    return stored.join(last, "product_id", "left_anti").unionByName(last)
+
+
 class LineBatchProcessor:
     """The ``foreachBatch`` function of the line stream (see module docs)."""
 
@@ -102,15 +115,13 @@ class LineBatchProcessor:
         self.employees, self.special_employees = employees, special_employees
 
     def prepare(self) -> None:
-        """Write the state of the stored lines unless a committed copy exists.  It is
-        deterministic, so a start after an interrupted write simply writes it again."""
-        path = f"{self.run}/base_state"
-        try:
-            self.spark.read.text(f"{path}/_SUCCESS")
-            return
-        except AnalysisException:
-            pass
-        W.stored_party_state(self.sale_headers, self.sale_items).write.mode("overwrite").parquet(path)
+        """Write the party and product totals of the stored lines unless committed copies exist.
+        They are deterministic, so a start after an interrupted write simply writes them again."""
+        base = {"base_state": lambda: W.stored_party_state(self.sale_headers, self.sale_items),
+                "base_product_totals": lambda: product_line_totals(self.sale_items).drop("n_lines")}
+        for name, totals in base.items():
+            if _read_if_there(self.spark, f"{self.run}/{name}/_SUCCESS", "text") is None:
+                totals().write.mode("overwrite").parquet(f"{self.run}/{name}")
 
     def state_through(self, last: int) -> DataFrame | None:
         """Latest state of every party touched in batches ``<= last``: the newest compacted
@@ -168,8 +179,12 @@ class LineBatchProcessor:
         W.grants_of(events, self.employees, self.special_employees) \
             .write.mode("overwrite").parquet(f"{run}/special_employees_appended/batch={n}")
 
-        # 3. product totals of the batch's accepted lines
-        product_line_totals(acc).write.mode("overwrite").parquet(f"{run}/product_updates/batch={n}")
+        # 3. new totals of the products sold; NULL only when every term so far is NULL
+        sold = product_line_totals(acc).drop("n_lines")
+        before = product_totals(spark, run, before=n).join(sold.select("product_id"), "product_id", "left_semi")
+        (before.unionByName(sold).groupBy("product_id")
+         .agg(F.sum("units").alias("units"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+         .write.mode("overwrite").parquet(f"{run}/product_totals/batch={n}"))
 
         # 4. members after the batch: every customer touched so far, at its lifetime spend
         spend = (_latest_state(self.state_through(n), base.where(F.lit(False)))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import amount
-from shoplake.operators import models, sketches
+from shoplake.operators import models, reports, rewards, sketches
+from shoplake.plans import model_jobs
+from shoplake.schema import SCHEMAS
 from shoplake.sources import ShopTables
 from tests.conftest import data_dir
 
@@ -67,3 +71,26 @@ def test_restock_plan_covers_forecast(spark):
         assert r["order_units"] >= 0
         assert on_hand + r["order_units"] >= r["forecast_units"] - 1e-9
         assert r["order_units"] == 0 or on_hand + r["order_units"] - 1 < r["forecast_units"]
+
+
+def test_customers_over_the_threshold_are_those_with_cashback(spark, out_dir):
+    base = data_dir("sf0.01")
+    t = ShopTables(spark, base)
+    scores = model_jobs.predict_special_customers(spark, base, out_dir=out_dir)
+    over = {r["customer_id"] for r in scores.where("already_over").collect()}
+    spend = rewards.party_totals(t.sale_headers, t.sale_items, "customer_id").where("total > 500")
+    known = spend.join(t.customers.select(F.col("customer_id").alias("party_id")), "party_id", "left_semi")
+    assert over == {r["party_id"] for r in known.collect()}
+    assert scores.where("member").count() > 0
+
+
+def test_delays_ignore_clock_changes(spark):
+    sent, received = dt.datetime(2026, 3, 29, 0, 30), dt.datetime(2026, 3, 29, 3, 30, 0, 500_000)
+    rows = spark.createDataFrame([(1, 1, 1, 1, None, sent, received), (2, 1, 1, 1, None, None, received)],
+                                 SCHEMAS["line_requests"])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        assert [r["delay_seconds"] for r in reports.late_line_requests(rows).collect()] == [3 * 3600]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.mutations import decrement_stock
 from shoplake.plans import stream_jobs
 from shoplake.sources import ShopTables
+from shoplake.streaming import lines
 from tests.compare import assert_same_rows, normalize
 from tests.conftest import data_dir, duckdb_for
 
@@ -79,6 +80,11 @@ def test_line_pipeline_split_and_restart(spark):
     got = events.select("request_id", "kind", "party_id",
                         F.col("reward").cast("decimal(18,2)").alias("amount"))
     assert normalize(got.collect()) == normalize(whole.select(got.columns).collect())
+    # totals were published after every micro-batch, and the last ones hold all lines
+    assert spark.read.parquet(f"{run}/product_totals").select("batch").distinct().count() == 4
+    totals = lines.product_totals(spark, run).join(ShopTables(spark, base).products.select("product_id"), "product_id")
+    whole_totals = stream_jobs.stream_product_sales_totals(spark, base)
+    assert normalize(totals.collect()) == normalize(whole_totals.select(totals.columns).collect())
     members = spark.read.parquet(f"{run}/special_customers").where("v = 3").drop("v")
     whole_members = stream_jobs.stream_customer_cashback(spark, base)
     assert normalize(members.collect()) == normalize(whole_members.select(members.columns).collect())
