@@ -10,6 +10,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,27 +96,36 @@ def register_sales(sale_headers: DataFrame, requests: DataFrame, customers: Data
     return accepted, rejected
 
 
-def classify_line_requests(sale_items: DataFrame, requests: DataFrame, sale_headers: DataFrame,
-                           products: DataFrame) -> DataFrame:
-    """Every line request with ``accepted`` and ``reason`` (``unknown_sale``,
-    ``unknown_product``, ``duplicate_line``; NULL when accepted).  The first valid request for a
-    (sale, product) pair wins unless the pair is already stored."""
+def _looked_up(sale_items: DataFrame, requests: DataFrame, sale_headers: DataFrame,
+               products: DataFrame) -> DataFrame:
+    """Line requests with ``_sale``, ``_prod`` and ``_stored``: true when the sale, the product and
+    a stored line of the pair exist, else NULL."""
     sales = sale_headers.select("sale_id", F.lit(True).alias("_sale")).dropDuplicates(["sale_id"])
     prods = products.select("product_id", F.lit(True).alias("_prod")) \
         .dropDuplicates(["product_id"])
     stored = sale_items.select("sale_id", "product_id", F.lit(True).alias("_stored")) \
         .dropDuplicates(["sale_id", "product_id"])
-    r = (requests.join(sales, "sale_id", "left").join(prods, "product_id", "left")
-         .join(stored, ["sale_id", "product_id"], "left"))
+    return (requests.join(sales, "sale_id", "left").join(prods, "product_id", "left")
+            .join(stored, ["sale_id", "product_id"], "left"))
+
+
+def _refused(duplicate: Column) -> Column:
+    return (F.when(F.col("_sale").isNull(), "unknown_sale").when(F.col("_prod").isNull(), "unknown_product")
+            .when(duplicate, "duplicate_line"))
+
+
+def classify_line_requests(sale_items: DataFrame, requests: DataFrame, sale_headers: DataFrame,
+                           products: DataFrame) -> DataFrame:
+    """Every line request with ``accepted`` and ``reason`` (``unknown_sale``,
+    ``unknown_product``, ``duplicate_line``; NULL when accepted).  The first valid request for a
+    (sale, product) pair wins unless the pair is already stored."""
     # validity depends only on the pair, so all requests of a pair share it
     pair = Window.partitionBy("sale_id", "product_id").orderBy("request_id")
-    first = F.row_number().over(pair) == 1
-    reason = (F.when(~F.coalesce("_sale", F.lit(False)), "unknown_sale")
-              .when(~F.coalesce("_prod", F.lit(False)), "unknown_product")
-              .when(F.coalesce("_stored", F.lit(False)) | ~first, "duplicate_line"))
-    return r.select("request_id", "sale_id", "product_id", "quantity", "unit_price",
-                    *[c for c in ("sent_at", "received_at") if c in requests.columns],
-                    reason.alias("reason")).withColumn("accepted", F.col("reason").isNull())
+    reason = _refused(F.col("_stored").isNotNull() | (F.row_number().over(pair) > 1))
+    return _looked_up(sale_items, requests, sale_headers, products).select(
+        "request_id", "sale_id", "product_id", "quantity", "unit_price",
+        *[c for c in ("sent_at", "received_at") if c in requests.columns],
+        reason.alias("reason")).withColumn("accepted", F.col("reason").isNull())
 
 
 def append_sale_items(sale_items: DataFrame, requests: DataFrame, sale_headers: DataFrame,
@@ -219,3 +229,67 @@ def decrement_stock(products: DataFrame, stock_requests: DataFrame) -> DataFrame
               .sortWithinPartitions("product_id", "request_id")
               .mapInPandas(_fold_sorted, STOCK_OUT))
     return easy.unionByName(folded)
+
+
+# ---------------------------------------------------------------------------------------------
+# sales against stock
+
+
+def _sell_in_order(batches):
+    """Decide requests sorted by (product_id, request_id), adding ``outcome`` and ``stock_left``.
+
+    Carried along are the stock of the product in progress and those of its accepted sales that are
+    requested more than once, so memory does not grow with a product's requests as such.
+    """
+    product, stock, sold = None, None, set()
+    for batch in batches:
+        outcomes, left = [], []
+        columns = (batch.column(c).to_pylist() for c in ("product_id", "sale_id", "quantity", "stock", "again", "reason"))
+        for this, sale, quantity, start, again, reason in zip(*columns):
+            if this != product:
+                product, stock, sold = this, start, set()
+            if reason is None and sale in sold:
+                reason = "duplicate_line"
+            elif reason is None and (stock is None or quantity is None or stock < quantity):
+                reason = "out_of_stock"
+            elif reason is None:
+                stock -= quantity
+                if again:
+                    sold.add(sale)
+            outcomes.append(reason)
+            left.append(stock)
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in LINE_REQUEST), pa.array(outcomes, pa.string()), pa.array(left, pa.int64())],
+            [*LINE_REQUEST, "reason", "stock_left"])
+
+
+LINE_REQUEST = ("request_id", "sale_id", "product_id", "quantity", "unit_price")
+
+
+def sell_from_stock(sale_items: DataFrame, requests: DataFrame, sale_headers: DataFrame,
+                    products: DataFrame) -> DataFrame:
+    """Every line request with ``reason``, ``stock_left`` and ``accepted``, taken in ``request_id`` order.
+
+    A line is recorded only if its product's remaining stock covers it, and its quantity leaves the
+    stock in the same step.  Reasons: ``unknown_sale``, ``unknown_product``, ``duplicate_line`` (a
+    stored line or an earlier accepted request has the pair) and ``out_of_stock``; a line that was
+    out of stock may succeed when requested again.  ``stock_left`` is the product's stock after the
+    request, NULL for unknown products.
+    """
+    repeated = F.count(F.lit(1)).over(Window.partitionBy("sale_id", "product_id")) > 1
+    r = _looked_up(sale_items, requests, sale_headers, products).select(
+        *LINE_REQUEST, _refused(F.col("_stored").isNotNull()).alias("reason"), repeated.alias("again"), "_prod")
+    money = requests.schema["unit_price"].dataType.simpleString()
+    decided = (r.where("_prod").join(products.select("product_id", F.col("stock").cast("bigint")), "product_id")
+               .repartition("product_id").sortWithinPartitions("product_id", "request_id")
+               .mapInArrow(_sell_in_order, "request_id long, sale_id long, product_id long, quantity int, "
+                                           f"unit_price {money}, reason string, stock_left long"))
+    unknown = r.where("_prod IS NULL").select(*LINE_REQUEST, "reason", F.lit(None).cast("bigint").alias("stock_left"))
+    return decided.unionByName(unknown).withColumn("accepted", F.col("reason").isNull())
+
+
+def stock_after_sales(products: DataFrame, decided: DataFrame) -> DataFrame:
+    """The products table with the quantities of accepted lines taken off."""
+    sold = decided.where("accepted").groupBy("product_id").agg(F.sum("quantity").alias("_sold"))
+    left = (F.col("stock") - F.coalesce("_sold", F.lit(0))).cast("int")
+    return products.join(sold, "product_id", "left").withColumn("stock", left).select(*products.columns)

@@ -120,6 +120,20 @@ def decrement_stock(spark: SparkSession, base: str, out_dir: str | None = None)
     return result
 
 
+def sell_lines_from_stock(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Record each requested line only if the stock covers it.  Writes every decision, the accepted
+    lines to append to ``sale_items``, the rejected requests and the products with the stock left;
+    a rerun starts from the same stored tables and replaces them all."""
+    t = ShopTables(spark, base)
+    out = _out(spark, "sell_lines_from_stock", out_dir, base)
+    write_table(M.sell_from_stock(t.sale_items, t.line_requests, t.sale_headers, t.products), f"{out}/decisions")
+    decided = spark.read.parquet(f"{out}/decisions")
+    write_table(decided.where("accepted").select(*t.sale_items.columns), f"{out}/sale_items_appended")
+    write_table(decided.where("NOT accepted").drop("accepted", "stock_left"), f"{out}/rejected")
+    write_table(M.stock_after_sales(t.products, decided), f"{out}/products")
+    return decided.select("request_id", "accepted", "reason", "stock_left")
+
+
 def daily_sales_partitions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Write joined sale lines into a folder partitioned by sale date and return per-day totals.
 
