@@ -35,27 +35,27 @@ def register_product_requests(spark: SparkSession, base: str,
 
 def register_sale_requests(spark: SparkSession, base: str,
                            out_dir: str | None = None) -> DataFrame:
+    """Write the accepted sale headers and the rejected requests.  The stored table is not copied: the accepted
+    rows are read behind it with ``ShopTables(spark, base, appended={"sale_headers": f"{out_dir}/accepted"})``."""
     t = ShopTables(spark, base)
     out = _out(spark, "register_sale_requests", out_dir, base)
     accepted, rejected = M.register_sales(t.sale_headers, t.sale_requests, t.customers,
                                           t.employees)
     write_table(accepted, f"{out}/accepted")
     write_table(rejected, f"{out}/rejected")
-    acc = spark.read.parquet(f"{out}/accepted")
-    write_table(t.sale_headers.unionByName(acc.drop("request_id")), f"{out}/sale_headers")
-    return acc
+    return spark.read.parquet(f"{out}/accepted")
 
 
 def append_line_requests(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the accepted sale lines and the rejected requests.  The stored table is not copied: the accepted
+    rows are read behind it with ``ShopTables(spark, base, appended={"sale_items": f"{out_dir}/accepted"})``."""
     t = ShopTables(spark, base)
     out = _out(spark, "append_line_requests", out_dir, base)
     accepted, rejected = M.append_sale_items(t.sale_items, t.line_requests, t.sale_headers,
                                              t.products)
     write_table(accepted, f"{out}/accepted")
     write_table(rejected, f"{out}/rejected")
-    acc = spark.read.parquet(f"{out}/accepted")
-    write_table(t.sale_items.unionByName(acc.drop("request_id")), f"{out}/sale_items")
-    return acc
+    return spark.read.parquet(f"{out}/accepted")
 
 
 APPEND_LINE_REQUESTS_SQL = """

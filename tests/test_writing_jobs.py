@@ -116,3 +116,11 @@ def test_register_jobs_split_every_request(spark, out_dir):
         rejected = spark.read.parquet(f"{d}/rejected")
         assert accepted + rejected.count() == t.get(table).count()
         assert rejected.where(F.col("reason").isNull()).count() == 0
+
+
+def test_accepted_lines_are_read_behind_the_stored_ones(spark, out_dir):
+    base = data_dir("odd")
+    accepted = change_jobs.append_line_requests(spark, base, out_dir=out_dir)
+    accepted = change_jobs.append_line_requests(spark, base, out_dir=out_dir)  # a rerun adds nothing twice
+    later = ShopTables(spark, base, {"sale_items": f"{out_dir}/accepted"}).sale_items
+    assert later.count() == ShopTables(spark, base).sale_items.count() + accepted.count()
