@@ -223,14 +223,27 @@ def customer_cashback(customers: DataFrame, sale_headers: DataFrame, sale_items:
     return upsert_members(existing, customers, spend, threshold, rate)
 
 
+def earned_cashback(customers: DataFrame, spend: DataFrame, threshold=CASHBACK_THRESHOLD,
+                    rate=CASHBACK_RATE) -> DataFrame:
+    """``customer_id, cashback`` of everyone in ``spend`` (``customer_id, total``) who is known to
+    ``customers``: ``rate * total`` above ``threshold``, otherwise NULL."""
+    earned = F.when(F.col("total") > _dec(threshold), reward(F.col("total"), rate))
+    return (spend.join(customers.select("customer_id"), "customer_id", "left_semi")
+            .select("customer_id", earned.cast("decimal(18,2)").alias("cashback")))
+
+
 def upsert_members(existing: DataFrame, customers: DataFrame, spend: DataFrame,
                    threshold=CASHBACK_THRESHOLD, rate=CASHBACK_RATE) -> DataFrame:
-    """Upsert ``special_customers`` from lifetime spend (``customer_id, total``): members whose
-    spend exceeds ``threshold`` take ``rate * spend``; qualifying non-members known to
-    ``customers`` are appended with ids above the current maximum in ``customer_id`` order."""
-    qualifying = (spend.where(F.col("total") > _dec(threshold))
-                  .select("customer_id", reward(F.col("total"), rate).alias("_new"))
-                  .join(customers.select("customer_id"), "customer_id", "left_semi"))
+    """Upsert ``special_customers`` from lifetime spend (``customer_id, total``)."""
+    return upsert_balances(existing, customers, earned_cashback(customers, spend, threshold, rate))
+
+
+def upsert_balances(existing: DataFrame, customers: DataFrame, balances: DataFrame) -> DataFrame:
+    """Upsert ``special_customers`` from ``balances`` (the result of :func:`earned_cashback`).
+
+    Members take their new balance; non-members who earn one are appended with ids above the
+    current maximum in ``customer_id`` order.  A NULL balance changes nothing."""
+    qualifying = balances.where("cashback IS NOT NULL").withColumnRenamed("cashback", "_new")
     members = existing.select("special_id", "name", "sex", "age", "customer_id", "cashback")
     updated = (members.join(qualifying, "customer_id", "left")
                .select("special_id", "name", "sex", "age", "customer_id",

@@ -190,11 +190,11 @@ def ingest_shop_tables(spark: SparkSession, base: str, out_dir: str | None = Non
         counts.append((name, f"{out}/curated/{name}", f"{out}/quarantine/{name}"))
     parts = []
     for name, good, bad in counts:
-        n_good = spark.read.parquet(good).groupBy().count().withColumnRenamed("count", "w")
-        n_bad = spark.read.parquet(bad).groupBy().count().withColumnRenamed("count", "q")
-        parts.append(n_good.join(n_bad, how="inner").select(
-            F.lit(name).alias("table_name"), (F.col("w") + F.col("q")).alias("rows_read"),
-            F.col("w").alias("rows_written"), F.col("q").alias("rows_quarantined")))
+        rows = (spark.read.parquet(good).select(F.lit(False).alias("bad"))
+                .unionByName(spark.read.parquet(bad).select(F.lit(True).alias("bad"))))
+        parts.append(rows.agg(F.count("*").alias("rows_read"), F.count_if(~F.col("bad")).alias("rows_written"),
+                              F.count_if("bad").alias("rows_quarantined"))
+                     .select(F.lit(name).alias("table_name"), "*"))
     return _union(parts)
 
 

@@ -24,7 +24,7 @@ from shoplake.streaming import stock as S
 
 # Version of the layout of stream state and outputs.  A release that changes the layout bumps
 # it, so a restarted job never resumes from checkpoints it cannot read.
-STATE_LAYOUT = 5
+STATE_LAYOUT = 6
 
 
 def _run_dir(spark: SparkSession, base: str, requests_path: str | None,
@@ -44,7 +44,7 @@ def run_line_pipeline(spark: SparkSession, base: str, requests_path: str | None
     src = requests_path or table_path(base, "line_requests")
     run = _run_dir(spark, base, requests_path, run_tag)
     proc = L.LineBatchProcessor(spark, run, t.sale_items, t.sale_headers, t.products,
-                                t.customers, t.special_customers, t.employees, t.special_employees,
+                                t.customers, t.employees, t.special_employees,
                                 compact_every)
     L.start_line_stream(L.read_request_stream(spark, src, files_per_batch=files_per_batch),
                         proc, f"{run}/_checkpoints/lines").awaitTermination()
@@ -91,8 +91,7 @@ def stream_seller_bonus(spark: SparkSession, base: str, run_tag: str = "") -> Da
 def stream_customer_cashback(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:
     t = ShopTables(spark, base)
     run = run_line_pipeline(spark, base, run_tag=run_tag)
-    snap = L.latest_version(spark, f"{run}/special_customers")
-    return snap if snap is not None else t.special_customers
+    return L.members(spark, run, t.special_customers, t.customers)
 
 
 def stream_product_sales_totals(spark: SparkSession, base: str, run_tag: str = "") -> DataFrame:

@@ -13,10 +13,10 @@ DataFrame operators inside ``foreachBatch`` (all JVM-side, no per-key Python):
    threshold and the first crossing.  New bonus grants go to ``special_employees_appended``.
 3. **Product totals.**  The new lifetime units and revenue of every product that the batch's
    accepted lines name.
-4. **Members.**  The ``special_customers`` snapshot after the batch: every touched customer's
-   lifetime spend upserted into the table as it stood before the stream.
+4. **Members.**  The new cashback balance of every customer that the batch's accepted lines
+   name; :func:`members` upserts the latest ones into ``special_customers``.
 
-Every output of batch ``n`` is written under ``batch=n`` (or ``v=n``) and every input from
+Every output of batch ``n`` is written under ``batch=n`` and every input from
 earlier batches is read with ``batch < n``, so a replayed batch recomputes and overwrites
 exactly its own folders: outputs are exactly-once across stops and restarts.  State is kept
 as per-batch change rows (one per touched party, pair or product).  Of the stored lines a batch
@@ -69,15 +69,6 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None) -> D
     return df if before is None else df.where(F.col("batch") < before)
 
 
-def latest_version(spark: SparkSession, root: str, col: str = "v") -> DataFrame | None:
-    """Rows of the highest ``col=<n>`` version under ``root``; None when nothing is there."""
-    df = _read_if_there(spark, root)
-    if df is None:
-        return None
-    top = df.agg(F.max(col)).first()[0]
-    return None if top is None else df.where(F.col(col) == top).drop(col)
-
-
 def _latest_state(prev: DataFrame | None, base: DataFrame) -> DataFrame:
     """State per (kind, party) after the earlier batches, falling back to the stored lines."""
     if prev is None:
@@ -101,18 +92,29 @@ def product_totals(spark: SparkSession, run: str, before: int | None = None) ->
     return stored.join(last, "product_id", "left_anti").unionByName(last)
 
 
+def members(spark: SparkSession, run: str, special_customers: DataFrame, customers: DataFrame) -> DataFrame:
+    """``special_customers`` after the published micro-batches.
+
+    Ids of new members follow the order of ``customer_id``, so they do not depend on how the
+    requests were split; they are final once the stream has taken all requests."""
+    changes = read_batches(spark, f"{run}/member_balances")
+    if changes is None:
+        return special_customers
+    last = (changes.groupBy("customer_id").agg(F.max(F.struct("batch", "cashback")).alias("_l"))
+            .select("customer_id", "_l.cashback"))
+    return W.upsert_balances(special_customers, customers, last)
+
+
 class LineBatchProcessor:
     """The ``foreachBatch`` function of the line stream (see module docs)."""
 
     def __init__(self, spark: SparkSession, run: str, sale_items: DataFrame,
                  sale_headers: DataFrame, products: DataFrame, customers: DataFrame,
-                 special_customers: DataFrame, employees: DataFrame,
-                 special_employees: DataFrame, compact_every: int = 16):
+                 employees: DataFrame, special_employees: DataFrame, compact_every: int = 16):
         self.spark, self.run = spark, run.rstrip("/")
         self.compact_every = compact_every
         self.sale_items, self.sale_headers, self.products = sale_items, sale_headers, products
-        self.customers, self.special_customers = customers, special_customers
-        self.employees, self.special_employees = employees, special_employees
+        self.customers, self.employees, self.special_employees = customers, employees, special_employees
 
     def prepare(self) -> None:
         """Write the party and product totals of the stored lines unless committed copies exist.
@@ -186,12 +188,11 @@ class LineBatchProcessor:
          .agg(F.sum("units").alias("units"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
          .write.mode("overwrite").parquet(f"{run}/product_totals/batch={n}"))
 
-        # 4. members after the batch: every customer touched so far, at its lifetime spend
-        spend = (_latest_state(self.state_through(n), base.where(F.lit(False)))
-                 .where(F.col("kind") == "cashback")
+        # 4. new balances of the batch's customers; NULL when their spend earns none (any more)
+        spend = (spark.read.parquet(f"{run}/party_state/batch={n}").where("kind = 'cashback'")
                  .select(F.col("party_id").alias("customer_id"), "total"))
-        W.upsert_members(self.special_customers, self.customers, spend) \
-            .write.mode("overwrite").parquet(f"{run}/special_customers/v={n}")
+        W.earned_cashback(self.customers, spend) \
+            .write.mode("overwrite").parquet(f"{run}/member_balances/batch={n}")
 
 
 def start_line_stream(requests: DataFrame, processor: LineBatchProcessor, checkpoint: str,

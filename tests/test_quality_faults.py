@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal as D
 
+import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from shoplake.operators import mutations as M
@@ -82,3 +84,23 @@ def test_register_products_checks_the_role(spark):
     assert (acc[3]["name"], acc[3]["description"], acc[3]["price"], acc[3]["category"]) == \
         ("C", "nice", D("2.01"), "plant")
     assert acc[4]["category"] == "fish" and acc[4]["description"] is None
+
+
+def test_first_failing_reason_of_a_product_request(spark):
+    t = frames(spark)
+    # made-up requests of the manager: one fault each, then two at once
+    reqs = spark.createDataFrame(
+        [(1, 3, " \t", None, "1", "1.00", None), (2, 3, "x" * 101, None, "1", "1.00", None),
+         (3, 3, "A", None, "ten", "1.00", None), (4, 3, "A", None, "1", "R$ 5,00", None),
+         (5, 3, "A", None, "1", "1.00", "food"), (6, 3, "A", None, None, None, "food"),
+         (7, 3, None, None, "1", "1.00", None)], SCHEMAS["product_requests"])
+    accepted, rejected = M.register_products(t["products"], reqs, t["employees"])
+    assert accepted.count() == 0
+    assert {r["request_id"]: r["reason"] for r in rejected.collect()} == {
+        1: "name", 2: "name", 3: "stock", 4: "price", 5: "category", 6: "stock", 7: "name"}
+
+
+def test_a_salary_beyond_its_type_fails_the_job(spark):
+    rich = spark.createDataFrame([(1, "A", 30, "m", "ceo", D("99999999.99"), None)], SCHEMAS["employees"])
+    with pytest.raises(ArithmeticException):
+        M.adjust_salaries(rich, "ceo", 1).collect()

@@ -85,11 +85,43 @@ def test_line_pipeline_split_and_restart(spark):
     totals = lines.product_totals(spark, run).join(ShopTables(spark, base).products.select("product_id"), "product_id")
     whole_totals = stream_jobs.stream_product_sales_totals(spark, base)
     assert normalize(totals.collect()) == normalize(whole_totals.select(totals.columns).collect())
-    members = spark.read.parquet(f"{run}/special_customers").where("v = 3").drop("v")
+    # a micro-batch writes the balances of its own customers only
+    touched = spark.read.parquet(f"{run}/events").where("kind = 'cashback'").select("batch", "party_id").distinct()
+    written = spark.read.parquet(f"{run}/member_balances")
+    assert 0 < written.count() <= touched.count()
+    t = ShopTables(spark, base)
+    members = lines.members(spark, run, t.special_customers, t.customers)
     whole_members = stream_jobs.stream_customer_cashback(spark, base)
     assert normalize(members.collect()) == normalize(whole_members.select(members.columns).collect())
 
 
+def test_a_replayed_batch_replaces_its_own_outputs(spark):
+    base = data_dir("odd")
+    t = ShopTables(spark, base)
+    run = tempfile.mkdtemp(prefix="replay-")
+    intake = lines.LineBatchProcessor(spark, run, t.sale_items, t.sale_headers, t.products, t.customers,
+                                      t.employees, t.special_employees)
+    intake.prepare()
+    half = t.line_requests.agg(F.percentile("request_id", F.lit(0.5))).first()[0]
+    outputs = ("decisions", "events", "special_employees_appended", "product_totals", "member_balances")
+    rows = lambda: {name: normalize(spark.read.parquet(f"{run}/{name}").collect()) for name in outputs}
+    intake(t.line_requests.where(F.col("request_id") <= half), 0)
+    intake(t.line_requests.where(F.col("request_id") > half), 1)
+    before = rows()
+    intake(t.line_requests.where(F.col("request_id") > half), 1)  # as after a crash before the commit
+    assert rows() == before
+
+
+def test_unreadable_state_fails_instead_of_counting_as_none(spark):
+    folder = tempfile.mkdtemp(prefix="state-")
+    assert lines.read_batches(spark, f"{folder}/absent") is None
+    os.mkdir(f"{folder}/batch=0")
+    with open(f"{folder}/batch=0/part-0.parquet", "w") as f:
+        f.write("deliberately corrupted for the test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        lines.read_batches(spark, folder)
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("arrival", [[0, 1, 2], [2, 0, 1]])
 def test_stock_stream_equals_batch_fold_in_any_arrival_order(spark, dataset, arrival):

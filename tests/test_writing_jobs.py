@@ -15,6 +15,7 @@ from shoplake.operators import ids, rewards
 from shoplake.plans import change_jobs, quality_jobs, reward_jobs, stream_jobs
 from shoplake.sources import SchemaMismatch, ShopTables, read_table, write_table
 from tests.conftest import data_dir
+from tests.fixtures import frames
 
 
 def test_strict_read_refuses_a_mismatching_file(spark):
@@ -46,6 +47,20 @@ def test_ingest_counts_add_up_and_rerun_overwrites(spark, out_dir):
     assert {r["sex"] for r in cur.select("sex").distinct().collect()} <= {"M", "F"}
 
 
+def test_ingest_sets_aside_exactly_the_rows_that_break_a_rule(spark, out_dir):
+    source = f"{out_dir}/raw"
+    for name, df in frames(spark).items():
+        if name == "customers":  # made-up rows: no name, an unknown sex, and a good one
+            df = df.unionByName(spark.createDataFrame(
+                [(10, None, "f", 30, None), (11, "B", "x", 30, None), (12, "C", "m", 30, None)], df.schema))
+        df.write.parquet(f"{source}/{name}.parquet")
+    counts = {r["table_name"]: r[1:] for r in quality_jobs.ingest_shop_tables(spark, source, out_dir).collect()}
+    assert counts["customers"] == (7, 5, 2) and counts["special_customers"] == (0, 0, 0)
+    aside = spark.read.parquet(f"{out_dir}/quarantine/customers")
+    assert {r["id"] for r in aside.select(F.get_json_object("row", "$.customer_id").alias("id")).collect()} == {"10", "11"}
+    assert spark.read.parquet(f"{out_dir}/curated/customers").where("customer_id = 12").first()["sex"] == "M"
+
+
 def test_daily_partitions_rerun_does_not_duplicate(spark, out_dir):
     base = data_dir("odd")
     change_jobs.daily_sales_partitions(spark, base, out_dir).count()
