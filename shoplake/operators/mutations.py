@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.parse import parse_date_text, parse_int_text, parse_price_text
 from shoplake.functions.text import canonical_label, fold_key, fold_text, trim_ws
 from shoplake.operators.ids import assign_ids, current_max
+from shoplake.operators.stock_blocks import decrement_in_blocks
 from shoplake.schema import CATALOGUE_ROLES, EMPLOYEE_ROLE, NAME_MAX_CHARS, PRODUCT_CATEGORY
 
 
@@ -193,7 +194,7 @@ def _fold_sorted(batches):
                             "n_skipped": [skipped]})
 
 
-def decrement_stock(products: DataFrame, stock_requests: DataFrame) -> DataFrame:
+def decrement_stock(products: DataFrame, stock_requests: DataFrame, block_ids: int = 1 << 20) -> DataFrame:
     """Apply stock decrements in ``request_id`` order per product; each subtracts only when the
     current stock covers it, otherwise it is skipped and later ones still run.
 
@@ -201,8 +202,9 @@ def decrement_stock(products: DataFrame, stock_requests: DataFrame) -> DataFrame
 
     Most products never reach a skip: when the stock covers the sum of a product's positive
     requests, every non-NULL request applies (the stock always covers what is still to come),
-    so the result is a plain aggregate.  Products with NULL stock skip everything.  Only the
-    remaining products go through the sequential fold, which streams each product's requests in
+    so the result is a plain aggregate.  Products with NULL stock skip everything.  Of the
+    remaining ones, those with more than ``block_ids`` requests are decided block by block in
+    parallel; the others go through the sequential fold, which streams each product's requests in
     order through one task with constant memory (``mapInPandas`` over a sorted partition).
     """
     req = stock_requests.where(F.col("product_id").isNotNull())
@@ -222,13 +224,15 @@ def decrement_stock(products: DataFrame, stock_requests: DataFrame) -> DataFrame
         .cast("bigint").alias("n_applied"),
         F.when(no_req, F.lit(0)).when(F.col("stock").isNull(), F.col("_n"))
         .otherwise(F.col("_n") - F.col("_nn")).cast("bigint").alias("n_skipped"))
-    hard = p.where(~no_req & ~easy_stock).select("product_id", F.col("stock").alias("start_stock"))
+    hard = p.where(~no_req & ~easy_stock).select("product_id", F.col("stock").alias("start_stock"), "_n")
+    in_blocks = decrement_in_blocks(hard.where(F.col("_n") > block_ids).drop("_n"), req, block_ids)
+    hard = hard.drop("_n").join(in_blocks.select("product_id"), "product_id", "left_anti")
     folded = (req.select("product_id", "request_id", "quantity")
               .join(hard, "product_id")
               .repartition("product_id")
               .sortWithinPartitions("product_id", "request_id")
               .mapInPandas(_fold_sorted, STOCK_OUT))
-    return easy.unionByName(folded)
+    return easy.unionByName(in_blocks).unionByName(folded)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -1,0 +1,107 @@
+"""Guarded stock decrements of products with very many requests, decided in parallel.
+
+Requests apply in order, each only if the stock covers it, so what a request does depends on all
+earlier ones.  Still, whole blocks of requests can be worked out side by side.  Up to the first
+refusal everything applies, which running sums show.  From then on the stock is low, so each later
+block is followed beforehand from every low stock it may start with, and the blocks' results are
+chained.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+#: Blocks are followed from every starting stock below this one.
+LOW_STOCK = 512
+
+
+def _outcomes(requests: pa.Table) -> pa.Table:
+    """What a block leaves and applies: from its known ``start``, or else from every low stock."""
+    requests = requests.sort_by("request_id")
+    start = requests["start"][0].as_py()
+    quantities = requests["quantity"].drop_null().to_numpy().astype(np.int64)
+    stock = np.arange(LOW_STOCK) if start is None else np.array([start])
+    applied = np.zeros(len(stock), np.int64)
+    for quantity in quantities:
+        covered = stock >= quantity
+        stock = stock - quantity * covered
+        applied += covered
+    return pa.table({
+        "product_id": requests["product_id"][:1], "block": requests["block"][:1],
+        "left": pa.array([stock]), "applied": pa.array([applied]), "n": pa.array([len(quantities)]),
+        "total": pa.array([int(quantities.sum())]),
+        "need": pa.array([int(np.cumsum(quantities).max(initial=0))])})
+
+
+def _chained(batches):
+    """Stock and applied requests after the last block of each product; rows are sorted by block.
+
+    The stock is NULL when it rose, by returns, beyond the low ones without covering a whole block.
+    """
+    product, stock, applied = None, None, 0
+    for batch in batches:
+        done = []
+        for row in range(batch.num_rows):
+            this, left, counts, n, total, need = (batch.column(c)[row] for c in
+                                                  ("product_id", "left", "applied", "n", "total", "need"))
+            if this.as_py() != product:
+                if product is not None:
+                    done.append((product, stock, applied))
+                product, stock, applied = this.as_py(), 0, 0  # the first block has one outcome
+            if stock is None:
+                continue
+            if 0 <= stock < len(left):
+                applied += counts[stock].as_py()
+                stock = left[stock].as_py()
+            elif stock >= need.as_py():
+                applied += n.as_py()
+                stock -= total.as_py()
+            else:
+                stock = None
+        yield _rows(done)
+    if product is not None:
+        yield _rows([(product, stock, applied)])
+
+
+def _rows(done: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*done)) or [(), (), ()]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["product_id", "left", "applied"])
+
+
+def decrement_in_blocks(stocks: DataFrame, requests: DataFrame, block_ids: int) -> DataFrame:
+    """``product_id, stock, n_applied, n_skipped`` of the products in ``stocks`` (``product_id,
+    start_stock``, never NULL) after their requests; a block spans ``block_ids`` request ids.
+
+    Products whose stock rises by returns so far that the blocks do not settle it are left out.
+    """
+    block = ["product_id", "block"]
+    rows = (requests.join(stocks.select("product_id"), "product_id")
+            .select("product_id", "request_id", "quantity", F.floor(F.col("request_id") / block_ids).alias("block")))
+    running = F.sum("quantity").over(Window.partitionBy(*block).orderBy("request_id"))
+    totals = rows.withColumn("running", running).groupBy(*block).agg(
+        F.count("*").alias("n"), F.count("quantity").alias("n_known"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("total"), F.max("running").alias("need"))
+    earlier = Window.partitionBy("product_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (totals.join(stocks, "product_id")
+              .withColumn("start", F.col("start_stock") - F.coalesce(F.sum("total").over(earlier), F.lit(0)))
+              .withColumn("refuses", F.coalesce(F.col("start") < F.col("need"), F.lit(False)))
+              .withColumn("late", F.coalesce(F.max("refuses").over(earlier), F.lit(False)))
+              .withColumn("followed", F.col("refuses") | F.col("late")))
+    followed = blocks.where("followed").select(*block, F.when(~F.col("late"), F.col("start")).alias("start"))
+    chained = (rows.join(followed, block).groupBy(*block)
+               .applyInArrow(_outcomes, "product_id long, block long, left array<long>, applied array<long>, "
+                                        "n long, total long, need long")
+               .repartition("product_id").sortWithinPartitions(*block)
+               .mapInArrow(_chained, "product_id long, left long, applied long"))
+    whole = blocks.groupBy("product_id", "start_stock").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.bool_or("followed").alias("followed"),
+        F.sum(F.when(F.col("followed"), 0).otherwise(F.col("n_known"))).alias("before"))
+    applied = F.col("before") + F.coalesce("applied", F.lit(0))
+    return (whole.join(chained, "product_id", "left").where("NOT followed OR left IS NOT NULL")
+            .select("product_id",
+                    F.when(F.col("followed"), F.col("left")).otherwise(F.col("start_stock") - F.col("total"))
+                    .cast("int").alias("stock"),
+                    applied.alias("n_applied"), (F.col("n") - applied).alias("n_skipped")))

@@ -18,11 +18,15 @@ from shoplake.operators import mutations as M
 from shoplake.operators import rewards as W
 from shoplake.operators.ids import assign_ids
 from shoplake.operators.ranking import count_ahead
+from shoplake.operators.stock_blocks import decrement_in_blocks
 
 
-def test_decrement_stock_equals_sequential_model(spark):
+@pytest.mark.parametrize("block_ids", [1 << 20, 40])
+def test_decrement_stock_equals_sequential_model(spark, block_ids):
+    """Product 1 has most of the requests; small blocks decide it and others in parallel."""
     rnd = random.Random(5)
     products = [(p, None if p == 7 else rnd.choice([0, 3, 10, 40, 1000])) for p in range(1, 12)]
+    products[0] = (1, 300)
     reqs = []
     for rid in range(1, 600):
         p = 1 if rnd.random() < 0.4 else rnd.choice([None, 99] + list(range(1, 12)))
@@ -34,7 +38,7 @@ def test_decrement_stock_equals_sequential_model(spark):
     rdf = spark.createDataFrame(reqs, "request_id long, product_id long, quantity int") \
         .repartition(5)
     got = {r["product_id"]: (r["stock"], r["n_applied"], r["n_skipped"])
-           for r in M.decrement_stock(pdf, rdf).collect()}
+           for r in M.decrement_stock(pdf, rdf, block_ids).collect()}
     want = {}
     for p, s in products:
         stock, a, k = s, 0, 0
@@ -49,6 +53,20 @@ def test_decrement_stock_equals_sequential_model(spark):
     assert got == want
 
 
+def test_blocks_settle_a_busy_product_and_leave_out_what_returns_lift(spark):
+    """Product 2 gets a return of 600 when sold out, and then more requests than that covers."""
+    stocks = spark.createDataFrame([(1, 1000), (2, 5)], "product_id long, start_stock int")
+    busy = [(i, 1, 1 + i % 7) for i in range(5000)]
+    lifted = [(5000 + i, 2, -600 if i == 99 else 8) for i in range(300)]
+    requests = spark.createDataFrame(busy + lifted, "request_id long, product_id long, quantity int")
+    got = {r["product_id"]: r[1:] for r in decrement_in_blocks(stocks, requests, 100).collect()}
+    stock, applied = 1000, 0
+    for _, _, quantity in busy:
+        if stock >= quantity:
+            stock, applied = stock - quantity, applied + 1
+    assert got == {1: (stock, applied, 5000 - applied)}
+
+
 def test_running_totals_equal_prefix_sums_across_buckets(spark):
     rnd = random.Random(3)
     steps = [(rnd.choice([1, 1, 1, 2, 3]), sid, pid,
