@@ -37,10 +37,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(lowest.select("u", F.col("m").alias("v"))).distinct())
-        after = stored(small, rounds)
-        # stars only: no id is both a centre and tied to another one
-        tied = after.select("v").distinct().join(after.select(F.col("u").alias("v")), "v", "left_semi")
-        edges = after
-        if tied.isEmpty():
+        edges = stored(small, rounds)
+        # stars only: no id is tied to two centres, or both a centre and tied to another one
+        places = edges.select("u").union(edges.select("v").distinct())
+        if places.groupBy("u").count().where("count > 1").isEmpty():
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
                 edges.select("v", "v").distinct())

@@ -149,6 +149,12 @@ def test_components_of_a_long_chain(spark):
     assert {r["id"]: r.component for r in got.collect()} == {k: 0 for k in range(301)} | {900: 900, 901: 900}
 
 
+def test_component_of_an_id_between_two_centres(spark):
+    links = spark.createDataFrame([(1, 4), (4, 3), (3, 5), (5, 2)], "a long, b long")
+    got = components.connected_components(links).collect()
+    assert sorted((r["id"], r.component) for r in got) == [(k, 1) for k in range(1, 6)]
+
+
 def test_interpolated_scores(docs, texts, empty):
     import math
 
