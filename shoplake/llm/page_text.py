@@ -3,8 +3,8 @@
 Template tokens are markup that the pages of one host share.  Tokens that occur equally often on
 every page have the same occurrence vector and form an equivalence class.  The class with most of
 the pages' own text is the host's template, nested as its elements are.  What the template leaves
-open are its slots.  The article is in the slots of the innermost template element that still holds
-most of that text.
+open are its slots.  The article is in the slots of the innermost template element that holds all of
+that text, so that a headline or an introduction beside a large element stays.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 #: A token belongs to a host's template when at least this share of the pages have it.
 SUPPORT = 0.5
-#: The article's element is the innermost one with at least this share of the text in its class.
-INNER = 0.8
 
 # Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "canvas", "select",
@@ -154,7 +152,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     classes = shared.groupBy("host", "vector").agg(
         F.max("size").alias("size"), F.collect_list(F.struct(F.length("path").alias("length"), "path", "size")).alias("tokens"))
     best = classes.groupBy("host").agg(F.max(F.struct("size", F.size("tokens").alias("n"), "tokens")).alias("best"))
-    inner = F.filter("best.tokens", lambda t: t["size"] >= INNER * F.col("best.size"))
+    inner = F.filter("best.tokens", lambda t: t["size"] == F.col("best.size"))
     return best.select("host", F.array_max(inner)["path"].alias("root"))
 
 

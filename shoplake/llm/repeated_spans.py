@@ -15,8 +15,10 @@ from shoplake.session import reliable_checkpoint
 BLOCK_BYTES = 8 << 20
 #: A run has at least so many sentences and words.  Shorter runs recur by chance.
 SENTENCES, WORDS = 3, 25
-#: Text without sentence ends is divided after so many words.
+#: Longer sentences, such as text without sentence ends, are divided.
 LONGEST = 16
+#: They are divided at words whose hash is the smallest among so many words on each side.
+NEIGHBOURS = 2
 
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
@@ -24,8 +26,9 @@ _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 def sentences(column: pa.Array):
     """Start bytes, numbers of words and hashes of all sentences, and each text's first one.
 
-    A sentence ends after a word that ends in ``.``, ``!`` or ``?``, at a line's end, or after
-    ``LONGEST`` words.  Its hash does not depend on white space or the case of A to Z.
+    A sentence ends after a word that ends in ``.``, ``!`` or ``?``, or at a line's end.  One of more
+    than ``LONGEST`` words is divided where its words decide, so that a passage is divided alike
+    wherever in a sentence it begins.  Hashes do not depend on white space or the case of A to Z.
     """
     data, offsets = text_buffer(column)
     starts, ends, first = word_spans(data, offsets, NOT_SPACE)
@@ -34,11 +37,16 @@ def sentences(column: pa.Array):
     last[np.searchsorted(starts, np.flatnonzero(data == 10))] = True
     last[first] = True
     begins = np.flatnonzero(last[:-1])
-    within = np.arange(len(starts)) - np.repeat(begins, np.diff(np.append(begins, len(starts))))
-    begins = np.flatnonzero(last[:-1] | (within % LONGEST == 0))
+    words = word_hashes(data, starts, ends, NOT_SPACE)
+    lowest = np.ones(len(words), bool)
+    for k in range(1, NEIGHBOURS + 1):
+        lowest[k:] &= words[k:] <= words[:-k]
+        lowest[:-k] &= words[:-k] <= words[k:]
+    n_words = np.diff(np.append(begins, len(starts)))
+    begins = np.flatnonzero(last[:-1] | lowest & np.repeat(n_words > LONGEST, n_words))
     n_words = np.diff(np.append(begins, len(starts)))
     within = np.arange(len(starts)) - np.repeat(begins, n_words)
-    words = word_hashes(data, starts, ends, NOT_SPACE) * powers(LONGEST + 1)[within]
+    words = words * powers(int(n_words.max(initial=0)) + 1)[within]
     hashes = mix(np.add.reduceat(words, begins)) if len(begins) else words
     return data, offsets, starts[begins], n_words, hashes, np.searchsorted(begins, first)
 

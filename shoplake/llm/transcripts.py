@@ -65,14 +65,19 @@ def train(lines: DataFrame) -> SpeakerModel:
         seen[r["state"], r["marker"]] += r["count"]
         shapes[r["state"], r["shape"]] += r["count"]
     seen, shapes = (x / x.sum(1, keepdims=True) for x in (seen, shapes))
-    part = Window.partitionBy("transcript_id", _block()).orderBy("line_no")
+    part = Window.partitionBy("transcript_id", _block()).orderBy("line_no", "line")
     start, moves = np.full(STATES, 0.1), np.full((STATES, STATES), 0.1)
-    steps = known.select("state", F.lag("state").over(part).alias("before"), (_block() == 0).alias("first"))
-    for r in steps.groupBy("before", "state", "first").count().collect():
-        if r["before"] is not None:
-            moves[r["before"], r["state"]] += r["count"]
-        elif r["first"]:
+    within = known.select(F.lag("state").over(part).alias("before"), "state").where("before IS NOT NULL")
+    # the state before a block's first line is that of the last line of the block before it
+    place = F.struct("line_no", "line", "state")
+    ends = known.groupBy("transcript_id", _block().alias("block")).agg(
+        F.min(place)["state"].alias("state"), F.max(place)["state"].alias("last"))
+    between = ends.select(F.lag("last").over(Window.partitionBy("transcript_id").orderBy("block")).alias("before"), "state")
+    for r in within.union(between).groupBy("before", "state").count().collect():
+        if r["before"] is None:
             start[r["state"]] += r["count"]
+        else:
+            moves[r["before"], r["state"]] += r["count"]
     emitted = (seen[:, :, None] * shapes[:, None, :]).reshape(STATES, -1)
     return SpeakerModel(markers, start / start.sum(), moves / moves.sum(1, keepdims=True), emitted)
 
@@ -116,8 +121,8 @@ def parse_transcripts(lines: DataFrame, model: SpeakerModel) -> DataFrame:
 
     Returns ``transcript_id``, ``turn`` (from 0), ``role``, ``text`` (the turn's lines without the
     speaker marker) and ``rendered``, the turn in canonical form.  Line numbers give the order and may
-    have gaps; null counts as 0, and of lines with the same number the smallest is kept.  A null
-    line is empty.  An empty table has no turns.
+    have gaps; null counts as 0.  Lines with the same number are ordered by their content; repeated rows
+    count once.  A null line is empty.  An empty table has no turns.
     """
     shared = lines.sparkSession.sparkContext.broadcast(model)  # some thousand numbers
 
@@ -146,15 +151,15 @@ def parse_transcripts(lines: DataFrame, model: SpeakerModel) -> DataFrame:
     def states(seen: pd.Series, entry: pd.Series, end: pd.Series) -> pd.Series:
         return pd.Series([best_states(shared.value, *x) for x in zip(seen, entry, end)], dtype=object)
 
-    single = lines.groupBy("transcript_id", F.coalesce("line_no", F.lit(0)).alias("line_no")).agg(
-        F.min(F.coalesce("line", F.lit(""))).alias("line"))
+    single = lines.select("transcript_id", F.coalesce("line_no", F.lit(0)).alias("line_no"),
+                          F.coalesce("line", F.lit("")).alias("line")).distinct()
     seen = _described(single).withColumn("seen", _number(model.markers) * _SHAPES + F.col("shape"))
     blocks = seen.groupBy("transcript_id", _block().alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("line_no", "seen", "rest"))).alias("lines"))
     blocks = blocks.withColumn("seen", F.col("lines.seen"))
     ends = (blocks.select("transcript_id", F.struct(
                 "block", F.col("seen")[0].alias("first"), F.size("seen").alias("size"), ways("seen").alias("ways"),
-                ways(F.slice("seen", 2, BLOCK_LINES)).alias("rest")).alias("way"))
+                ways(F.slice("seen", F.lit(2), F.size("seen"))).alias("rest")).alias("way"))
             .groupBy("transcript_id").agg(F.sort_array(F.collect_list("way")).alias("ways"))
             .select("transcript_id", F.explode(chain("ways")).alias("at")).select("transcript_id", "at.*"))
     decoded = blocks.join(ends, ["transcript_id", "block"]).select(
@@ -166,7 +171,7 @@ def parse_transcripts(lines: DataFrame, model: SpeakerModel) -> DataFrame:
     turn = F.col("turns_before") + F.size(F.filter(F.slice("states", F.lit(1), F.col("k") + 1), lambda s: s % 2 == 0)) - 1
     role = F.element_at(F.array(*map(F.lit, ROLES)), (F.floor(F.element_at("states", F.col("k") + 1) / 2) + 1).cast("int"))
     turns = rows.groupBy("transcript_id", turn.alias("turn")).agg(
-        F.min(role).alias("role"), F.sort_array(F.collect_list(F.struct("line.line_no", "line.rest"))).alias("said"))
+        F.min(role).alias("role"), F.sort_array(F.collect_list(F.struct("line.line_no", "k", "line.rest"))).alias("said"))
     text = F.regexp_replace(F.array_join(F.col("said.rest"), "\n"), r"^\s+|\s+$", "")
     return turns.select("transcript_id", "turn", "role", text.alias("text"),
                         F.concat(F.lit("<|"), "role", F.lit("|>\n"), text, F.lit("\n<|end|>")).alias("rendered"))

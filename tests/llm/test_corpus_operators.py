@@ -185,6 +185,18 @@ def test_repeated_spans(spark, empty):
     assert repeated_spans.remove_repeated_spans(empty).count() == 0
 
 
+def test_repeated_passage_that_begins_inside_a_sentence(spark):
+    r = random.Random(4)
+    say = lambda n: ["".join(r.choices("abcdefgh", k=6)) for _ in range(n)]
+    passage = say(51)
+    rows = [(k, " ".join([*say(before), *passage, *say(20)])) for k, before in enumerate((0, 5, 11, 16, 23, 38))]
+    got = {x.doc_id: x for x in repeated_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0].text == rows[0][1]
+    for k, text in rows[1:]:
+        assert 26 <= got[k].n_words_removed <= 51
+        assert [w for w in text.split() if w not in passage] == [w for w in got[k].text.split() if w not in passage]
+
+
 def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
