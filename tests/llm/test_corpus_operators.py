@@ -256,6 +256,14 @@ def test_page_text(spark):
         9: "One\n\nTwo\n\ntail", 10: "", 11: "", 12: "plain < text"}
 
 
+def test_page_text_keeps_a_headline_beside_one_large_element(spark):
+    head, body = "A headline " * 5 + "ends", "Words of the only paragraph " * 11 + "end"
+    rows = [(1, "https://one.example/a", f"<body><nav>Menu</nav><article><h1>{head}</h1><p><b>{body}</b></p></article></body>")]
+    rows += [(k, f"https://many.example/{k}", f"<body><h1>{head} {k}</h1><div class='body'><p>{body} {k}</p></div></body>") for k in range(2, 6)]
+    got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: f"{head}\n\n{body}"} | {k: f"{head} {k}\n\n{body} {k}" for k in range(2, 6)}
+
+
 def test_transcripts(spark):
     # made-up chat turns
     def lines(t: int, turns: list[tuple[str, str, str]]):
