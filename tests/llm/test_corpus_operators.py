@@ -284,3 +284,12 @@ def test_transcripts(spark):
     for t, turns in ((1, chat), (2, long)):
         assert [(r.role, r.text) for r in sorted((x for x in got if x.transcript_id == t), key=lambda x: x.turn)] == [(a, c) for a, _, c in turns]
     assert transcripts.parse_transcripts(asked.limit(0), model).count() == 0
+
+
+def test_transitions_count_across_blocks_of_lines(spark):
+    # made-up chat lines, numbered closely and with wide gaps
+    said = [("user", "Human: Why?"), ("assistant", "AI: So."), ("user", "And now?"), ("assistant", "Done.")]
+    close, wide = (transcripts.train(spark.createDataFrame(
+        [(t, k * step, line, role, True) for t in range(5) for k, (role, line) in enumerate(said)],
+        "transcript_id long, line_no long, line string, role string, begins boolean")) for step in (1, 1500))
+    assert (close.moves == wide.moves).all() and (close.start == wide.start).all()
