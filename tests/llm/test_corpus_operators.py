@@ -293,3 +293,14 @@ def test_transitions_count_across_blocks_of_lines(spark):
         [(t, k * step, line, role, True) for t in range(5) for k, (role, line) in enumerate(said)],
         "transcript_id long, line_no long, line string, role string, begins boolean")) for step in (1, 1500))
     assert (close.moves == wide.moves).all() and (close.start == wide.start).all()
+
+
+def test_transcript_lines_with_equal_numbers_all_stay(spark):
+    # made-up chat lines
+    schema = "transcript_id long, line_no long, line string"
+    known = spark.createDataFrame([(1, 0, "Human: Why?", "user", True), (1, 1, "AI: So.", "assistant", True)],
+                                  f"{schema}, role string, begins boolean")
+    rows = [(7, None, f"line {k}") for k in range(1500)] + [(7, 0, "Human: Why?"), (7, 3, "AI: b"), (7, 3, "AI: a")]
+    got = transcripts.parse_transcripts(spark.createDataFrame(rows, schema), transcripts.train(known)).collect()
+    lines = [x for r in got for x in r.text.split("\n")]
+    assert sorted(lines) == sorted([f"line {k}" for k in range(1500)] + ["Why?", "a", "b"])
