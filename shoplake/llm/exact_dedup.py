@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.session import reliable_checkpoint
@@ -64,6 +64,22 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of every group of equal texts, all columns as they were."""
-    dropped = exact_groups(docs, id_col, text).where(~F.col("kept")).select(F.col("doc_id").alias("__id"))
-    return docs.join(dropped, F.col(f"`{id_col}`").eqNullSafe(F.col("__id")), "left_anti")
+    """``docs`` with one row of every group of equal texts, all columns as they were.
+
+    Rows that share an id, or have none, are told apart by their texts; of rows with equal id and text
+    one with the longest original text stays.
+    """
+    answers = exact_groups(docs, id_col, text)
+    ids = answers.groupBy(F.col("doc_id").alias("__id")).agg(F.count("*").alias("__n"), F.min("kept").alias("__kept"))
+    same_id = F.col(f"`{id_col}`").eqNullSafe(F.col("__id"))
+    single = docs.join(ids.where("__n > 1 OR NOT __kept").select("__id"), same_id, "left_anti")
+    shared = reliable_checkpoint(ids.where("__n > 1").select("__id"))
+    if shared.isEmpty():
+        return single
+    body = F.col(f"`{text}`").cast("string")
+    kept = answers.where("kept").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__kept_sha")).distinct()
+    copies = Window.partitionBy(f"`{id_col}`", "__sha").orderBy(F.desc(F.char_length(F.coalesce(body, F.lit("")))), body)
+    several = (docs.join(shared, same_id, "left_semi").withColumn("__sha", F.sha2(normalized(F.col(f"`{text}`")), 256))
+               .join(kept, same_id & (F.col("__sha") == F.col("__kept_sha")), "left_semi")
+               .withColumn("__copy", F.row_number().over(copies)).where("__copy = 1"))
+    return single.union(several.drop("__sha", "__copy"))

@@ -78,6 +78,13 @@ def test_exact_groups(docs, texts, empty):
     assert exact_dedup.exact_groups(empty).count() == 0
 
 
+def test_exact_copies_of_rows_that_share_an_id(spark):
+    rows = [(2, "b"), (7, "b"), (7, "only here"), (5, "a"), (5, "a"), (5, "a "), (None, "x"), (None, "y"), (None, "b"), (9, "z")]
+    left = exact_dedup.drop_exact_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in left) == ["a ", "b", "only here", "x", "y", "z"]
+    assert {tuple(r) for r in left} <= set(rows)
+
+
 def test_shuffled_shards(docs, texts, empty, out_dir):
     table = shuffled_shards.write_shuffled(docs, f"{out_dir}/{uuid.uuid4().hex}", shards=3, bucket_bytes=2000)
     rows = table.collect()
