@@ -9,8 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (byte_pairs, contamination, exact_dedup, interpolation, page_text, repeated_spans,
-                          shuffled_shards, similar_texts, toxicity)
+from shoplake.llm import (byte_pairs, contamination, exact_dedup, interpolation, page_text, repeated_lines,
+                          repeated_spans, shuffled_shards, similar_texts, toxicity)
 from shoplake.session import job_dir
 
 #: Toxicity from which a document counts as toxic.
@@ -81,6 +81,12 @@ def texts_without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_spans.remove_repeated_spans(_table(spark, folder, "documents"))
 
 
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines every document loses because an earlier one has them, and a digest of the rest."""
+    return repeated_lines.drop_repeated_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from labels; a quarter of the ids is held out."""
     docs = _table(spark, folder, "documents")
