@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from shoplake.session import reliable_checkpoint
 
 #: A tree of more words than this is divided into cells of about this size.
-CELL_WORDS = 4096
+CELL_WORDS = 1 << 14
 #: The divisions are chosen from so many words of each cell.
 CELL_SAMPLE = 64
 #: Words of a leaf are compared one by one.
-LEAF_WORDS = 32
+LEAF_WORDS = 128
 #: Letters whose numbers agree in the last five bits share an axis; this never raises a distance.
 AXES = 32
 #: Different words that a task counts before it passes them on.
@@ -124,12 +124,17 @@ def near_words(members: list[str], queries: list[str]) -> tuple[np.ndarray, np.n
     points, asked = letter_counts(members), letter_counts(queries)
     letters, asked_letters = _letters(members), _letters(queries)
     radius = 2 if len(members[0]) == len(queries[0]) else 1
+    # exact in 32 bits; letters beyond the 255th are passed over, which never raises a distance
+    small, asked_small = (np.minimum(x, 255).astype(np.float32) for x in (points, asked))
+    squares, asked_squares = (np.square(x).sum(1) for x in (small, asked_small))
     pairs = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
 
     def compare(leaf: np.ndarray, at: np.ndarray) -> None:
-        for some in np.array_split(at, 1 + len(at) * len(leaf) // 100_000):
-            close = np.abs(asked[some][:, None] - points[leaf]).sum(2) <= radius
-            q, m = (x[y] for x, y in zip((some, leaf), np.nonzero(close)))
+        for some in np.array_split(at, 1 + len(at) * len(leaf) // 1_000_000):
+            # between words of such lengths the sum of squares is at most the radius just when the distance is
+            apart = asked_squares[some, None] + squares[leaf] - 2 * (asked_small[some] @ small[leaf].T)
+            q, m = np.divmod(np.flatnonzero(apart <= radius), len(leaf))
+            q, m = some[q], leaf[m]
             right = one_edit(asked_letters[q], letters[m])
             pairs.append((q[right], m[right]))
 

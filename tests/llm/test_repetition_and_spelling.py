@@ -118,7 +118,7 @@ def differ_by_one_edit(a: str, b: str) -> bool:
     return len(b) == len(a) + 1 and any(b[:k] + b[k + 1:] == a for k in range(len(b)))
 
 
-@pytest.mark.parametrize("cell_words", [40, 4096])
+@pytest.mark.parametrize("cell_words", [40, 1 << 14])
 def test_spelling_variants(spark, monkeypatch, cell_words):
     monkeypatch.setattr(spelling_variants, "CELL_WORDS", cell_words)  # small cells divide even this table
     monkeypatch.setattr(spelling_variants, "CELL_SAMPLE", 20)
