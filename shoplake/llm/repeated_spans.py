@@ -39,9 +39,11 @@ def sentences(column: pa.Array):
     begins = np.flatnonzero(last[:-1])
     words = word_hashes(data, starts, ends, NOT_SPACE)
     lowest = np.ones(len(words), bool)
-    for k in range(1, NEIGHBOURS + 1):
-        lowest[k:] &= words[k:] <= words[:-k]
-        lowest[:-k] &= words[:-k] <= words[k:]
+    sentence = np.cumsum(last[:-1])
+    for k in range(1, NEIGHBOURS + 1):  # only words of the same sentence count, whatever stands around it
+        other = sentence[k:] != sentence[:-k]
+        lowest[k:] &= other | (words[k:] <= words[:-k])
+        lowest[:-k] &= other | (words[:-k] <= words[k:])
     n_words = np.diff(np.append(begins, len(starts)))
     begins = np.flatnonzero(last[:-1] | lowest & np.repeat(n_words > LONGEST, n_words))
     n_words = np.diff(np.append(begins, len(starts)))
@@ -82,12 +84,13 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "
     The first occurrence is the one in the smallest id, and within it the earliest.  Returns
     ``doc_id``, ``text``, ``n_sentences``, ``n_removed`` and ``n_words_removed``.  A text of which
     nothing is removed is returned as it is, null and empty ones too; a text that repeats others
-    throughout becomes empty.  Ids must be unique.
+    throughout becomes empty.  Different texts under one id are told apart; rows that agree in id and
+    text are treated alike, as one document.
     """
     body = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
     size = body.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + int(size) // block_bytes
-    body = body.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(blocks)).cast("int"))
+    body = body.withColumn("digest", F.coalesce(F.xxhash64("text"), F.lit(0))).withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(blocks)).cast("int"))
     id_type = dict(body.dtypes)["doc_id"]
 
     def count(table: pa.Table):
@@ -101,18 +104,22 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "
         begin, end, a, b = begin[found], end[found], a[found], b[found]
         doc = np.searchsorted(first, begin, "right") - 1
         return pa.table({"block": pa.array(np.full(len(doc), table["block"][0].as_py(), np.int32)),
-                         "doc_id": table["doc_id"].take(pa.array(doc)),
+                         "doc_id": table["doc_id"].take(pa.array(doc)), "digest": table["digest"].take(pa.array(doc)),
                          "begin": pa.array((begin - first[doc]).astype(np.int32)),
                          "end": pa.array((end - first[doc]).astype(np.int32)),
                          "a": pa.array(a.view(np.int64)), "b": pa.array(b.view(np.int64))})
 
     def remove(table: pa.Table, spans: pa.Table) -> pa.Table:
         data, offsets, starts, n_words, _, first = sentences(table["text"])
-        place = {d: k for k, d in enumerate(table["doc_id"].to_pylist())}
-        doc = np.array([place[d] for d in spans["doc_id"].to_pylist()], np.int64)
+        rows: dict[tuple, list[int]] = {}
+        for k, row in enumerate(zip(table["doc_id"].to_pylist(), table["digest"].to_pylist())):
+            rows.setdefault(row, []).append(k)
+        where = [rows[row] for row in zip(spans["doc_id"].to_pylist(), spans["digest"].to_pylist())]
+        doc = np.array([k for some in where for k in some], np.int64)
+        span = np.repeat(np.arange(len(where)), [len(some) for some in where])
         change = np.zeros(len(starts) + 1, np.int64)
-        np.add.at(change, first[doc] + spans["begin"].to_numpy(), 1)
-        np.add.at(change, first[doc] + spans["end"].to_numpy(), -1)
+        np.add.at(change, first[doc] + spans["begin"].to_numpy()[span], 1)
+        np.add.at(change, first[doc] + spans["end"].to_numpy()[span], -1)
         gone = np.cumsum(change[:-1]) > 0
         texts = table["text"].to_pylist()
         for d in np.unique(doc):
@@ -128,9 +135,9 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "
 
     replies = block_totals(body, blocks, count)
     found = reliable_checkpoint(body.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
-        repeated, f"block int, doc_id {id_type}, begin int, end int, a bigint, b bigint"))
-    firsts = found.groupBy("a", "b").agg(F.min(F.struct("doc_id", "begin")).alias("kept"), F.count("*").alias("n"))
+        repeated, f"block int, doc_id {id_type}, digest bigint, begin int, end int, a bigint, b bigint"))
+    firsts = found.groupBy("a", "b").agg(F.min(F.struct("doc_id", "digest", "begin")).alias("kept"), F.count("*").alias("n"))
     spans = (found.join(firsts.where("n > 1").select("a", "b", "kept"), ["a", "b"])
-             .where(F.struct("doc_id", "begin") != F.col("kept")).select("block", "doc_id", "begin", "end"))
+             .where(~F.struct("doc_id", "digest", "begin").eqNullSafe(F.col("kept"))).select("block", "doc_id", "digest", "begin", "end"))
     return body.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
         remove, f"doc_id {id_type}, text string, n_sentences bigint, n_removed bigint, n_words_removed bigint")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from shoplake.llm import jobs, periodic_runs, repeated_lines, spelling_variants
+from shoplake.llm import jobs, periodic_runs, repeated_lines, repeated_spans, spelling_variants
 
 WHITE = " \t\n\x0b\x0c\r"
 
@@ -146,3 +147,33 @@ def test_words_are_runs_of_latin_letters(spark):
     assert dict(map(tuple, found.collect())) == {"don": 1, "stop": 3, "Été": 1, "naïve": 2, "abc": 1}
     empty = spelling_variants.count_words(spark.createDataFrame([], "text string"))
     assert spelling_variants.spelling_variants(empty).count() == 0
+
+
+def test_sentences_are_divided_alike_anywhere():
+    r = random.Random(4)
+    texts = [" ".join(r.choices("abcdefghij", k=r.randint(1, 90))) + r.choice(["", ".", "\n"]) for _ in range(60)]
+
+    def divided(some: list[str]) -> dict[str, list[int]]:
+        *_, n_words, _, first = repeated_spans.sentences(pa.array(some))
+        return {t: n_words[first[k]: first[k + 1]].tolist() for k, t in enumerate(some)}
+
+    alone = {t: divided([t])[t] for t in texts}
+    for _ in range(5):
+        r.shuffle(texts)
+        assert divided(texts) == alone
+
+
+def test_repeated_spans_in_any_row_order(spark):
+    # made-up sentences without ends, so that all are divided; ids repeat with other and with equal texts
+    r = random.Random(6)
+    passages = [" ".join(r.choices([f"w{k}" for k in range(50)], k=70)) for _ in range(6)]
+    rows = [(k // 2, f"{r.random()} {r.choice(passages)} {r.random()}") for k in range(80)]
+    rows += [rows[3], (None, passages[0]), (None, None), (500, "")]
+    found = []
+    for parts in (1, 7):
+        docs = spark.createDataFrame(r.sample(rows, len(rows)), "doc_id long, text string").repartition(parts)
+        found.append(sorted(map(tuple, repeated_spans.remove_repeated_spans(docs, block_bytes=4000).collect()), key=repr))
+    assert found[0] == found[1] and len(found[0]) == len(rows)
+    kept = " ".join(t or "" for _, t, *_ in found[0])
+    for passage in passages:  # its middle stands once, or twice under the id whose two rows are equal
+        assert 1 <= kept.count(" ".join(passage.split()[25:45])) <= 2
