@@ -9,15 +9,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.parse import parse_date_text, parse_int_text, parse_price_text
 from shoplake.functions.text import canonical_label, fold_key, fold_text, trim_ws
 from shoplake.operators.ids import assign_ids, current_max
-from shoplake.operators.stock_blocks import decrement_in_blocks
+from shoplake.operators.lookup import key_ranges, rows_named_by
+from shoplake.operators.stock_flow import BLOCK_IDS, take_in_order
 from shoplake.schema import CATALOGUE_ROLES, EMPLOYEE_ROLE, NAME_MAX_CHARS, PRODUCT_CATEGORY
 
 
@@ -100,14 +99,17 @@ def register_sales(sale_headers: DataFrame, requests: DataFrame, customers: Data
 def _looked_up(sale_items: DataFrame, requests: DataFrame, sale_headers: DataFrame,
                products: DataFrame) -> DataFrame:
     """Line requests with ``_sale``, ``_prod`` and ``_stored``: true when the sale, the product and
-    a stored line of the pair exist, else NULL."""
-    sales = sale_headers.select("sale_id", F.lit(True).alias("_sale")).dropDuplicates(["sale_id"])
-    prods = products.select("product_id", F.lit(True).alias("_prod")) \
-        .dropDuplicates(["product_id"])
-    stored = sale_items.select("sale_id", "product_id", F.lit(True).alias("_stored")) \
-        .dropDuplicates(["sale_id", "product_id"])
-    return (requests.join(sales, "sale_id", "left").join(prods, "product_id", "left")
-            .join(stored, ["sale_id", "product_id"], "left"))
+    a stored line of the pair exist, else NULL.  Of the stored tables only the rows that the batch
+    names are moved."""
+    ranges = key_ranges(requests, "sale_id", "product_id")
+
+    def known(stored: DataFrame, keys: list[str], flag: str) -> DataFrame:
+        named = rows_named_by(stored.select(*keys), requests, keys, ranges)
+        return named.dropDuplicates(keys).withColumn(flag, F.lit(True))
+
+    return (requests.join(known(sale_headers, ["sale_id"], "_sale"), "sale_id", "left")
+            .join(known(products, ["product_id"], "_prod"), "product_id", "left")
+            .join(known(sale_items, ["sale_id", "product_id"], "_stored"), ["sale_id", "product_id"], "left"))
 
 
 def _refused(duplicate: Column) -> Column:
@@ -156,45 +158,7 @@ def adjust_salaries(employees: DataFrame, role: str, percent) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # guarded stock decrements
 
-STOCK_OUT = "product_id long, stock int, n_applied long, n_skipped long"
-
-
-def _fold_sorted(batches):
-    """Apply guarded decrements over rows sorted by (product_id, request_id).
-
-    Rows arrive as Arrow batches in sort order; the state of the product in progress is carried
-    from one batch to the next, so memory stays at one batch whatever a product's request count.
-    """
-    cur = None
-    stock = applied = skipped = 0
-    for pdf in batches:
-        out_p, out_s, out_a, out_k = [], [], [], []
-        pids = pdf["product_id"].to_numpy()
-        qs = pdf["quantity"].to_numpy(dtype="float64", na_value=float("nan"))
-        start = pdf["start_stock"].to_numpy()
-        for i in range(len(pids)):
-            p = pids[i]
-            if p != cur:
-                if cur is not None:
-                    out_p.append(cur); out_s.append(stock); out_a.append(applied); out_k.append(skipped)
-                cur, stock, applied, skipped = p, int(start[i]), 0, 0
-            q = qs[i]
-            if q != q:  # NULL quantity
-                skipped += 1
-            elif stock >= q:
-                stock -= int(q)
-                applied += 1
-            else:
-                skipped += 1
-        if out_p:
-            yield pd.DataFrame({"product_id": out_p, "stock": out_s, "n_applied": out_a,
-                                "n_skipped": out_k})
-    if cur is not None:
-        yield pd.DataFrame({"product_id": [cur], "stock": [stock], "n_applied": [applied],
-                            "n_skipped": [skipped]})
-
-
-def decrement_stock(products: DataFrame, stock_requests: DataFrame, block_ids: int = 1 << 20) -> DataFrame:
+def decrement_stock(products: DataFrame, stock_requests: DataFrame, block_ids: int = BLOCK_IDS) -> DataFrame:
     """Apply stock decrements in ``request_id`` order per product; each subtracts only when the
     current stock covers it, otherwise it is skipped and later ones still run.
 
@@ -202,10 +166,8 @@ def decrement_stock(products: DataFrame, stock_requests: DataFrame, block_ids: i
 
     Most products never reach a skip: when the stock covers the sum of a product's positive
     requests, every non-NULL request applies (the stock always covers what is still to come),
-    so the result is a plain aggregate.  Products with NULL stock skip everything.  Of the
-    remaining ones, those with more than ``block_ids`` requests are decided block by block in
-    parallel; the others go through the sequential fold, which streams each product's requests in
-    order through one task with constant memory (``mapInPandas`` over a sorted partition).
+    so the result is a plain aggregate.  Products with NULL stock skip everything.  The requests of
+    the others are followed in order, in blocks of ``block_ids`` request ids side by side.
     """
     req = stock_requests.where(F.col("product_id").isNotNull())
     summary = req.groupBy("product_id").agg(
@@ -224,54 +186,24 @@ def decrement_stock(products: DataFrame, stock_requests: DataFrame, block_ids: i
         .cast("bigint").alias("n_applied"),
         F.when(no_req, F.lit(0)).when(F.col("stock").isNull(), F.col("_n"))
         .otherwise(F.col("_n") - F.col("_nn")).cast("bigint").alias("n_skipped"))
-    hard = p.where(~no_req & ~easy_stock).select("product_id", F.col("stock").alias("start_stock"), "_n")
-    in_blocks = decrement_in_blocks(hard.where(F.col("_n") > block_ids).drop("_n"), req, block_ids)
-    hard = hard.drop("_n").join(in_blocks.select("product_id"), "product_id", "left_anti")
-    folded = (req.select("product_id", "request_id", "quantity")
-              .join(hard, "product_id")
-              .repartition("product_id")
-              .sortWithinPartitions("product_id", "request_id")
-              .mapInPandas(_fold_sorted, STOCK_OUT))
-    return easy.unionByName(in_blocks).unionByName(folded)
+    hard = p.where(~no_req & ~easy_stock).select("product_id", "stock")
+    open_requests = (req.join(hard.select("product_id"), "product_id", "left_semi")
+                     .select("product_id", "request_id", "quantity", F.lit(None).cast("string").alias("reason")))
+    followed = take_in_order(open_requests, hard, "request_id", block_ids=block_ids).groupBy("product_id").agg(
+        F.max_by("stock_left", "request_id").cast("int").alias("stock"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("n_applied"), F.count("reason").alias("n_skipped"))
+    return easy.unionByName(followed)
 
 
 # ---------------------------------------------------------------------------------------------
 # sales against stock
 
 
-def _sell_in_order(batches):
-    """Decide requests sorted by (product_id, request_id), adding ``outcome`` and ``stock_left``.
-
-    Carried along are the stock of the product in progress and those of its accepted sales that are
-    requested more than once, so memory does not grow with a product's requests as such.
-    """
-    product, stock, sold = None, None, set()
-    for batch in batches:
-        outcomes, left = [], []
-        columns = (batch.column(c).to_pylist() for c in ("product_id", "sale_id", "quantity", "stock", "again", "reason"))
-        for this, sale, quantity, start, again, reason in zip(*columns):
-            if this != product:
-                product, stock, sold = this, start, set()
-            if reason is None and sale in sold:
-                reason = "duplicate_line"
-            elif reason is None and (stock is None or quantity is None or stock < quantity):
-                reason = "out_of_stock"
-            elif reason is None:
-                stock -= quantity
-                if again:
-                    sold.add(sale)
-            outcomes.append(reason)
-            left.append(stock)
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in LINE_REQUEST), pa.array(outcomes, pa.string()), pa.array(left, pa.int64())],
-            [*LINE_REQUEST, "reason", "stock_left"])
-
-
 LINE_REQUEST = ("request_id", "sale_id", "product_id", "quantity", "unit_price")
 
 
 def sell_from_stock(sale_items: DataFrame, requests: DataFrame, sale_headers: DataFrame,
-                    products: DataFrame) -> DataFrame:
+                    products: DataFrame, block_ids: int = BLOCK_IDS) -> DataFrame:
     """Every line request with ``reason``, ``stock_left`` and ``accepted``, taken in ``request_id`` order.
 
     A line is recorded only if its product's remaining stock covers it, and its quantity leaves the
@@ -280,16 +212,29 @@ def sell_from_stock(sale_items: DataFrame, requests: DataFrame, sale_headers: Da
     out of stock may succeed when requested again.  ``stock_left`` is the product's stock after the
     request, NULL for unknown products.
     """
-    repeated = F.count(F.lit(1)).over(Window.partitionBy("sale_id", "product_id")) > 1
     r = _looked_up(sale_items, requests, sale_headers, products).select(
-        *LINE_REQUEST, _refused(F.col("_stored").isNotNull()).alias("reason"), repeated.alias("again"), "_prod")
-    money = requests.schema["unit_price"].dataType.simpleString()
-    decided = (r.where("_prod").join(products.select("product_id", F.col("stock").cast("bigint")), "product_id")
-               .repartition("product_id").sortWithinPartitions("product_id", "request_id")
-               .mapInArrow(_sell_in_order, "request_id long, sale_id long, product_id long, quantity int, "
-                                           f"unit_price {money}, reason string, stock_left long"))
-    unknown = r.where("_prod IS NULL").select(*LINE_REQUEST, "reason", F.lit(None).cast("bigint").alias("stock_left"))
-    return decided.unionByName(unknown).withColumn("accepted", F.col("reason").isNull())
+        *LINE_REQUEST, _refused(F.col("_stored").isNotNull()).alias("reason"))
+    return take_in_order(r, products, "request_id", pair="sale_id", block_ids=block_ids).withColumn(
+        "accepted", F.col("reason").isNull())
+
+
+def sell_new_sales(new_sales: DataFrame, till_lines: DataFrame, products: DataFrame,
+                   block_ids: int = BLOCK_IDS) -> DataFrame:
+    """Every line typed in with a new sale, with its ``sale_id``, ``reason``, ``stock_left`` and ``accepted``.
+
+    Such lines name the sale by the ``request_id`` that it was requested with, since a sale gets its id
+    only once it is accepted; ``new_sales`` (``request_id, sale_id``) holds the accepted ones.  Lines are
+    taken in ``line_id`` order.  Reasons: ``refused_sale`` (its sale was not accepted; ``sale_id`` is then NULL),
+    ``unknown_product``, ``duplicate_line`` (the sale has an accepted line of the product) and
+    ``out_of_stock``.  ``stock_left`` is the product's stock after the line, NULL for unknown products.
+    """
+    known = products.select("product_id", F.lit(True).alias("_prod")).dropDuplicates(["product_id"])
+    reason = F.when(F.col("sale_id").isNull(), "refused_sale").when(F.col("_prod").isNull(), "unknown_product")
+    lines = (till_lines.join(new_sales.select("request_id", "sale_id"), "request_id", "left")
+             .join(known, "product_id", "left")
+             .select("line_id", "request_id", "sale_id", "product_id", "quantity", "unit_price", reason.alias("reason")))
+    return take_in_order(lines, products, "line_id", pair="sale_id", block_ids=block_ids).withColumn(
+        "accepted", F.col("reason").isNull())
 
 
 def stock_after_sales(products: DataFrame, decided: DataFrame) -> DataFrame:

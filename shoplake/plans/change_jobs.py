@@ -134,6 +134,28 @@ def sell_lines_from_stock(spark: SparkSession, base: str, out_dir: str | None =
     return decided.select("request_id", "accepted", "reason", "stock_left")
 
 
+def register_sales_with_lines(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Register the sales typed at the till together with their products, and take these from stock.
+
+    Writes the new rows of ``sale_headers`` and ``sale_items`` under ``appended/``, the products with the stock
+    left, and the refused sales and lines with their reason under ``rejected/``.  The growing tables are
+    not copied: ``ShopTables(spark, base, appended={...})`` reads the new rows behind the stored ones.  A
+    rerun starts from the same stored tables and replaces all outputs.  Returns one row for each line.
+    """
+    t = ShopTables(spark, base)
+    out = _out(spark, "register_sales_with_lines", out_dir, base)
+    accepted, rejected = M.register_sales(t.sale_headers, t.sale_requests, t.customers, t.employees)
+    write_table(accepted, f"{out}/appended/sale_headers")
+    write_table(rejected, f"{out}/rejected/sale_requests")
+    write_table(M.sell_new_sales(spark.read.parquet(f"{out}/appended/sale_headers"), t.till_lines, t.products),
+                f"{out}/decisions")
+    lines = spark.read.parquet(f"{out}/decisions")
+    write_table(lines.where("accepted").select(*t.sale_items.columns), f"{out}/appended/sale_items")
+    write_table(lines.where("NOT accepted").drop("accepted", "stock_left"), f"{out}/rejected/till_lines")
+    write_table(M.stock_after_sales(t.products, lines), f"{out}/products")
+    return lines.select("line_id", "sale_id", "reason", "stock_left")
+
+
 def daily_sales_partitions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Write joined sale lines into a folder partitioned by sale date and return per-day totals.
 

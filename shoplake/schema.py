@@ -60,6 +60,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "sale_requests": _struct(
         ("request_id", T.LongType()), ("seller_id", T.LongType()),
         ("customer_id", T.StringType()), ("sale_date", T.StringType())),
+    "till_lines": _struct(
+        ("line_id", T.LongType()), ("request_id", T.LongType()), ("product_id", T.LongType()),
+        ("quantity", T.IntegerType()), ("unit_price", MONEY)),
+    "removal_requests": _struct(
+        ("request_id", T.LongType()), ("employee_id", T.LongType()), ("sale_id", T.LongType()),
+        ("customer_id", T.LongType())),
     "product_requests": _struct(
         ("request_id", T.LongType()), ("employee_id", T.LongType()), ("name", T.StringType()),
         ("description", T.StringType()), ("stock", T.StringType()), ("price", T.StringType()),

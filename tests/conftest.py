@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 SHOP_TABLES = ("customers", "products", "employees", "sale_headers", "sale_items", "line_requests",
                "sale_requests", "product_requests", "stock_requests", "special_customers",
-               "cashback_updates", "special_employees", "cashback_postings")
+               "cashback_updates", "special_employees", "cashback_postings", "till_lines", "removal_requests")
 
 
 def data_dir(name: str) -> str:

@@ -18,7 +18,7 @@ from shoplake.operators import mutations as M
 from shoplake.operators import rewards as W
 from shoplake.operators.ids import assign_ids
 from shoplake.operators.ranking import count_ahead
-from shoplake.operators.stock_blocks import decrement_in_blocks
+from shoplake.operators.stock_flow import take_in_order
 
 
 @pytest.mark.parametrize("block_ids", [1 << 20, 40])
@@ -53,18 +53,53 @@ def test_decrement_stock_equals_sequential_model(spark, block_ids):
     assert got == want
 
 
-def test_blocks_settle_a_busy_product_and_leave_out_what_returns_lift(spark):
-    """Product 2 gets a return of 600 when sold out, and then more requests than that covers."""
-    stocks = spark.createDataFrame([(1, 1000), (2, 5)], "product_id long, start_stock int")
-    busy = [(i, 1, 1 + i % 7) for i in range(5000)]
-    lifted = [(5000 + i, 2, -600 if i == 99 else 8) for i in range(300)]
-    requests = spark.createDataFrame(busy + lifted, "request_id long, product_id long, quantity int")
-    got = {r["product_id"]: r[1:] for r in decrement_in_blocks(stocks, requests, 100).collect()}
-    stock, applied = 1000, 0
-    for _, _, quantity in busy:
-        if stock >= quantity:
-            stock, applied = stock - quantity, applied + 1
-    assert got == {1: (stock, applied, 5000 - applied)}
+def _taken_one_by_one(stocks: dict, requests: list[tuple]) -> dict:
+    """``reason, stock_left`` of each request by a plain loop over ``number, product, sale, quantity, reason``."""
+    stock, sold, out = dict(stocks), set(), {}
+    for number, product, sale, quantity, reason in sorted(requests):
+        have = stock.get(product)
+        if product in stock and reason is None:
+            if (sale, product) in sold:
+                reason = "duplicate_line"
+            elif have is None or quantity is None or have < quantity:
+                reason = "out_of_stock"
+            else:
+                stock[product] = have - quantity
+                sold.add((sale, product))
+        out[number] = (reason, stock.get(product))
+    return out
+
+
+@pytest.mark.parametrize("block_ids", [1 << 20, 100, 7])
+def test_blocks_of_requests_equal_a_plain_loop(spark, block_ids):
+    """Product 1 has most requests, with retries many blocks later; 2 is refilled by returns; 3 never runs out."""
+    rnd = random.Random(block_ids)
+    stocks = {1: 700, 2: 5, 3: 10**6, 4: None, 5: -3}
+    n = 600 if block_ids > 7 else 90
+    requests = []
+    for number in range(n):
+        product = rnd.choice([1, 1, 1, 1, 2, 2, 3, 4, 5, 99])
+        quantity = rnd.choice([None, 0, 1, 2, 3, 5, 8] + ([-60, 9] if product == 2 else [20]))
+        requests.append((number * 3, product, rnd.randrange(n // 2), quantity, rnd.choice([None] * 9 + ["refused"])))
+    df = spark.createDataFrame(requests, "number long, product_id long, sale long, quantity int, reason string")
+    products = spark.createDataFrame(list(stocks.items()), "product_id long, stock int")
+    got = take_in_order(df.repartition(4), products, "number", pair="sale", block_ids=block_ids)
+    assert got.columns == [*df.columns, "stock_left"]
+    assert {r["number"]: (r["reason"], r["stock_left"]) for r in got.collect()} == _taken_one_by_one(stocks, requests)
+
+
+def test_a_busy_product_is_spread_over_tasks(spark):
+    requests = spark.range(20_000).select("id", F.lit(1).cast("long").alias("product_id"), F.lit(1).alias("quantity"),
+                                          F.lit(None).cast("string").alias("reason"))
+    products = spark.createDataFrame([(1, 5000)], "product_id long, stock int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # tiny partitions would be merged
+    try:
+        taken = take_in_order(requests, products, "id", block_ids=1000)
+        assert taken.where("reason IS NULL").count() == 5000
+        sizes = [r["count"] for r in taken.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(sizes) > 3 and max(sizes) < 10_000
 
 
 def test_running_totals_equal_prefix_sums_across_buckets(spark):
