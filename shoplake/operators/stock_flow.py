@@ -79,7 +79,9 @@ def take_in_order(requests: DataFrame, products: DataFrame, order_by: str, pair:
             some = some.join(taken, ["product_id", "_pair"], "left").withColumn(
                 "_taken", F.coalesce(F.col("_again") & (F.col("_since") < F.col("_block")), F.lit(False))).drop("_since")
         schema = StructType([*some.schema, *StructType().add("stock_left", LongType())])
-        return some.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, order_by).mapInArrow(_follow, schema)
+        # dealt by a column of its own: one that a join above has dealt by might be dealt anew at run time
+        dealt = some.withColumn("_task", F.xxhash64(*_BLOCK)).repartition("_task").drop("_task")
+        return dealt.sortWithinPartitions(*_BLOCK, order_by).mapInArrow(_follow, schema)
 
     starts, taken = _starting_stocks(rows, order_by, decided)
     return decided(starts, taken).select(*names).unionByName(unknown)
