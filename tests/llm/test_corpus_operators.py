@@ -311,3 +311,27 @@ def test_transcript_lines_with_equal_numbers_all_stay(spark):
     got = transcripts.parse_transcripts(spark.createDataFrame(rows, schema), transcripts.train(known)).collect()
     lines = [x for r in got for x in r.text.split("\n")]
     assert sorted(lines) == sorted([f"line {k}" for k in range(1500)] + ["Why?", "a", "b"])
+
+
+def test_page_text_is_told_by_the_template_not_by_class_names(spark):
+    # made-up pages whose class names mislead, with a menu that no name tells apart
+    story = lambda k: f"Report {k} of the day, " * 12 + "end"
+    pages = {
+        "https://a.example": lambda k: f"<body class='no-sidebar'><div><a>Home</a><a>Prices</a></div><p>{story(k)}</p></body>",
+        "https://b.example": lambda k: f"<body><div class='post has-comments'><p>{story(k)}</p><div class='comments'>Nice {k}!</div></div></body>",
+        "https://c.example": lambda k: f"<body><header>Our site</header><article><header><h1>Title {k}</h1></header>{story(k)}</article></body>"}
+    rows = [(n * 10 + k, f"{host}/{k}", page(k)) for n, (host, page) in enumerate(pages.items()) for k in range(5)]
+    rows += [(90 + k, f"https://same.example/{k}", f"<p>{story(1)}</p>") for k in range(4)]  # one article under four addresses
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_text(df).collect()}
+    assert got == ({k: story(k) for k in range(5)} | {10 + k: story(k) for k in range(5)}
+                   | {20 + k: f"Title {k}\n\n{story(k)}" for k in range(5)} | {90 + k: story(1) for k in range(4)})
+
+
+@pytest.mark.parametrize("bit", ["<div", "<div>x", "<a href='", "<a \"'", "<!", "</p><p>", "<li>a</b>", "<i><p>"])
+def test_long_broken_markup_is_read_in_one_pass(bit):
+    import time
+
+    start = time.process_time()
+    page_text.article_text(bit * (1_000_000 // len(bit)), None, None)
+    assert time.process_time() - start < 20
