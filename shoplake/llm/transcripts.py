@@ -18,8 +18,10 @@ ROLES = ["system", "user", "assistant"]
 STATES = 2 * len(ROLES)
 #: Lines that are decoded together; longer transcripts are chained from such blocks.
 BLOCK_LINES = 1024
-#: Speaker markers that the model tells apart; rarer ones count as one.
-MARKERS = 60
+#: The model tells markers apart that begin at least this share of all marked lines; rarer ones count as one.
+SHARE = 1e-4
+#: A marker names a speaker if at least this share of its lines begin a turn.
+BEGINS = 0.5
 _SHAPES = 16
 
 #: A name before a colon, or in brackets, at the start of a line, perhaps after # or *.
@@ -27,19 +29,22 @@ MARKER = r"^\s*(?:[#*]+\s*([A-Za-z]+)\s*[*]*\s*:?|[<\[]\|?([A-Za-z]+)\|?[>\]]|([
 
 
 def _described(lines: DataFrame) -> DataFrame:
-    """Lines with their marker word (null without one) and the shape of the rest."""
+    """Lines with their marker word (null without one), its length and the shape of the rest."""
     rest = F.regexp_replace("line", MARKER, "")
     word = F.concat(*[F.regexp_extract("line", MARKER, k) for k in (1, 2, 3)])
     size = F.least(F.floor(F.log2(F.char_length(rest) + 1) / 1.5), F.lit(7))
     return lines.withColumns({
-        "marker": F.when(word != "", F.lower(word)), "rest": rest,
+        "marker": F.when(word != "", F.lower(word)), "cut": F.char_length("line") - F.char_length(rest),
         "shape": (size + F.when(rest.endswith("?"), 8).otherwise(0)).cast("int")})
 
 
 class SpeakerModel:
-    """Logarithms of the start, transition and line probabilities, and the known markers."""
+    """Logarithms of the start, transition and line probabilities, and the known markers.
 
-    def __init__(self, markers: list[str], start: np.ndarray, moves: np.ndarray, lines: np.ndarray):
+    ``markers`` tells for each one whether it names a speaker.
+    """
+
+    def __init__(self, markers: dict[str, bool], start: np.ndarray, moves: np.ndarray, lines: np.ndarray):
         self.markers = markers
         self.start, self.moves, self.lines = np.log(start), np.log(moves), np.log(lines)
         for r in range(len(ROLES)):  # a turn goes on only with its own role
@@ -57,12 +62,15 @@ def train(lines: DataFrame) -> SpeakerModel:
     role = F.array_position(F.array(*map(F.lit, ROLES)), F.col("role")).cast("int") - 1
     known = _described(lines.where(F.col("role").isin(ROLES))).withColumn(
         "state", 2 * role + F.when(F.col("begins"), 0).otherwise(1))
-    top = known.where("marker IS NOT NULL").groupBy("marker").count().orderBy(F.desc("count"), "marker").limit(MARKERS)
-    markers = [r["marker"] for r in top.collect()]
-    seen = np.full((STATES, MARKERS + 2), 0.1)
+    counts = known.where("marker IS NOT NULL").groupBy("marker").agg(F.count("*").alias("n"), F.count_if("begins").alias("begins"))
+    marked = counts.agg(F.sum("n")).first()[0] or 0
+    # at most 1 / SHARE rows
+    markers = {r["marker"]: r["begins"] >= BEGINS * r["n"] for r in counts.where(F.col("n") >= SHARE * marked).orderBy("marker").collect()}
+    known = _numbered(known, markers)
+    seen = np.full((STATES, len(markers) + 2), 0.1)
     shapes = np.full((STATES, _SHAPES), 0.5)
-    for r in known.groupBy("state", _number(markers).alias("marker"), "shape").count().collect():
-        seen[r["state"], r["marker"]] += r["count"]
+    for r in known.groupBy("state", "number", "shape").count().collect():
+        seen[r["state"], r["number"]] += r["count"]
         shapes[r["state"], r["shape"]] += r["count"]
     seen, shapes = (x / x.sum(1, keepdims=True) for x in (seen, shapes))
     part = Window.partitionBy("transcript_id", _block()).orderBy("line_no", "line")
@@ -82,10 +90,13 @@ def train(lines: DataFrame) -> SpeakerModel:
     return SpeakerModel(markers, start / start.sum(), moves / moves.sum(1, keepdims=True), emitted)
 
 
-def _number(markers: list[str]):
-    """0 for no marker, 1 for an unknown one, then the known ones in order."""
-    place = F.array_position(F.array(*map(F.lit, markers)), F.col("marker")) if markers else F.lit(0)
-    return F.when(F.col("marker").isNull(), 0).otherwise(place + 1).cast("int")
+def _numbered(lines: DataFrame, markers: dict[str, bool]) -> DataFrame:
+    """Lines with the ``number`` of their marker (0 for none, 1 for an unknown one), and whether it ``speaks``."""
+    rows = [(marker, k, speaks) for k, (marker, speaks) in enumerate(markers.items(), 2)]
+    known = lines.sparkSession.createDataFrame(rows, "marker string, number int, speaks boolean")
+    return lines.join(F.broadcast(known), "marker", "left").withColumns({
+        "number": F.when(F.col("marker").isNull(), 0).otherwise(F.coalesce("number", F.lit(1))),
+        "speaks": F.coalesce("speaks", F.lit(False))})
 
 
 def _block():
@@ -93,9 +104,9 @@ def _block():
 
 
 def best_paths(model: SpeakerModel, seen: np.ndarray) -> np.ndarray:
-    """Best log probability from each state before the lines to each state at their end."""
-    best = np.where(np.eye(STATES, dtype=bool), 0.0, -np.inf)
-    for k in seen:
+    """Best log probability from each state before the lines, and from the start, to each state at their end."""
+    best = np.vstack([model.moves, model.start]) + model.lines[:, seen[0]]
+    for k in seen[1:]:
         best = (best[:, :, None] + model.moves).max(1) + model.lines[:, k]
     return best
 
@@ -119,10 +130,11 @@ def best_states(model: SpeakerModel, seen: np.ndarray, entry: int, end: int) ->
 def parse_transcripts(lines: DataFrame, model: SpeakerModel) -> DataFrame:
     """The turns of transcripts given as lines (``transcript_id``, ``line_no``, ``line``).
 
-    Returns ``transcript_id``, ``turn`` (from 0), ``role``, ``text`` (the turn's lines without the
-    speaker marker) and ``rendered``, the turn in canonical form.  Line numbers give the order and may
-    have gaps; null counts as 0.  Lines with the same number are ordered by their content; repeated rows
-    count once.  A null line is empty.  An empty table has no turns.
+    Returns ``transcript_id``, ``turn`` (from 0), ``role``, ``text`` (the turn's lines) and ``rendered``, the
+    turn in canonical form.  A marker is taken off only where a turn begins, and only if it named a speaker
+    in training; lists, headings and notes stay as they are.  Line numbers give the order and may have
+    gaps; null counts as 0.  Lines with the same number are ordered by their content, and repeated rows
+    are repeated lines.  A null line is empty.  An empty table has no turns.
     """
     shared = lines.sparkSession.sparkContext.broadcast(model)  # some thousand numbers
 
@@ -133,11 +145,10 @@ def parse_transcripts(lines: DataFrame, model: SpeakerModel) -> DataFrame:
     @F.pandas_udf("array<struct<block:bigint,entry:int,end:int>>")
     def chain(blocks: pd.Series) -> pd.Series:
         def joined(rows) -> list[dict]:
-            steps = [np.array(r["ways"]).reshape(STATES, STATES) for r in rows]
-            first = shared.value.start + shared.value.lines[:, rows[0]["first"]]
-            scores, backs = [first if rows[0]["size"] == 1 else (first[:, None] + np.array(rows[0]["rest"]).reshape(STATES, STATES)).max(0)], []
+            steps = [np.array(r["ways"]).reshape(STATES + 1, STATES) for r in rows]
+            scores, backs = [steps[0][STATES]], []
             for step in steps[1:]:
-                options = scores[-1][:, None] + step
+                options = scores[-1][:, None] + step[:STATES]
                 backs.append(options.argmax(0))
                 scores.append(options.max(0))
             ends = [int(scores[-1].argmax())]
@@ -152,14 +163,14 @@ def parse_transcripts(lines: DataFrame, model: SpeakerModel) -> DataFrame:
         return pd.Series([best_states(shared.value, *x) for x in zip(seen, entry, end)], dtype=object)
 
     single = lines.select("transcript_id", F.coalesce("line_no", F.lit(0)).alias("line_no"),
-                          F.coalesce("line", F.lit("")).alias("line")).distinct()
-    seen = _described(single).withColumn("seen", _number(model.markers) * _SHAPES + F.col("shape"))
+                          F.coalesce("line", F.lit("")).alias("line"))
+    seen = _numbered(_described(single), model.markers).withColumns({
+        "seen": F.col("number") * _SHAPES + F.col("shape"), "cut": F.when(F.col("speaks"), F.col("cut")).otherwise(0)})
     blocks = seen.groupBy("transcript_id", _block().alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "seen", "rest"))).alias("lines"))
+        F.sort_array(F.collect_list(F.struct("line_no", "seen", "line", "cut"))).alias("lines"))
     blocks = blocks.withColumn("seen", F.col("lines.seen"))
     ends = (blocks.select("transcript_id", F.struct(
-                "block", F.col("seen")[0].alias("first"), F.size("seen").alias("size"), ways("seen").alias("ways"),
-                ways(F.slice("seen", F.lit(2), F.size("seen"))).alias("rest")).alias("way"))
+                "block", ways("seen").alias("ways")).alias("way"))
             .groupBy("transcript_id").agg(F.sort_array(F.collect_list("way")).alias("ways"))
             .select("transcript_id", F.explode(chain("ways")).alias("at")).select("transcript_id", "at.*"))
     decoded = blocks.join(ends, ["transcript_id", "block"]).select(
@@ -169,9 +180,11 @@ def parse_transcripts(lines: DataFrame, model: SpeakerModel) -> DataFrame:
     placed = decoded.withColumn("turns_before", F.coalesce(F.sum(begun).over(before), F.lit(0)))
     rows = placed.select("transcript_id", "turns_before", "states", F.posexplode("lines").alias("k", "line"))
     turn = F.col("turns_before") + F.size(F.filter(F.slice("states", F.lit(1), F.col("k") + 1), lambda s: s % 2 == 0)) - 1
-    role = F.element_at(F.array(*map(F.lit, ROLES)), (F.floor(F.element_at("states", F.col("k") + 1) / 2) + 1).cast("int"))
+    state = F.element_at("states", F.col("k") + 1)
+    role = F.element_at(F.array(*map(F.lit, ROLES)), (F.floor(state / 2) + 1).cast("int"))
+    said = F.when(state % 2 == 0, F.substring("line.line", F.col("line.cut") + 1, F.char_length("line.line"))).otherwise(F.col("line.line"))
     turns = rows.groupBy("transcript_id", turn.alias("turn")).agg(
-        F.min(role).alias("role"), F.sort_array(F.collect_list(F.struct("line.line_no", "k", "line.rest"))).alias("said"))
-    text = F.regexp_replace(F.array_join(F.col("said.rest"), "\n"), r"^\s+|\s+$", "")
+        F.min(role).alias("role"), F.sort_array(F.collect_list(F.struct("line.line_no", "k", said.alias("text")))).alias("said"))
+    text = F.regexp_replace(F.array_join(F.col("said.text"), "\n"), r"^\s+|\s+$", "")
     return turns.select("transcript_id", "turn", "role", text.alias("text"),
                         F.concat(F.lit("<|"), "role", F.lit("|>\n"), text, F.lit("\n<|end|>")).alias("rendered"))

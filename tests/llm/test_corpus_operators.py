@@ -287,7 +287,7 @@ def test_transcripts(spark):
     model = transcripts.train(known)
     long = chat * 900  # more lines than one block holds
     asked = spark.createDataFrame([*lines(1, chat), *lines(2, long)], schema).drop("role", "begins")
-    got = transcripts.parse_transcripts(asked.union(asked.where("transcript_id = 1")), model).collect()
+    got = transcripts.parse_transcripts(asked, model).collect()
     for t, turns in ((1, chat), (2, long)):
         assert [(r.role, r.text) for r in sorted((x for x in got if x.transcript_id == t), key=lambda x: x.turn)] == [(a, c) for a, _, c in turns]
     assert transcripts.parse_transcripts(asked.limit(0), model).count() == 0
@@ -335,3 +335,17 @@ def test_long_broken_markup_is_read_in_one_pass(bit):
     start = time.process_time()
     page_text.article_text(bit * (1_000_000 // len(bit)), None, None)
     assert time.process_time() - start < 20
+
+
+def test_only_speaker_markers_at_the_start_of_turns_are_taken_off(spark):
+    # made-up chat lines; notes, lists, headings and links look like markers
+    answer = "Sure.\n* apples are good\nNote: keep cold\n# Heading\nhttps://a.example\nSure."
+    said = [("user", "Human: What to buy?"), ("assistant", f"AI: {answer}"), ("user", "Human: Thanks: a lot")]
+    rows = [(t, n, line, role, k == 0) for t in range(30) for n, (role, k, line) in enumerate(
+        (role, k, line) for role, text in said for k, line in enumerate(text.split("\n")))]
+    known = spark.createDataFrame(rows, "transcript_id long, line_no long, line string, role string, begins boolean")
+    model = transcripts.train(known)
+    assert model.markers["human"] and model.markers["ai"] and not model.markers["note"]
+    asked = known.where("transcript_id = 1").drop("role", "begins")
+    got = transcripts.parse_transcripts(asked, model).orderBy("turn").collect()
+    assert [r.text for r in got] == ["What to buy?", answer, "Thanks: a lot"]
