@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.block_totals import block_totals, totals_of
-from shoplake.llm.text_arrays import NOT_SPACE, mix, powers, text_buffer, word_hashes, word_spans
+from shoplake.llm.text_arrays import NOT_SPACE, mix, powers, text_buffer, with_text_columns, word_hashes, word_spans
 from shoplake.session import reliable_checkpoint
 
 BLOCK_BYTES = 8 << 20
@@ -90,14 +90,25 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "
     body = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
     size = body.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + int(size) // block_bytes
-    body = body.withColumn("digest", F.coalesce(F.xxhash64("text"), F.lit(0))).withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(blocks)).cast("int"))
+    body = body.withColumn("digest", F.hash("text")).withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(blocks)).cast("int"))
     id_type = dict(body.dtypes)["doc_id"]
 
+    def described(column: pa.Array) -> list[pa.Array]:
+        *_, n_words, hashes, first = sentences(column)
+        spans = list(zip(first[:-1], first[1:]))
+        return [pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (n_words.astype(np.int32), hashes)]
+
+    def listed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of words and hashes of a block's sentences, and each text's first sentence."""
+        sizes, hashes = (table[c].to_pylist() for c in ("sizes", "hashes"))
+        first = np.cumsum([0, *(len(x) // 4 for x in sizes)])
+        return np.frombuffer(b"".join(sizes), np.int32).astype(np.int64), np.frombuffer(b"".join(hashes), np.uint64), first
+
     def count(table: pa.Table):
-        return np.unique(runs(*sentences(table["text"])[3:])[2], return_counts=True)
+        return np.unique(runs(*listed(table))[2], return_counts=True)
 
     def repeated(table: pa.Table, replies: pa.Table) -> pa.Table:
-        *_, n_words, hashes, first = sentences(table["text"])
+        n_words, hashes, first = listed(table)
         begin, end, a, b = runs(n_words, hashes, first)
         values, where = np.unique(a, return_inverse=True)
         found = totals_of(values, replies, blocks)[where] > 1 if len(values) else np.zeros(0, bool)
@@ -107,7 +118,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "
                          "doc_id": table["doc_id"].take(pa.array(doc)), "digest": table["digest"].take(pa.array(doc)),
                          "begin": pa.array((begin - first[doc]).astype(np.int32)),
                          "end": pa.array((end - first[doc]).astype(np.int32)),
-                         "a": pa.array(a.view(np.int64)), "b": pa.array(b.view(np.int64))})
+                         "a": pa.array(a.view(np.int64)), "b": pa.array((b >> np.uint64(32)).astype(np.uint32).view(np.int32))})
 
     def remove(table: pa.Table, spans: pa.Table) -> pa.Table:
         data, offsets, starts, n_words, _, first = sentences(table["text"])
@@ -133,9 +144,11 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "
                          "n_sentences": pa.array(np.diff(first)), "n_removed": pa.array(sums[first[1:]] - sums[first[:-1]]),
                          "n_words_removed": pa.array(words[first[1:]] - words[first[:-1]])})
 
-    replies = block_totals(body, blocks, count)
-    found = reliable_checkpoint(body.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
-        repeated, f"block int, doc_id {id_type}, digest bigint, begin int, end int, a bigint, b bigint"))
+    # only the hashes of the sentences are dealt into blocks to find repeated runs, not the texts
+    hashed = with_text_columns(body, described, "sizes binary, hashes binary", keep=["doc_id", "digest", "block"])
+    replies = block_totals(hashed, blocks, count)
+    found = reliable_checkpoint(hashed.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
+        repeated, f"block int, doc_id {id_type}, digest int, begin int, end int, a bigint, b int"))
     firsts = found.groupBy("a", "b").agg(F.min(F.struct("doc_id", "digest", "begin")).alias("kept"), F.count("*").alias("n"))
     spans = (found.join(firsts.where("n > 1").select("a", "b", "kept"), ["a", "b"])
              .where(~F.struct("doc_id", "digest", "begin").eqNullSafe(F.col("kept"))).select("block", "doc_id", "digest", "begin", "end"))
