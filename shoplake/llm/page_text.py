@@ -208,15 +208,17 @@ def host_templates(pages: DataFrame) -> DataFrame:
               .agg(F.count("*").alias("pages"), F.max("n").alias("most"), F.sum("size").alias("size"),
                    F.sum(F.shiftright(F.xxhash64("page", "n"), 20)).alias("vector")))
     whole = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    shared = tokens.join(whole, "host").where(F.col("pages") >= SUPPORT * F.col("all_pages"))
-    classes = shared.where("depth IS NOT NULL AND most = 1").groupBy("host", "vector").agg(
+    is_text = F.col("depth").isNull()
+    shared = tokens.join(whole, "host").where((F.col("pages") >= SUPPORT * F.col("all_pages"))
+                                              & F.when(is_text, F.col("pages") >= RECURS).otherwise(F.col("most") == 1))
+    # the texts form one group; a page has at least half of them on average
+    classes = shared.groupBy("host", is_text.alias("is_text"), F.when(~is_text, F.col("vector")).alias("vector")).agg(
         F.max("size").alias("size"), F.collect_list(F.struct("depth", "path", "size")).alias("tokens"))
-    best = classes.groupBy("host").agg(F.max(F.struct("size", F.size("tokens").alias("n"), "tokens")).alias("best"))
+    best = classes.groupBy("host").agg(
+        F.max(F.when(~F.col("is_text"), F.struct("size", F.size("tokens").alias("n"), "tokens"))).alias("best"),
+        F.max(F.when(F.col("is_text"), F.col("tokens.path"))).alias("recurring"))
     inner = F.filter("best.tokens", lambda t: t["size"] == F.col("best.size"))
-    recurring = shared.where((F.col("depth").isNull()) & (F.col("pages") >= RECURS)).groupBy("host").agg(
-        F.collect_list("path").alias("recurring"))  # a page has at least half of them on average
-    return (best.select("host", F.array_max(inner)["path"].alias("root"))
-            .join(recurring, "host", "full"))
+    return best.select("host", F.array_max(inner)["path"].alias("root"), "recurring")
 
 
 def extract_text(pages: DataFrame, url: str = "url", markup: str = "html", id_col: str = "page_id") -> DataFrame:
