@@ -97,9 +97,10 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with a toxicity label, without those held out from learning."""
+    """Documents with a toxicity label, without those held out from learning; of two labels of one id, toxic counts."""
     labels = _table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    learned = labels.where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2).dropDuplicates(["doc_id"])
+    learned = (labels.where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
+               .groupBy("doc_id").agg(F.max("label").alias("label")))
     return toxicity.training_texts(learned, _table(spark, folder, "documents"))
 
 

@@ -149,8 +149,11 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "
     replies = block_totals(hashed, blocks, count)
     found = reliable_checkpoint(hashed.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
         repeated, f"block int, doc_id {id_type}, digest int, begin int, end int, a bigint, b int"))
-    firsts = found.groupBy("a", "b").agg(F.min(F.struct("doc_id", "digest", "begin")).alias("kept"), F.count("*").alias("n"))
-    spans = (found.join(firsts.where("n > 1").select("a", "b", "kept"), ["a", "b"])
+    # stored on their own, so that the join below can divide a run that very many documents have
+    firsts = reliable_checkpoint(
+        found.groupBy("a", "b").agg(F.min(F.struct("doc_id", "digest", "begin")).alias("kept"), F.count("*").alias("n"))
+        .where("n > 1").select("a", "b", "kept"))
+    spans = (found.join(firsts, ["a", "b"])
              .where(~F.struct("doc_id", "digest", "begin").eqNullSafe(F.col("kept"))).select("block", "doc_id", "digest", "begin", "end"))
     return body.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
         remove, f"doc_id {id_type}, text string, n_sentences bigint, n_removed bigint, n_words_removed bigint")
