@@ -46,7 +46,7 @@ def customer_segments(features: DataFrame, k: int = 4, seed: int = 7) -> tuple[D
 
     Returns ``(assignments, centres)``.  Features are log-scaled (spend and counts are heavy
     tailed) and standardized; segments are numbered by their mean spend, lowest first, so the
-    numbering is stable across runs.
+    numbering is stable across runs.  Fewer different buyers than ``k`` give a segment each.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -58,17 +58,15 @@ def customer_segments(features: DataFrame, k: int = 4, seed: int = 7) -> tuple[D
         .cast("double").alias("r"),
         F.log1p(F.col("frequency").cast("double")).alias("f"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("m"))
-    vec = VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw").transform(x)
-    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
-                            withStd=True).fit(vec).transform(vec)
-    rounds = 40
-    while True:
-        model = KMeans(k=k, seed=seed, maxIter=rounds, tol=1e-6,
-                       featuresCol="features", predictionCol="cluster").fit(scaled)
-        if model.summary.numIter < rounds:
-            break
-        rounds *= 4  # the centres still moved
-    assigned = model.transform(scaled)
+    k = min(k, x.select("r", "f", "m").distinct().limit(k).count())
+    if k > 1:
+        vec = VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw").transform(x)
+        scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
+                                withStd=True).fit(vec).transform(vec)
+        assigned = KMeans(k=k, seed=seed, maxIter=10_000, tol=1e-6, featuresCol="features",
+                          predictionCol="cluster").fit(scaled).transform(scaled)
+    else:
+        assigned = x.withColumn("cluster", F.lit(0))
     order = (assigned.groupBy("cluster").agg(F.avg("monetary").alias("_mean"),
                                              F.count(F.lit(1)).alias("n_customers"),
                                              F.avg("recency_days").alias("avg_recency_days"),

@@ -152,7 +152,7 @@ def refusal_reason(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFra
 
     found, orphans = df, []
     for k, fk in enumerate(spec.foreign_keys):
-        loaded = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_key{k}"))
+        loaded = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_key{k}")).distinct()
         found = found.join(loaded, F.col(fk.column) == F.col(f"_key{k}"), "left")
         orphans.append(F.col(fk.column).isNotNull() & F.col(f"_key{k}").isNull())
     unknown = [F.col(c).isNotNull() & canonical_label(c, labels).isNull() for c, labels in spec.enums.items()]

@@ -567,6 +567,30 @@ def repeated_line_requests(line_requests: DataFrame) -> DataFrame:
             .select(F.col("r.request_id").alias("request_id"), "first_request_id"))
 
 
+# ---------------------------------------------------------------------------------------------
+# returning customers
+
+
+def customer_retention(sale_headers: DataFrame, sale_items: DataFrame) -> DataFrame:
+    """For the customers who first bought in a month, how many bought again in each later month.
+
+    A purchase is a dated sale of a known customer with at least one line.  Returns ``cohort_month`` (its
+    first day), ``months_after``, ``cohort_size``, ``n_buyers`` and ``share``; months without purchases
+    have no row.
+    """
+    month = F.year("sale_date") * 12 + F.month("sale_date") - 1
+    bought = (sale_headers.where("customer_id IS NOT NULL AND sale_date IS NOT NULL")
+              .join(sale_items.select("sale_id").distinct(), "sale_id", "left_semi")
+              .groupBy("customer_id").agg(F.collect_set(month).alias("months")))  # one entry for each month
+    counts = (bought.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+              .groupBy("first", "month").agg(F.count(F.lit(1)).alias("n_buyers")))
+    size = F.max(F.when(F.col("month") == F.col("first"), F.col("n_buyers"))).over(Window.partitionBy("first"))
+    return counts.withColumn("cohort_size", size).select(
+        F.make_date(F.floor(F.col("first") / 12).cast("int"), (F.col("first") % 12 + 1).cast("int"), F.lit(1)).alias("cohort_month"),
+        (F.col("month") - F.col("first")).cast("int").alias("months_after"), "cohort_size", "n_buyers",
+        (F.col("n_buyers") / F.col("cohort_size")).alias("share"))
+
+
 # ---------------------------------------------------------------------------------------------
 # voucher draw
 

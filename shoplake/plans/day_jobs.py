@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from shoplake.operators import mutations as M
 from shoplake.operators import reports as R
 from shoplake.operators import rewards as W
 from shoplake.session import job_dir
-from shoplake.sources import ShopTables, write_table
+from shoplake.sources import ShopTables, publish, write_table
 
 
 def close_shop_day(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -19,9 +21,12 @@ def close_shop_day(spark: SparkSession, base: str, out_dir: str | None = None) -
     new lines, balance updates.  Growing tables are not copied: their new rows lie under
     ``appended/<table>`` and are read behind the stored ones.  ``products`` and
     ``special_customers`` are written anew, rejected requests go to ``rejected/<table>``, and the
-    reports to ``reports/<name>``.  Returns ``dataset, rows_written``; a rerun replaces everything.
+    reports to ``reports/<name>``.  All of it is published at once when it is complete: until then, and if
+    the job is stopped, ``committed_tables(spark, out_dir)`` names the tables of the run before.  Returns
+    ``dataset, rows_written``; a rerun starts from the same stored tables and takes the place of the last one.
     """
-    out = (out_dir or job_dir(spark, "close_shop_day", base)).rstrip("/")
+    root = (out_dir or job_dir(spark, "close_shop_day", base)).rstrip("/")
+    out = f"{root}/versions/{uuid.uuid4().hex}"
     t = ShopTables(spark, base)
     written = []
 
@@ -61,6 +66,7 @@ def close_shop_day(spark: SparkSession, base: str, out_dir: str | None = None) -
     put(R.stock_value_by_category(products), "reports/stock_value_by_category")
     counts = [spark.read.parquet(f"{out}/{n}").agg(F.lit(n).alias("dataset"), F.count(F.lit(1)).alias("rows_written"))
               for n in written]
+    publish(spark, root, {n: f"{out}/{n}" for n in written})
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

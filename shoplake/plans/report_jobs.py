@@ -549,6 +549,24 @@ FROM line_requests a JOIN line_requests b
 GROUP BY a.request_id"""
 
 
+# -- returning customers ---------------------------------------------------------------------------
+
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return R.customer_retention(t.sale_headers, t.sale_items)
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH p AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS m FROM sale_headers
+  WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL AND sale_id IN (SELECT sale_id FROM sale_items)),
+c AS (SELECT customer_id, MIN(m) AS cohort_month FROM p GROUP BY customer_id),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_after, cohort_size,
+       COUNT(*) AS n_buyers, COUNT(*) / cohort_size AS share
+FROM p JOIN c USING (customer_id) JOIN s USING (cohort_month) GROUP BY cohort_month, m, cohort_size"""
+
+
 # -- voucher draw ----------------------------------------------------------------------------------
 
 def voucher_raffle(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:

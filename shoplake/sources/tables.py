@@ -8,11 +8,14 @@ shops that keep the tables in a database; reads are split into parallel range qu
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from shoplake.schema import SCHEMAS
 
@@ -65,6 +68,42 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     return path
 
 
+def commit_tables(spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    """Write several tables that belong together, so that readers see all of them or none.
+
+    The tables go to a new folder of their own below ``root``, and one record that names them is written
+    last.  A job that is stopped halfway leaves the tables of the last record as they were.  Returns the
+    path of each table.
+    """
+    version = uuid.uuid4().hex
+    paths = {name: write_table(df, f"{root.rstrip('/')}/versions/{version}/{name}", "error") for name, df in tables.items()}
+    publish(spark, root, paths)
+    return paths
+
+
+def publish(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
+    """Make written tables the ones that :func:`committed_tables` names; a single row does it for all."""
+    last = _last_commit(spark, root)
+    record = spark.createDataFrame([(last[0] + 1 if last else 1, paths)], "number long, paths map<string,string>")
+    record.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/commits")
+
+
+def committed_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """The paths of the tables last committed below ``root``; none if nothing was."""
+    last = _last_commit(spark, root)
+    return last[1] if last else {}
+
+
+def _last_commit(spark: SparkSession, root: str) -> tuple[int, dict[str, str]] | None:
+    try:
+        commits = spark.read.parquet(f"{root.rstrip('/')}/commits")
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return next(((r["number"], r["paths"]) for r in commits.orderBy(F.desc("number")).limit(1).collect()), None)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str],
               partition_column: str | None = None, lower: int | None = None,
               upper: int | None = None, partitions: int = 1,
@@ -97,12 +136,14 @@ class ShopTables:
     """Lazy access to the tables of one folder: ``ShopTables(spark, base).sale_items``.
 
     ``appended`` names datasets of accepted rows by table; they are read behind the stored rows,
-    so that reports see earlier changes without a copy of the table.
+    so that reports see earlier changes without a copy of the table.  ``replaced`` names datasets
+    to read instead of the stored tables, such as those of :func:`committed_tables`.
     """
 
     spark: SparkSession
     base: str
     appended: dict[str, str] | None = None
+    replaced: dict[str, str] | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
@@ -110,7 +151,10 @@ class ShopTables:
         raise AttributeError(name)
 
     def get(self, name: str, strict: bool = False) -> DataFrame:
-        stored = read_table(self.spark, self.base, name, strict=strict)
+        if name in (self.replaced or {}):
+            stored = self.spark.read.schema(SCHEMAS[name]).parquet(self.replaced[name])
+        else:
+            stored = read_table(self.spark, self.base, name, strict=strict)
         if name not in (self.appended or {}):
             return stored
         return stored.unionByName(self.spark.read.parquet(self.appended[name]).select(*stored.columns))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shoplake.plans import change_jobs, day_jobs
-from shoplake.sources import ShopTables
+from shoplake.sources import ShopTables, committed_tables
 from tests.compare import normalize
 from tests.conftest import data_dir
 
@@ -52,9 +52,12 @@ def test_closing_a_day_carries_changes_forward(spark, out_dir):
                             ("sale_items", "line_requests")):
         assert counts[f"appended/{table}"] + counts[f"rejected/{requests}"] == t.get(requests).count()
     assert counts["products"] == t.products.count() + counts["appended/products"]
-    units = spark.read.parquet(f"{out_dir}/reports/product_sales_totals").agg({"units": "sum"}).first()[0]
-    lines = ShopTables(spark, base, {"sale_items": f"{out_dir}/appended/sale_items"}).sale_items
-    known = lines.join(spark.read.parquet(f"{out_dir}/products").select("product_id"), "product_id")
+    paths = committed_tables(spark, out_dir)
+    assert set(paths) == set(counts)
+    units = spark.read.parquet(paths["reports/product_sales_totals"]).agg({"units": "sum"}).first()[0]
+    lines = ShopTables(spark, base, {"sale_items": paths["appended/sale_items"]}).sale_items
+    known = lines.join(spark.read.parquet(paths["products"]).select("product_id"), "product_id")
     assert units == known.agg({"quantity": "sum"}).first()[0]
     again = {r["dataset"]: r["rows_written"] for r in day_jobs.close_shop_day(spark, base, out_dir).collect()}
     assert again == counts
+    assert committed_tables(spark, out_dir).keys() == paths.keys() and committed_tables(spark, out_dir) != paths

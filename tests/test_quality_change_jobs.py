@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from shoplake.plans import change_jobs, quality_jobs
+from shoplake.plans import change_jobs, quality_jobs, removal_jobs
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duckdb_for
 
-CASES = [(m, n[:-4].lower()) for m in (quality_jobs, change_jobs)
+CASES = [(m, n[:-4].lower()) for m in (quality_jobs, change_jobs, removal_jobs)
          for n in sorted(dir(m)) if n.endswith("_SQL") and not n.startswith("_")]
 
 
