@@ -74,6 +74,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("request_id", T.LongType()), ("product_id", T.LongType()), ("quantity", T.IntegerType())),
     "cashback_updates": _struct(
         ("request_id", T.LongType()), ("customer_id", T.LongType()), ("cashback", BALANCE)),
+    # The text dump of a shop's database, a statement or comment a line.
+    "dump_lines": _struct(("line_no", T.LongType()), ("line", T.StringType())),
     "cashback_postings": _struct(("request_id", T.LongType()), ("posted_at", T.TimestampNTZType())),
 }
 
