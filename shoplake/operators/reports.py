@@ -190,15 +190,33 @@ def top_seller_of_top_product(employees: DataFrame, sale_headers: DataFrame,
 def sales_statistics(products: DataFrame, employees: DataFrame, sale_headers: DataFrame,
                      sale_items: DataFrame) -> DataFrame:
     """The statistics procedure as one result: monthly rows of the best and worst products and
-    one ``top_seller`` row."""
-    monthly = extreme_products_monthly(products, sale_headers, sale_items).select(
-        F.col("label").alias("result"), F.col("product_id").alias("id"), "name", "month",
-        "units", "revenue")
-    seller = top_seller_of_top_product(employees, sale_headers, sale_items).select(
-        F.lit("top_seller").alias("result"), F.col("employee_id").alias("id"), "name",
-        F.lit(None).cast("int").alias("month"), "units",
-        F.lit(None).cast("decimal(18,2)").alias("revenue"))
-    return monthly.unionByName(seller)
+    one ``top_seller`` row.
+
+    The lines are read twice: to find the two products, and for the lines of these two alone.  One
+    aggregate of those lines gives the months and the sellers."""
+    # the bits of an id turned over sort the other way round, so equal units go to the smaller id
+    ends = product_line_totals(sale_items).agg(
+        F.max(F.struct("units", F.bitwise_not("product_id").alias("turned"))).alias("best"),
+        F.min(F.struct("units", "product_id")).alias("worst"))
+    picked = ends.select(F.explode(F.create_map(
+        F.lit("best"), F.bitwise_not("best.turned"), F.lit("worst"), F.col("worst.product_id"))).alias("result", "product_id"))
+    # ``picked`` holds exactly two rows, so broadcasting it is bounded by construction
+    per_sale = sale_items.join(F.broadcast(picked), "product_id").groupBy("sale_id", "result", "product_id").agg(
+        F.sum("quantity").alias("units"), F.sum(amount()).alias("revenue"))
+    dated = per_sale.join(sale_headers.select("sale_id", "seller_id", F.month("sale_date").alias("month")), "sale_id")
+    totals = (dated.groupingSets([["result", "product_id", "month"], ["result", "seller_id"]],
+                                 "result", "product_id", "month", "seller_id")
+              .agg(F.sum("units").cast("bigint").alias("units"), money_sum(F.col("revenue")).alias("revenue"),
+                   F.grouping("product_id").alias("of_seller")))
+    of_seller = F.col("of_seller") == 1
+    rows = totals.where(~of_seller | (F.col("result") == "best")).select(
+        F.when(of_seller, "top_seller").otherwise(F.col("result")).alias("result"), "of_seller", "month", "units",
+        F.when(~of_seller, F.col("revenue")).alias("revenue"), F.when(of_seller, F.col("seller_id")).otherwise(F.col("product_id")).alias("id"))
+    names = (products.select(F.col("product_id").alias("id"), "name", F.lit(0).cast("tinyint").alias("of_seller"))
+             .unionByName(employees.select(F.col("employee_id").alias("id"), "name", F.lit(1).cast("tinyint").alias("of_seller"))))
+    first = F.max(F.struct("units", F.bitwise_not("id").alias("turned"), "name", "revenue")).alias("first")
+    return (rows.join(names, ["id", "of_seller"]).groupBy("result", "month").agg(first)
+            .select("result", F.bitwise_not("first.turned").alias("id"), "first.name", "month", "first.units", "first.revenue"))
 
 
 def _distinct_sales_per_product(sale_items: DataFrame) -> DataFrame:

@@ -39,3 +39,8 @@ def test_plan_shape(spark, module, name):
             assert name in ("list_products", "top_product_by_sale_count",
                             "bottom_product_by_sale_count", "top_description_by_sale_count",
                             "top_description_loose"), f"{name} reads descriptions"
+
+
+def test_statistics_read_the_lines_twice(spark):
+    plan = _plan(report_jobs.sales_statistics(spark, data_dir("sf0.01"))).split("\n\n")
+    assert sum("sale_items.parquet" in node for node in plan) <= 2
