@@ -194,16 +194,54 @@ def sales_statistics(products: DataFrame, employees: DataFrame, sale_headers: Da
 
     The lines are read twice: to find the two products, and for the lines of these two alone.  One
     aggregate of those lines gives the months and the sellers."""
-    # the bits of an id turned over sort the other way round, so equal units go to the smaller id
-    ends = product_line_totals(sale_items).agg(
-        F.max(F.struct("units", F.bitwise_not("product_id").alias("turned"))).alias("best"),
-        F.min(F.struct("units", "product_id")).alias("worst"))
-    picked = ends.select(F.explode(F.create_map(
-        F.lit("best"), F.bitwise_not("best.turned"), F.lit("worst"), F.col("worst.product_id"))).alias("result", "product_id"))
+    picked = _best_and_worst(product_line_totals(sale_items))
     # ``picked`` holds exactly two rows, so broadcasting it is bounded by construction
     per_sale = sale_items.join(F.broadcast(picked), "product_id").groupBy("sale_id", "result", "product_id").agg(
         F.sum("quantity").alias("units"), F.sum(amount()).alias("revenue"))
     dated = per_sale.join(sale_headers.select("sale_id", "seller_id", F.month("sale_date").alias("month")), "sale_id")
+    return _statistics(dated, products, employees)
+
+
+#: What kept totals of sales are told apart by; ``in_sale`` is false for lines whose sale is unknown.
+SALES_TOTAL_KEYS = ("product_id", "seller_id", "year", "month", "in_sale")
+
+
+def sales_totals(sale_headers: DataFrame, sale_items: DataFrame) -> DataFrame:
+    """Units, revenue and number of lines per product, seller and month: far fewer rows than lines, and
+    enough for every report on them.  Totals of later lines can be added by :func:`add_sales_totals`."""
+    heads = sale_headers.select("sale_id", "seller_id", F.year("sale_date").alias("year"),
+                                F.month("sale_date").alias("month"), F.lit(True).alias("known"))
+    return (sale_items.join(heads, "sale_id", "left").withColumn("in_sale", F.coalesce("known", F.lit(False)))
+            .groupBy(*SALES_TOTAL_KEYS)
+            .agg(F.sum("quantity").alias("units"), F.sum(amount()).cast("decimal(38,2)").alias("revenue"),
+                 F.count(F.lit(1)).alias("n_lines")))
+
+
+def add_sales_totals(totals: DataFrame) -> DataFrame:
+    """One row per key of several :func:`sales_totals` put together."""
+    return totals.groupBy(*SALES_TOTAL_KEYS).agg(
+        F.sum("units").alias("units"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("n_lines").alias("n_lines"))
+
+
+def sales_statistics_of(totals: DataFrame, products: DataFrame, employees: DataFrame) -> DataFrame:
+    """:func:`sales_statistics` from kept :func:`sales_totals`, without reading a line."""
+    picked = _best_and_worst(totals.groupBy("product_id").agg(F.sum("units").alias("units")))
+    # two rows, as above
+    return _statistics(totals.where("in_sale").join(F.broadcast(picked), "product_id"), products, employees)
+
+
+def _best_and_worst(per_product: DataFrame) -> DataFrame:
+    """``result, product_id``: the products with the most and the fewest ``units``, as ``best`` and ``worst``."""
+    # the bits of an id turned over sort the other way round, so equal units go to the smaller id
+    ends = per_product.agg(
+        F.max(F.struct("units", F.bitwise_not("product_id").alias("turned"))).alias("best"),
+        F.min(F.struct("units", "product_id")).alias("worst"))
+    return ends.select(F.explode(F.create_map(
+        F.lit("best"), F.bitwise_not("best.turned"), F.lit("worst"), F.col("worst.product_id"))).alias("result", "product_id"))
+
+
+def _statistics(dated: DataFrame, products: DataFrame, employees: DataFrame) -> DataFrame:
+    """Months of both products and the best one's top seller, from their dated units and revenue."""
     totals = (dated.groupingSets([["result", "product_id", "month"], ["result", "seller_id"]],
                                  "result", "product_id", "month", "seller_id")
               .agg(F.sum("units").cast("bigint").alias("units"), money_sum(F.col("revenue")).alias("revenue"),

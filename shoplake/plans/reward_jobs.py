@@ -7,12 +7,15 @@ once and the returned DataFrame does not recompute the job.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import balances as B
-from shoplake.operators import mutations as M
 from shoplake.operators import rewards as W
+from shoplake.plans.ledger import SalesLedger
 from shoplake.session import job_dir
 from shoplake.sources import ShopTables, write_table
 
@@ -163,48 +166,23 @@ SELECT employee_id, granted, due,
 FROM x"""
 
 
-def record_lines_and_rewards(spark: SparkSession, base: str,
-                             out_dir: str | None = None) -> DataFrame:
+def record_lines_and_rewards(spark: SparkSession, base: str, out_dir: str | None = None,
+                             requests: DataFrame | None = None, batch: int = 0) -> DataFrame:
     """Record a batch of line requests and bring every reward up to date.
 
     Accepted lines follow the stored ones in ``request_id`` order, and every reward continues from
-    the totals of the stored lines.  Tables written under ``out_dir``: accepted and rejected lines;
-    the totals of the stored lines; the rewards after each accepted line; new bonus grants; the
-    ``special_customers`` table after the upsert of the customers that bought, without members
-    whose balance was set to zero; and the notices.  The stored tables are not copied: read them
-    with ``ShopTables(spark, base, appended={"sale_items": f"{out_dir}/accepted_lines"})``.
-    Returns one row per written table with its row count.
+    the totals so far.  With ``out_dir`` the next batch, under a higher number, continues from the totals
+    that this one leaves there and reads no earlier line for them; without it a run starts anew from the
+    stored lines.  ``requests`` defaults to the folder's ``line_requests``.  The tables are those of
+    :class:`shoplake.plans.ledger.SalesLedger`: accepted and rejected lines, bonus grants, reward
+    notices and ``special_customers``.  Returns one row for each with its row count after the batch.
     """
     t = ShopTables(spark, base)
-    out = _out(spark, "record_lines_and_rewards", out_dir, base)
-    accepted, rejected = M.append_sale_items(t.sale_items, t.line_requests, t.sale_headers,
-                                             t.products)
-    write_table(accepted, f"{out}/accepted_lines")
-    write_table(rejected, f"{out}/rejected_lines")
-    write_table(W.stored_party_state(t.sale_headers, t.sale_items), f"{out}/party_totals")
-    write_table(W.continue_rewards(spark.read.parquet(f"{out}/accepted_lines"), t.sale_headers,
-                                   spark.read.parquet(f"{out}/party_totals")), f"{out}/reward_events")
-    events = spark.read.parquet(f"{out}/reward_events")
-    write_table(W.grants_of(events, t.employees, t.special_employees), f"{out}/bonus_grants")
-    write_table(W.notices_of(events), f"{out}/reward_notices")
-
-    spend = (events.where("kind = 'cashback'").groupBy(F.col("party_id").alias("customer_id"))
-             .agg(F.max(F.struct("request_id", "total")).alias("last"))
-             .select("customer_id", "last.total"))
-    changed = spend.where(F.col("total") > F.lit(str(W.CASHBACK_THRESHOLD)).cast("decimal(38,2)")).select(
-        F.lit(0).cast("bigint").alias("request_id"), "customer_id",
-        W.reward(F.col("total"), W.CASHBACK_RATE).alias("cashback"))
-    members = W.upsert_members(t.special_customers, t.customers, spend)
-    write_table(W.apply_cashback_updates(members, changed), f"{out}/special_customers")
-
-    names = ["accepted_lines", "rejected_lines", "bonus_grants", "special_customers", "reward_notices"]
-    parts = [spark.read.parquet(f"{out}/{n}").groupBy().count()
-             .select(F.lit(n).alias("table_name"), F.col("count").alias("rows_written"))
-             for n in names]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    ledger = SalesLedger(spark, base, out_dir or f"{job_dir(spark, 'record_lines_and_rewards', base)}/{uuid.uuid4().hex}")
+    ledger.record(t.line_requests if requests is None else requests, batch)
+    parts = [ledger.read(n).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows_written"))
+             for n in ("accepted_lines", "rejected_lines", "bonus_grants", "special_customers", "reward_notices")]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def seller_bonus_history(spark: SparkSession, base: str) -> DataFrame:

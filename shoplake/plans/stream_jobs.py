@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.money import to_balance
 from shoplake.operators import rewards as W
+from shoplake.operators.reports import sales_statistics_of
+from shoplake.plans import report_jobs
+from shoplake.plans.ledger import SalesLedger
 from shoplake.session import job_dir
 from shoplake.sources import ShopTables
 from shoplake.sources.tables import table_path
@@ -117,6 +120,20 @@ SELECT p.product_id, CAST(SUM(l.quantity) AS BIGINT) AS units,
 FROM l JOIN products p ON p.product_id = l.product_id GROUP BY p.product_id"""
 
 
+def stream_sales_statistics(spark: SparkSession, base: str, requests_path: str | None = None,
+                            files_per_batch: int | None = None, run_tag: str = "") -> DataFrame:
+    """The sales statistics after all streamed lines, read from totals that every micro-batch brings up to date.
+
+    The stream records into a :class:`shoplake.plans.ledger.SalesLedger`, whose members, grants and
+    notices are current after every micro-batch as well."""
+    src = requests_path or table_path(base, "line_requests")
+    run = _run_dir(spark, base, src, run_tag) + "-ledger"
+    t, ledger = ShopTables(spark, base), SalesLedger(spark, base, run)
+    (L.read_request_stream(spark, src, files_per_batch=files_per_batch).writeStream.foreachBatch(ledger.record)
+     .option("checkpointLocation", f"{run}/_checkpoints").trigger(availableNow=True).start().awaitTermination())
+    return sales_statistics_of(ledger.read("sales_totals"), t.products, t.employees)
+
+
 def stream_stock_decrement(spark: SparkSession, base: str, requests_path: str | None = None,
                            files_per_batch: int | None = None, run_tag: str = "") -> DataFrame:
     t = ShopTables(spark, base)
@@ -151,6 +168,12 @@ run_{p} AS (
                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
   FROM steps_{p})"""
 
+STREAM_SALES_STATISTICS_SQL = f"""
+WITH {_ACCEPTED},
+all_lines AS (SELECT sale_id, product_id, quantity, unit_price FROM sale_items
+              UNION ALL SELECT sale_id, product_id, quantity, unit_price FROM acc)
+SELECT * FROM ({report_jobs.SALES_STATISTICS_SQL.replace("sale_items", "all_lines")}) s"""
+
 STREAM_REWARD_NOTICES_SQL = f"""
 WITH {_ACCEPTED}, {_STREAM_RUN.format(p='seller_id')}, {_STREAM_RUN.format(p='customer_id')}
 SELECT request_id, 'bonus' AS kind, party AS party_id,

@@ -81,27 +81,47 @@ def commit_tables(spark: SparkSession, root: str, tables: Mapping[str, DataFrame
     return paths
 
 
-def publish(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
-    """Make written tables the ones that :func:`committed_tables` names; a single row does it for all."""
-    last = _last_commit(spark, root)
-    record = spark.createDataFrame([(last[0] + 1 if last else 1, paths)], "number long, paths map<string,string>")
-    record.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/commits")
+def publish(spark: SparkSession, root: str, paths: dict[str, str], batch: int | None = None) -> None:
+    """Make written tables the ones that :func:`committed_tables` names; a single row does it for all.
+
+    ``batch`` marks the last batch of requests that the tables include.  One job at a time may publish
+    below a ``root``.
+    """
+    record = spark.createDataFrame([(batch, paths)], _COMMIT)
+    record.coalesce(1).write.mode("append").parquet(_commit_path(root, _commits(spark, root) + 1))
 
 
 def committed_tables(spark: SparkSession, root: str) -> dict[str, str]:
     """The paths of the tables last committed below ``root``; none if nothing was."""
-    last = _last_commit(spark, root)
-    return last[1] if last else {}
+    return last_commit(spark, root)[1]
+
+
+def last_commit(spark: SparkSession, root: str) -> tuple[int | None, dict[str, str]]:
+    """The mark and the tables of the last commit below ``root``.  Only its own record is read, however
+    many came before."""
+    number = _commits(spark, root)
+    if not number:
+        return None, {}
+    row = spark.read.schema(_COMMIT).parquet(_commit_path(root, number)).first()
+    return row["batch"], row["paths"]
+
+
+_COMMIT = "batch long, paths map<string,string>"
+
+
+def _commit_path(root: str, number: int) -> str:
+    return f"{root.rstrip('/')}/commits/number={number}"
 
 
-def _last_commit(spark: SparkSession, root: str) -> tuple[int, dict[str, str]] | None:
+def _commits(spark: SparkSession, root: str) -> int:
+    """The number of the last complete commit, told by the names of the records alone; 0 without any."""
     try:
-        commits = spark.read.parquet(f"{root.rstrip('/')}/commits")
+        records = spark.read.schema(_COMMIT).parquet(f"{root.rstrip('/')}/commits").inputFiles()
     except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return 0
         raise
-    return next(((r["number"], r["paths"]) for r in commits.orderBy(F.desc("number")).limit(1).collect()), None)
+    return max((int(r.rsplit("/number=", 1)[1].split("/")[0]) for r in records), default=0)
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str],

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import ids, rewards
 from shoplake.plans import change_jobs, quality_jobs, reward_jobs, stream_jobs
+from shoplake.plans.ledger import SalesLedger
 from shoplake.sources import SchemaMismatch, ShopTables, read_table, write_table
 from tests.conftest import data_dir
 from tests.fixtures import frames
@@ -77,23 +78,23 @@ def test_record_lines_and_rewards_accounts_for_every_request(spark, out_dir):
     summary = {r["table_name"]: r["rows_written"]
                for r in reward_jobs.record_lines_and_rewards(spark, base, out_dir).collect()}
     assert summary["accepted_lines"] + summary["rejected_lines"] == t.line_requests.count()
-    notices = spark.read.parquet(f"{out_dir}/reward_notices")
-    acc = spark.read.parquet(f"{out_dir}/accepted_lines")
+    ledger = SalesLedger(spark, base, out_dir)
+    notices, acc = ledger.read("reward_notices"), ledger.read("accepted_lines")
     assert notices.join(acc, "request_id", "left_anti").count() == 0
-    seen = ShopTables(spark, base, appended={"sale_items": f"{out_dir}/accepted_lines"})
-    assert seen.sale_items.count() == t.sale_items.count() + acc.count()
+    assert ledger.sale_items().count() == t.sale_items.count() + acc.count()
 
 
 @pytest.mark.parametrize("name", ["odd", "sf0.01"])
 def test_recorded_batch_gives_the_rewards_of_the_stream(spark, out_dir, name):
     base = data_dir(name)
     reward_jobs.record_lines_and_rewards(spark, base, out_dir).count()
+    ledger = SalesLedger(spark, base, out_dir)
     rows = lambda df: sorted(map(str, df.select(*sorted(df.columns)).collect()))
     for table, streamed in (("reward_notices", stream_jobs.stream_reward_notices),
                             ("bonus_grants", stream_jobs.stream_seller_bonus)):
-        assert rows(spark.read.parquet(f"{out_dir}/{table}")) == rows(streamed(spark, base))
+        assert rows(ledger.read(table)) == rows(streamed(spark, base))
     members = lambda df: rows(df.select("customer_id", "cashback").where("cashback <> 0"))
-    assert members(spark.read.parquet(f"{out_dir}/special_customers")) == members(
+    assert members(ledger.read("special_customers")) == members(
         stream_jobs.stream_customer_cashback(spark, base))
 
 
