@@ -8,7 +8,9 @@ import inspect
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoplake.operators.ids import assign_ids
 from shoplake.plans import mining_jobs, report_jobs, reward_jobs, sketch_jobs
 from tests.conftest import data_dir
 
@@ -44,3 +46,17 @@ def test_plan_shape(spark, module, name):
 def test_statistics_read_the_lines_twice(spark):
     plan = _plan(report_jobs.sales_statistics(spark, data_dir("sf0.01"))).split("\n\n")
     assert sum("sale_items.parquet" in node for node in plan) <= 2
+
+
+def test_numbering_moves_no_row_after_it_is_placed(spark):
+    rows = spark.range(50_000).select((F.col("id") * 7919 % 50_021).alias("k"), F.col("id").alias("value"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = assign_ids(rows, spark.createDataFrame([(5,)], "n bigint"), "n", "k")
+        plan = _plan(numbered)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    got = [(r["k"], r["n"], r["value"]) for r in numbered.collect()]
+    want = sorted((i * 7919 % 50_021, i) for i in range(50_000))
+    assert sorted(got) == [(k, place + 6, i) for place, (k, i) in enumerate(want)]
