@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.spread import spread
+
 #: Batches of up to so many rows are sent to every executor (two keys of them take some 16 MB).
 SMALL_BATCH = 1_000_000
 
@@ -30,4 +32,6 @@ def rows_named_by(stored: DataFrame, batch: DataFrame, keys: list[str], ranges:
     for k in keys:
         stored = stored.where(F.col(k).between(*ranges[k]))
     named = batch.select(*keys).distinct()
-    return stored.join(F.broadcast(named) if ranges[""][0] <= small_batch else named, keys, "left_semi")
+    if ranges[""][0] <= small_batch:
+        return stored.join(F.broadcast(named), keys, "left_semi")
+    return spread(stored, *keys).join(named, keys, "left_semi")

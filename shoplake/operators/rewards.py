@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.money import amount, reward, to_balance
 from shoplake.operators.ids import assign_ids, current_max
+from shoplake.operators.lookup import SMALL_BATCH
+from shoplake.operators.spread import spread
+from shoplake.session import reliable_checkpoint
 
 BONUS_THRESHOLD = Decimal("1000")
 BONUS_RATE = Decimal("0.05")
@@ -52,7 +55,7 @@ def line_steps(sale_headers: DataFrame, sale_items: DataFrame, party: str) -> Da
     heads = sale_headers.select("sale_id", F.col(party).alias("party_id")) \
         .where(F.col("party_id").isNotNull())
     # dealt out by sale once: both the grouping and the join can use that partitioning
-    steps = sale_items.repartition("sale_id").groupBy("sale_id", "product_id").agg(
+    steps = spread(sale_items, "sale_id").groupBy("sale_id", "product_id").agg(
         F.sum(amount()).alias("step_amount"), F.count(F.lit(1)).alias("n_rows"))
     return steps.join(heads, "sale_id")
 
@@ -68,12 +71,14 @@ def bucket_width(df: DataFrame, col: str = "sale_id", buckets: int = DEFAULT_BUC
 
 
 def running_totals(steps: DataFrame, width: int | None = None,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   buckets: int = DEFAULT_BUCKETS, rows: int | None = None) -> DataFrame:
     """Add ``running``: the party's sum of step amounts (NULL as 0) up to and including each
-    step in ``(sale_id, product_id)`` order.  ``steps`` holds one row per (party, step)."""
+    step in ``(sale_id, product_id)`` order.  ``steps`` holds one row per (party, step), at most
+    ``rows`` if that is given."""
     w = width or bucket_width(steps, "sale_id", buckets)
     amt = F.coalesce(F.col("step_amount"), F.lit(0))
     s = steps.withColumn("_b", F.floor(F.col("sale_id") / F.lit(w)))
+    dealt = s if rows is None else spread(s, "party_id", "_b", rows=rows)
     per_bucket = s.groupBy("party_id", "_b").agg(F.sum(amt).alias("_bsum"))
     earlier = Window.partitionBy("party_id").orderBy("_b") \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -81,7 +86,7 @@ def running_totals(steps: DataFrame, width: int | None = None,
                                 F.coalesce(F.sum("_bsum").over(earlier), F.lit(0)).alias("_off"))
     local = Window.partitionBy("party_id", "_b").orderBy("sale_id", "product_id") \
         .rowsBetween(Window.unboundedPreceding, 0)
-    return (s.join(offsets, ["party_id", "_b"])
+    return (dealt.join(offsets, ["party_id", "_b"])
             .withColumn("running", F.col("_off") + F.sum(amt).over(local))
             .drop("_b", "_off"))
 
@@ -105,26 +110,33 @@ def party_totals(sale_headers: DataFrame, sale_items: DataFrame, party: str) ->
             .groupBy("party_id").agg(F.coalesce(F.sum("_s"), F.lit(0)).alias("total")))
 
 
-def stored_party_state(sale_headers: DataFrame, sale_items: DataFrame) -> DataFrame:
+def stored_party_state(sale_headers: DataFrame, sale_items: DataFrame, threshold=BONUS_THRESHOLD) -> DataFrame:
     """``kind, party_id, total, crossed`` over the stored lines.  Only bonuses depend on a
     first crossing; cashback notices follow the total alone, so its ``crossed`` is not needed
-    and not computed."""
-    parts = []
-    for kind, party, threshold, _ in KINDS:
-        totals = party_totals(sale_headers, sale_items, party)
-        if kind == "bonus":
-            crossed = first_crossings(running_totals(
-                line_steps(sale_headers, sale_items, party),
-                width=bucket_width(sale_items, "sale_id")), threshold) \
-                .select("party_id", F.lit(True).alias("_c"))
-            totals = totals.join(crossed, "party_id", "left")
-        else:
-            totals = totals.withColumn("_c", F.lit(None).cast("boolean"))
-        parts.append(totals.select(
-            F.lit(kind).alias("kind"), "party_id",
-            F.col("total").cast("decimal(38,2)").alias("total"),
-            F.coalesce("_c", F.lit(False)).alias("crossed")))
-    return parts[0].unionByName(parts[1])
+    and not computed.
+
+    A seller whose total is above the threshold has crossed it, and one whose positive amounts don't
+    reach it has not.  Running totals are only taken of the sellers between, who had goods returned."""
+    sold = F.coalesce(amount(), F.lit(0))
+    per_sale = spread(sale_items, "sale_id").groupBy("sale_id").agg(
+        F.sum(sold).alias("_s"), F.sum(F.greatest(sold, F.lit(0))).alias("_up"))
+    party = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(column).alias("party_id"))
+                                for kind, column, _, _ in KINDS]))
+    totals = reliable_checkpoint(
+        per_sale.join(sale_headers.select("sale_id", *[column for _, column, _, _ in KINDS]), "sale_id")
+        .select(party.alias("p"), "_s", "_up").select("p.*", "_s", "_up").where("party_id IS NOT NULL")
+        .groupBy("kind", "party_id").agg(F.sum("_s").cast("decimal(38,2)").alias("total"), F.sum("_up").alias("_up")))
+    bonus, above = F.col("kind") == "bonus", F.col("total") > _dec(threshold)
+    unsure = totals.where(bonus & ~above & (F.col("_up") > _dec(threshold))).select("party_id")
+    state = totals.select("kind", "party_id", "total", (bonus & above).alias("crossed"))
+    if unsure.isEmpty():
+        return state
+    heads = sale_headers.join(unsure.withColumnRenamed("party_id", "seller_id"), "seller_id", "left_semi")
+    crossed = first_crossings(running_totals(
+        line_steps(heads, sale_items, "seller_id"), width=bucket_width(sale_items, "sale_id"),
+        rows=sale_items.count()), threshold).select("party_id", F.lit("bonus").alias("kind"), F.lit(True).alias("_c"))
+    return (state.join(crossed, ["kind", "party_id"], "left")
+            .select("kind", "party_id", "total", (F.col("crossed") | F.coalesce("_c", F.lit(False))).alias("crossed")))
 
 
 def continue_rewards(accepted: DataFrame, sale_headers: DataFrame, state: DataFrame) -> DataFrame:
@@ -137,28 +149,34 @@ def continue_rewards(accepted: DataFrame, sale_headers: DataFrame, state: DataFr
     """
     parties = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(p).alias("party_id"))
                                   for k, p, _, _ in KINDS]))
-    party = ["kind", "party_id"]
-    lines = (accepted.join(sale_headers.select("sale_id", "seller_id", "customer_id"), "sale_id")
+    party, n_lines = ["kind", "party_id"], accepted.count()
+    heads = sale_headers.select("sale_id", "seller_id", "customer_id")
+    if n_lines > SMALL_BATCH:  # fewer lines are sent to the headers instead
+        heads = spread(heads, "sale_id")
+    lines = (accepted.join(heads, "sale_id")
              .select("request_id", "sale_id", "product_id",
                      F.coalesce(amount(), F.lit(0)).alias("_amount"), parties.alias("p"))
              .select("request_id", "sale_id", "product_id", "_amount", "p.*")
              .where(F.col("party_id").isNotNull())
              .withColumn("_b", F.floor(F.col("request_id") / BUCKET_ROWS)))
+    lines = spread(lines, *party, "_b", rows=len(KINDS) * n_lines)
     earlier = Window.partitionBy(*party).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = lines.groupBy(*party, "_b").agg(F.sum("_amount").alias("_s")).select(
         *party, "_b", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_off"))
     within = Window.partitionBy(*party, "_b").orderBy("request_id") \
         .rowsBetween(Window.unboundedPreceding, 0)
-    start = state.select(*party, F.col("total").alias("_start"), "crossed")
+    # looked up for each range, so that the lines themselves are dealt out only once
+    offsets = offsets.join(state.select(*party, F.col("total").alias("_start"), "crossed"), party, "left")
     total = (F.coalesce("_start", F.lit(0)) + F.col("_off") + F.sum("_amount").over(within))
     bonus = F.col("kind") == "bonus"
-    after = (lines.join(offsets, [*party, "_b"]).join(start, party, "left")
+    after = (lines.join(offsets, [*party, "_b"])
              .withColumn("total", total.cast("decimal(38,2)"))
              .withColumn("notice", F.col("total") > F.when(bonus, _dec(BONUS_THRESHOLD))
                          .otherwise(_dec(CASHBACK_THRESHOLD))))
     first = (after.where(F.col("notice") & ~F.coalesce("crossed", F.lit(False)))
-             .groupBy(*party).agg(F.min("request_id").alias("_first")))
-    return after.join(first, party, "left").select(
+             .groupBy(*party).agg(F.min(F.struct("request_id", "_b")).alias("_f"))
+             .select(*party, "_f._b", F.col("_f.request_id").alias("_first")))
+    return after.join(first, [*party, "_b"], "left").select(
         "request_id", "sale_id", "product_id", *party, "total",
         F.when(bonus, reward(F.col("total"), BONUS_RATE))
         .otherwise(reward(F.col("total"), CASHBACK_RATE)).alias("reward"),
@@ -193,7 +211,7 @@ def seller_bonus(employees: DataFrame, sale_headers: DataFrame, sale_items: Data
     running total first exceeds ``threshold`` and who holds no grant yet."""
     crossed = first_crossings(
         running_totals(line_steps(sale_headers, sale_items, "seller_id"),
-                       width=bucket_width(sale_items, "sale_id", buckets)),
+                       width=bucket_width(sale_items, "sale_id", buckets), rows=sale_items.count()),
         threshold)
     out = (crossed.join(employees.select(F.col("employee_id").alias("party_id"), "name", "role"),
                         "party_id")
@@ -273,7 +291,7 @@ def reward_notices(sale_headers: DataFrame, sale_items: DataFrame,
     kinds = (("bonus", "seller_id", bonus_threshold, bonus_rate, "Bonus due: R$ "),
              ("cashback", "customer_id", cashback_threshold, cashback_rate, "Cashback due: R$ "))
     out = None
-    width = bucket_width(sale_items, "sale_id", buckets)
+    width, rows = bucket_width(sale_items, "sale_id", buckets), sale_items.count()
     for kind, party, threshold, rate, prefix in kinds:
         steps = line_steps(sale_headers, sale_items, party)
         if only_lines is not None:
@@ -282,7 +300,7 @@ def reward_notices(sale_headers: DataFrame, sale_items: DataFrame,
                              "sale_id")
                        .where(F.col("party_id").isNotNull()).select("party_id").distinct())
             steps = steps.join(parties, "party_id", "left_semi")
-        r = running_totals(steps, width=width)
+        r = running_totals(steps, width=width, rows=rows)
         if only_lines is not None:
             r = r.join(only_lines.select("sale_id", "product_id").distinct(),
                        ["sale_id", "product_id"], "left_semi")
@@ -336,7 +354,7 @@ def bonus_reconciliation(special_employees: DataFrame, employees: DataFrame,
     """Granted bonuses against the bonus each seller's history earns at its first crossing."""
     crossed = first_crossings(
         running_totals(line_steps(sale_headers, sale_items, "seller_id"),
-                       width=bucket_width(sale_items, "sale_id", buckets)),
+                       width=bucket_width(sale_items, "sale_id", buckets), rows=sale_items.count()),
         threshold)
     due = crossed.select(F.col("party_id").alias("employee_id"),
                          reward(F.col("running"), rate).alias("due"))
@@ -359,7 +377,7 @@ def seller_bonus_history(employees: DataFrame, sale_headers: DataFrame, sale_ite
     whether a grant is already recorded in ``existing``.  An audit of the frozen-bonus rule."""
     crossed = first_crossings(
         running_totals(line_steps(sale_headers, sale_items, "seller_id"),
-                       width=bucket_width(sale_items, "sale_id", buckets)),
+                       width=bucket_width(sale_items, "sale_id", buckets), rows=sale_items.count()),
         threshold)
     granted = existing.select(F.col("employee_id").alias("party_id")).distinct() \
         .withColumn("_g", F.lit(True))
