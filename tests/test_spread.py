@@ -63,3 +63,12 @@ def test_a_seller_whose_goods_came_back_has_crossed(spark):
                          (4L, 1L, 11, 100.00BD) AS t(sale_id, product_id, quantity, unit_price)""")
     got = rewards.stored_party_state(heads, lines).where("kind = 'bonus'").collect()
     assert {(r["party_id"], int(r["total"]), r["crossed"]) for r in got} == {(7, 600, True), (8, 600, False)}
+
+
+def test_streamed_product_totals_of_a_large_batch(spark, shop, monkeypatch):
+    monkeypatch.setattr(lookup, "SMALL_BATCH", 10)
+    decided = mutations.classify_line_requests(shop.sale_items, shop.line_requests, shop.sale_headers, shop.products)
+    assert pieces(decided) >= enough(shop.sale_items.join(shop.line_requests, ["sale_id", "product_id"], "left_semi"))
+    base = data_dir("sf0.01")
+    assert_same_rows(stream_jobs.stream_product_sales_totals(spark, base, run_tag="large-totals"),
+                     duckdb_for(base).execute(stream_jobs.STREAM_PRODUCT_SALES_TOTALS_SQL).fetchall())
