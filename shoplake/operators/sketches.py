@@ -1,7 +1,7 @@
 """Approximate reports with stated error bounds, on Spark's built-in sketches.
 
-- distinct counts use HyperLogLog++ (``approx_count_distinct``), merged map-side, so a hot
-  product costs one small sketch per task instead of a shuffle of its customers;
+- distinct counts use HyperLogLog sketches, merged map-side, so a hot product costs one small
+  sketch per task instead of a shuffle of its customers;
 - quantiles use Greenwald-Khanna summaries (``percentile_approx``) with a relative rank error
   of 1/accuracy;
 - heavy hitters are found with an exact, map-side-combined aggregate, whose error is zero.
@@ -13,16 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import amount
+from shoplake.operators.spread import spread
 
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def approx_distinct_buyers_per_product(sale_headers: DataFrame, sale_items: DataFrame,
-                                       rsd: float = 0.01) -> DataFrame:
-    pairs = sale_items.select("sale_id", "product_id").distinct()
-    return (pairs.join(sale_headers.select("sale_id", "customer_id"), "sale_id")
+def approx_distinct_buyers_per_product(sale_headers: DataFrame, sale_items: DataFrame, log_size: int = 14) -> DataFrame:
+    """Buyers of each product from a sketch of at most ``2 ** log_size`` registers (14: error about 0.8 %).
+
+    A sketch starts as a short list and grows with the buyers it has seen, so a large catalogue of
+    products that few people buy takes little room."""
+    return (spread(sale_items.select("sale_id", "product_id"), "sale_id")
+            .join(sale_headers.select("sale_id", "customer_id"), "sale_id")
             .groupBy("product_id")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("est_buyers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_size)).cast("bigint").alias("est_buyers")))
 
 
 def approx_distinct_customers_per_month(sale_headers: DataFrame, sale_items: DataFrame,

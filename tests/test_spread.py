@@ -72,3 +72,12 @@ def test_streamed_product_totals_of_a_large_batch(spark, shop, monkeypatch):
     base = data_dir("sf0.01")
     assert_same_rows(stream_jobs.stream_product_sales_totals(spark, base, run_tag="large-totals"),
                      duckdb_for(base).execute(stream_jobs.STREAM_PRODUCT_SALES_TOTALS_SQL).fetchall())
+
+
+def test_buyers_are_estimated_in_pieces(shop):
+    estimated = sketches.approx_distinct_buyers_per_product(shop.sale_headers, shop.sale_items)
+    assert pieces(estimated) >= enough(shop.sale_items)
+    exact = (shop.sale_items.join(shop.sale_headers, "sale_id").groupBy("product_id")
+             .agg(F.countDistinct("customer_id").alias("n")))
+    off = estimated.join(exact, "product_id").where("abs(est_buyers - n) > 0.05 * n")
+    assert estimated.count() == exact.count() and off.isEmpty()
