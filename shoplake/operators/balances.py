@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.money import amount, reward
 from shoplake.operators.mutations import classify_line_requests
 from shoplake.operators.rewards import CASHBACK_RATE, CASHBACK_THRESHOLD, bucket_width, line_steps
+from shoplake.operators.spread import spread
 
 _RANGE = ["customer_id", "range"]
 
@@ -55,11 +56,15 @@ def cashback_events(sale_headers: DataFrame, sale_items: DataFrame, line_request
     return stored.unionByName(requested).unionByName(posted)
 
 
-def _with_earlier(events: DataFrame, name: str, of_range: Column, over_ranges) -> DataFrame:
-    """Add ``name``: an aggregate over all earlier ranges of the customer."""
+def _with_earlier(events: DataFrame, name: str, of_range: Column, over_ranges, *lookups: DataFrame) -> DataFrame:
+    """Add ``name``: an aggregate over all earlier ranges of the customer, and the columns that ``lookups``
+    have for the customer.  They are looked up for each range, so the events stay where they are."""
     earlier = Window.partitionBy("customer_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     totals = events.groupBy(*_RANGE).agg(of_range.alias("_t"))
-    return events.join(totals.select(*_RANGE, over_ranges("_t").over(earlier).alias(name)), _RANGE)
+    facts = totals.select(*_RANGE, over_ranges("_t").over(earlier).alias(name))
+    for table in lookups:
+        facts = facts.join(table, "customer_id", "left")
+    return events.join(facts, _RANGE)
 
 
 def cashback_balance_changes(events: DataFrame, customers: DataFrame, members: DataFrame,
@@ -80,8 +85,8 @@ def cashback_balance_changes(events: DataFrame, customers: DataFrame, members: D
     rewarded = (F.col("source") == "purchase") & F.col("_known").isNotNull() & (
         F.col("spent") > F.lit(str(threshold)).cast("decimal(38,2)"))
     joins = F.when(F.col("rewarded"), True).when(F.col("set_to") == 0, False)
-    steps = (_with_earlier(events, "_spent", F.sum("amount"), F.sum).withColumn("spent", spent)
-             .join(known, "customer_id", "left").join(member, "customer_id", "left")
+    events = spread(events, *_RANGE)
+    steps = (_with_earlier(events, "_spent", F.sum("amount"), F.sum, known, member).withColumn("spent", spent)
              .withColumn("rewarded", rewarded)
              .withColumn("joins", F.when(joins.isNotNull(), F.struct("place", joins.alias("member")))))
     last = F.max("joins").over(within.rowsBetween(Window.unboundedPreceding, -1))

@@ -81,3 +81,11 @@ def test_buyers_are_estimated_in_pieces(shop):
              .agg(F.countDistinct("customer_id").alias("n")))
     off = estimated.join(exact, "product_id").where("abs(est_buyers - n) > 0.05 * n")
     assert estimated.count() == exact.count() and off.isEmpty()
+
+
+def test_balance_history_in_pieces(shop, out_dir):
+    events = balances.cashback_events(shop.sale_headers, shop.sale_items, shop.line_requests, shop.products,
+                                      shop.cashback_updates, shop.cashback_postings)
+    events.write.mode("overwrite").parquet(out_dir)
+    events = shop.spark.read.parquet(out_dir)
+    assert pieces(balances.cashback_balance_changes(events, shop.customers, shop.special_customers)) >= enough(events)
