@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.parse import parse_date_text, parse_int_text, parse_price_text
 from shoplake.functions.text import canonical_label, trim_ws
+from shoplake.operators.spread import TASK_ROWS, spread
 from shoplake.schema import SPECS, TableSpec
 
 VIOLATION_COLUMNS = ("table_name", "row_key", "rule", "column_name")
@@ -104,7 +105,7 @@ def check_unique(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
     nonnull = df
     for c in key:
         nonnull = nonnull.where(F.col(c).isNotNull())
-    return (nonnull.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows"))
+    return (spread(nonnull.select(*key), *key, rows=df.count()).groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows"))
             .where(F.col("n_rows") > 1)
             .select(F.lit(table).alias("table_name"), F.lit(",".join(key)).alias("column_name"),
                     row_key(key).alias("row_key"), "n_rows"))
@@ -115,10 +116,11 @@ def check_foreign_key(child: DataFrame, child_table: str, child_key: Sequence[st
     """Child rows whose non-NULL reference names no parent row: ``table_name, row_key,
     column_name, missing_value``.
 
-    The distinct references are checked first (deduplicated map-side, so a hot value costs one
-    row), and only the missing values are joined back to the child rows.
+    The distinct references are checked first, and only the missing values are joined back to the
+    child rows.
     """
-    refs = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_v")).distinct()
+    refs = spread(child.where(F.col(column).isNotNull()).select(F.col(column).alias("_v")), "_v",
+                  rows=max(child.count(), parent.count())).distinct()
     missing = refs.join(parent.select(F.col(parent_column).alias("_v")), "_v", "left_anti")
     return (child.join(missing, F.col(column) == F.col("_v"), "left_semi")
             .select(F.lit(child_table).alias("table_name"), row_key(child_key).alias("row_key"),
@@ -150,9 +152,13 @@ def refusal_reason(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFra
     def any_of(flags: Iterable[Column]) -> Column:
         return reduce(or_, flags, F.lit(False))
 
-    found, orphans = df, []
+    found, orphans, rows = df, [], df.count()
     for k, fk in enumerate(spec.foreign_keys):
-        loaded = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_key{k}")).distinct()
+        loaded = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_key{k}"))
+        n_loaded = loaded.count()
+        if n_loaded > TASK_ROWS:  # smaller ones can be sent to every executor
+            loaded = spread(loaded, f"_key{k}", rows=max(rows, n_loaded))
+        loaded = loaded.distinct()
         found = found.join(loaded, F.col(fk.column) == F.col(f"_key{k}"), "left")
         orphans.append(F.col(fk.column).isNotNull() & F.col(f"_key{k}").isNull())
     unknown = [F.col(c).isNotNull() & canonical_label(c, labels).isNull() for c, labels in spec.enums.items()]
@@ -165,10 +171,11 @@ def refusal_reason(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFra
         return out
     # rows without a value, and refused rows, are in nobody's way: each gets a group of its own
     alone = F.when(any_of(F.col(c).isNull() for c in unique) | F.col("reason").isNotNull(), row_key(spec.key))
-    order = Window.partitionBy(*unique, alone).orderBy(*spec.key, *[c for c in df.columns if c not in spec.key])
-    repeated = alone.isNull() & (F.col("_n") > 1)
-    return (out.withColumn("_n", F.row_number().over(order))
-            .withColumn("reason", F.when(repeated, "duplicate").otherwise(F.col("reason"))).drop("_n"))
+    order = Window.partitionBy(*unique, "_alone").orderBy(*spec.key, *[c for c in df.columns if c not in spec.key])
+    repeated = F.col("_alone").isNull() & (F.col("_n") > 1)
+    return (spread(out.withColumn("_alone", alone), *unique, "_alone", rows=rows)
+            .withColumn("_n", F.row_number().over(order))
+            .withColumn("reason", F.when(repeated, "duplicate").otherwise(F.col("reason"))).drop("_n", "_alone"))
 
 
 def blocked_parent_deletes(parent_table: str, ids: DataFrame, tables: Mapping[str, DataFrame],

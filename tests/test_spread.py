@@ -89,3 +89,9 @@ def test_balance_history_in_pieces(shop, out_dir):
     events.write.mode("overwrite").parquet(out_dir)
     events = shop.spark.read.parquet(out_dir)
     assert pieces(balances.cashback_balance_changes(events, shop.customers, shop.special_customers)) >= enough(events)
+
+
+def test_foreign_keys_are_checked_in_pieces(shop):
+    found = quality.check_foreign_key(shop.sale_items, "sale_items", ["sale_id", "product_id"], "sale_id",
+                                      shop.sale_headers, "sale_id")
+    assert pieces(found) >= enough(shop.sale_items)
