@@ -95,3 +95,7 @@ def test_foreign_keys_are_checked_in_pieces(shop):
     found = quality.check_foreign_key(shop.sale_items, "sale_items", ["sale_id", "product_id"], "sale_id",
                                       shop.sale_headers, "sale_id")
     assert pieces(found) >= enough(shop.sale_items)
+
+
+def test_keys_are_compared_in_pieces(shop):
+    assert pieces(quality.check_unique(shop.sale_items, "sale_items", ["sale_id", "product_id"])) >= enough(shop.sale_items)
