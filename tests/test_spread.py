@@ -99,3 +99,9 @@ def test_foreign_keys_are_checked_in_pieces(shop):
 
 def test_keys_are_compared_in_pieces(shop):
     assert pieces(quality.check_unique(shop.sale_items, "sale_items", ["sale_id", "product_id"])) >= enough(shop.sale_items)
+
+
+def test_tables_are_loaded_in_pieces(shop):
+    loaded = {"sale_headers": shop.sale_headers, "products": shop.products}
+    checked = quality.refusal_reason(shop.sale_items, SPECS["sale_items"], loaded, ("sale_id", "product_id"))
+    assert pieces(checked) >= enough(shop.sale_items) and checked.count() == shop.sale_items.count()
