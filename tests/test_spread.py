@@ -105,3 +105,7 @@ def test_tables_are_loaded_in_pieces(shop):
     loaded = {"sale_headers": shop.sale_headers, "products": shop.products}
     checked = quality.refusal_reason(shop.sale_items, SPECS["sale_items"], loaded, ("sale_id", "product_id"))
     assert pieces(checked) >= enough(shop.sale_items) and checked.count() == shop.sale_items.count()
+
+
+def test_notices_in_pieces(shop):
+    assert pieces(rewards.reward_notices(shop.sale_headers, shop.sale_items)) >= enough(shop.sale_items)
