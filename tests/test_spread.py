@@ -114,3 +114,7 @@ def test_notices_in_pieces(shop):
 def test_bonuses_in_pieces(shop):
     found = rewards.bonus_reconciliation(shop.special_employees, shop.employees, shop.sale_headers, shop.sale_items)
     assert pieces(found) >= enough(shop.sale_items)
+
+
+def test_new_bonuses_in_pieces(shop):
+    assert pieces(rewards.seller_bonus(shop.employees, shop.sale_headers, shop.sale_items)) >= enough(shop.sale_items)
