@@ -118,3 +118,8 @@ def test_bonuses_in_pieces(shop):
 
 def test_new_bonuses_in_pieces(shop):
     assert pieces(rewards.seller_bonus(shop.employees, shop.sale_headers, shop.sale_items)) >= enough(shop.sale_items)
+
+
+def test_bonus_history_in_pieces(shop):
+    found = rewards.seller_bonus_history(shop.employees, shop.sale_headers, shop.sale_items, shop.special_employees)
+    assert pieces(found) >= enough(shop.sale_items)
