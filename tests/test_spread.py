@@ -123,3 +123,14 @@ def test_new_bonuses_in_pieces(shop):
 def test_bonus_history_in_pieces(shop):
     found = rewards.seller_bonus_history(shop.employees, shop.sale_headers, shop.sale_items, shop.special_employees)
     assert pieces(found) >= enough(shop.sale_items)
+
+
+def test_streamed_lines_of_a_large_batch(spark, shop, monkeypatch):
+    for module in (lookup, rewards):
+        monkeypatch.setattr(module, "SMALL_BATCH", 10)
+    lines = shop.sale_items.withColumn("request_id", F.monotonically_increasing_id())
+    state = rewards.stored_party_state(shop.sale_headers, shop.sale_items)
+    assert pieces(rewards.continue_rewards(lines, shop.sale_headers, state)) >= 2 * enough(lines)
+    base = data_dir("sf0.01")
+    assert_same_rows(stream_jobs.stream_append_line_requests(spark, base, run_tag="large-lines"),
+                     duckdb_for(base).execute(stream_jobs.STREAM_APPEND_LINE_REQUESTS_SQL).fetchall())
