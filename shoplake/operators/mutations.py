@@ -134,10 +134,14 @@ def classify_line_requests(sale_items: DataFrame, requests: DataFrame, sale_head
 def append_sale_items(sale_items: DataFrame, requests: DataFrame, sale_headers: DataFrame,
                       products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(accepted, rejected)`` line requests; accepted rows are the lines to append."""
-    c = classify_line_requests(sale_items, requests, sale_headers, products)
-    accepted = c.where("accepted").select("request_id", "sale_id", "product_id", "quantity",
-                                          "unit_price")
-    rejected = c.where(~F.col("accepted")).drop("accepted")
+    return split_line_requests(classify_line_requests(sale_items, requests, sale_headers, products))
+
+
+def split_line_requests(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(accepted, rejected)`` of the result of :func:`classify_line_requests`."""
+    accepted = classified.where("accepted").select("request_id", "sale_id", "product_id", "quantity",
+                                                   "unit_price")
+    rejected = classified.where(~F.col("accepted")).drop("accepted")
     return accepted, rejected
 
 

@@ -159,6 +159,8 @@ def continue_rewards(accepted: DataFrame, sale_headers: DataFrame, state: DataFr
              .select("request_id", "sale_id", "product_id", "_amount", "p.*")
              .where(F.col("party_id").isNotNull())
              .withColumn("_b", F.floor(F.col("request_id") / BUCKET_ROWS)))
+    if n_lines > SMALL_BATCH:  # used three times below; the headers are only moved once
+        lines = reliable_checkpoint(lines)
     lines = spread(lines, *party, "_b", rows=len(KINDS) * n_lines)
     earlier = Window.partitionBy(*party).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = lines.groupBy(*party, "_b").agg(F.sum("_amount").alias("_s")).select(

@@ -43,7 +43,10 @@ def close_shop_day(spark: SparkSession, base: str, out_dir: str | None = None) -
     put(rejected, "rejected/sale_requests")
     products = t.products.unionByName(new_products.select(*t.products.columns))
     heads = ShopTables(spark, base, {"sale_headers": f"{out}/appended/sale_headers"}).sale_headers
-    accepted, rejected = M.append_sale_items(t.sale_items, t.line_requests, heads, products)
+    # stored once, since looking up the requested lines costs more than writing them
+    decided = M.classify_line_requests(t.sale_items, t.line_requests, heads, products)
+    write_table(decided, f"{out}/decisions/line_requests")
+    accepted, rejected = M.split_line_requests(spark.read.schema(decided.schema).parquet(f"{out}/decisions/line_requests"))
     new_lines = put(accepted, "appended/sale_items")
     put(rejected, "rejected/line_requests")
     lines = ShopTables(spark, base, {"sale_items": f"{out}/appended/sale_items"}).sale_items

@@ -134,3 +134,13 @@ def test_streamed_lines_of_a_large_batch(spark, shop, monkeypatch):
     base = data_dir("sf0.01")
     assert_same_rows(stream_jobs.stream_append_line_requests(spark, base, run_tag="large-lines"),
                      duckdb_for(base).execute(stream_jobs.STREAM_APPEND_LINE_REQUESTS_SQL).fetchall())
+
+
+def test_headers_are_looked_up_once_for_the_rewards_of_a_large_batch(shop, monkeypatch):
+    monkeypatch.setattr(rewards, "SMALL_BATCH", 10)
+    lines = shop.sale_items.withColumn("request_id", F.monotonically_increasing_id())
+    state = shop.spark.createDataFrame([], "kind string, party_id long, total decimal(38,2), crossed boolean")
+    events = rewards.continue_rewards(lines, shop.sale_headers, state)
+    assert "sale_headers" not in events._jdf.queryExecution().executedPlan().toString()
+    assert events.select("request_id").distinct().count() == lines.join(
+        shop.sale_headers.where("seller_id IS NOT NULL OR customer_id IS NOT NULL"), "sale_id", "left_semi").count()
