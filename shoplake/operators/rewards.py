@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.money import amount, reward, to_balance
 from shoplake.operators.ids import assign_ids, current_max
-from shoplake.operators.lookup import SMALL_BATCH
+from shoplake.operators.lookup import SMALL_BATCH, key_ranges
 from shoplake.operators.spread import spread
 from shoplake.session import reliable_checkpoint
 
@@ -120,11 +120,12 @@ def stored_party_state(sale_headers: DataFrame, sale_items: DataFrame, threshold
     sold = F.coalesce(amount(), F.lit(0))
     per_sale = spread(sale_items, "sale_id").groupBy("sale_id").agg(
         F.sum(sold).alias("_s"), F.sum(F.greatest(sold, F.lit(0))).alias("_up"))
-    party = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(column).alias("party_id"))
-                                for kind, column, _, _ in KINDS]))
+    party = F.explode(F.array(*[  # only bonuses need the positive amounts
+        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("party_id"),
+                 F.when(F.lit(kind == "bonus"), F.col("_up")).alias("_up")) for kind, column, _, _ in KINDS]))
     totals = reliable_checkpoint(
         per_sale.join(sale_headers.select("sale_id", *[column for _, column, _, _ in KINDS]), "sale_id")
-        .select(party.alias("p"), "_s", "_up").select("p.*", "_s", "_up").where("party_id IS NOT NULL")
+        .select(party.alias("p"), "_s").select("p.*", "_s").where("party_id IS NOT NULL")
         .groupBy("kind", "party_id").agg(F.sum("_s").cast("decimal(38,2)").alias("total"), F.sum("_up").alias("_up")))
     bonus, above = F.col("kind") == "bonus", F.col("total") > _dec(threshold)
     unsure = totals.where(bonus & ~above & (F.col("_up") > _dec(threshold))).select("party_id")
@@ -149,8 +150,10 @@ def continue_rewards(accepted: DataFrame, sale_headers: DataFrame, state: DataFr
     """
     parties = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(p).alias("party_id"))
                                   for k, p, _, _ in KINDS]))
-    party, n_lines = ["kind", "party_id"], accepted.count()
-    heads = sale_headers.select("sale_id", "seller_id", "customer_id")
+    party, ranges = ["kind", "party_id"], key_ranges(accepted, "sale_id")
+    n_lines = ranges[""][0]
+    heads = (sale_headers.select("sale_id", "seller_id", "customer_id")
+             .where(F.col("sale_id").between(*ranges["sale_id"])))
     if n_lines > SMALL_BATCH:  # fewer lines are sent to the headers instead
         heads = spread(heads, "sale_id")
     lines = (accepted.join(heads, "sale_id")

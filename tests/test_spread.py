@@ -144,3 +144,10 @@ def test_headers_are_looked_up_once_for_the_rewards_of_a_large_batch(shop, monke
     assert "sale_headers" not in events._jdf.queryExecution().executedPlan().toString()
     assert events.select("request_id").distinct().count() == lines.join(
         shop.sale_headers.where("seller_id IS NOT NULL OR customer_id IS NOT NULL"), "sale_id", "left_semi").count()
+
+
+def test_rewards_only_read_the_headers_of_the_sales_named(shop):
+    lines = shop.sale_items.where("sale_id BETWEEN 100 AND 120").withColumn("request_id", F.monotonically_increasing_id())
+    state = shop.spark.createDataFrame([], "kind string, party_id long, total decimal(38,2), crossed boolean")
+    plan = rewards.continue_rewards(lines, shop.sale_headers, state)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"sale_id#\d+L <= 120\)", plan) and re.search(r"sale_id#\d+L >= 100\)", plan)
