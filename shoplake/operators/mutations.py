@@ -16,6 +16,7 @@ from shoplake.functions.parse import parse_date_text, parse_int_text, parse_pric
 from shoplake.functions.text import canonical_label, fold_key, fold_text, trim_ws
 from shoplake.operators.ids import assign_ids, current_max
 from shoplake.operators.lookup import key_ranges, rows_named_by
+from shoplake.operators.spread import spread
 from shoplake.operators.stock_flow import BLOCK_IDS, take_in_order
 from shoplake.schema import CATALOGUE_ROLES, EMPLOYEE_ROLE, NAME_MAX_CHARS, PRODUCT_CATEGORY
 
@@ -107,9 +108,11 @@ def _looked_up(sale_items: DataFrame, requests: DataFrame, sale_headers: DataFra
         named = rows_named_by(stored.select(*keys), requests, keys, ranges)
         return named.dropDuplicates(keys).withColumn(flag, F.lit(True))
 
-    return (requests.join(known(sale_headers, ["sale_id"], "_sale"), "sale_id", "left")
-            .join(known(products, ["product_id"], "_prod"), "product_id", "left")
-            .join(known(sale_items, ["sale_id", "product_id"], "_stored"), ["sale_id", "product_id"], "left"))
+    n = ranges[""][0]
+    checked = (spread(requests, "sale_id", rows=n).join(known(sale_headers, ["sale_id"], "_sale"), "sale_id", "left")
+               .join(known(products, ["product_id"], "_prod"), "product_id", "left"))
+    return spread(checked, "sale_id", "product_id", rows=n).join(
+        known(sale_items, ["sale_id", "product_id"], "_stored"), ["sale_id", "product_id"], "left")
 
 
 def _refused(duplicate: Column) -> Column:

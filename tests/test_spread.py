@@ -151,3 +151,8 @@ def test_rewards_only_read_the_headers_of_the_sales_named(shop):
     state = shop.spark.createDataFrame([], "kind string, party_id long, total decimal(38,2), crossed boolean")
     plan = rewards.continue_rewards(lines, shop.sale_headers, state)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"sale_id#\d+L <= 120\)", plan) and re.search(r"sale_id#\d+L >= 100\)", plan)
+
+
+def test_requests_are_decided_in_pieces(shop):
+    decided = mutations.classify_line_requests(shop.sale_items, shop.line_requests, shop.sale_headers, shop.products)
+    assert pieces(decided) >= enough(shop.line_requests)
