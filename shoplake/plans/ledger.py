@@ -62,6 +62,10 @@ class SalesLedger:
         """``special_customers`` or one of :data:`GROWING` after the last batch."""
         return self._read(self._state()[1], name)
 
+    def parts(self, name: str) -> DataFrame:
+        """A table of totals as it was written, for those who add it up by fewer keys: one with later amounts has several rows."""
+        return read_parts(self.spark, self._state()[1], name, GROWING[name])
+
     def sale_items(self) -> DataFrame:
         """The stored lines and all that were recorded since."""
         stored = self.shop.sale_items

@@ -131,7 +131,7 @@ def stream_sales_statistics(spark: SparkSession, base: str, requests_path: str |
     t, ledger = ShopTables(spark, base), SalesLedger(spark, base, run)
     (L.read_request_stream(spark, src, files_per_batch=files_per_batch).writeStream.foreachBatch(ledger.record)
      .option("checkpointLocation", f"{run}/_checkpoints").trigger(availableNow=True).start().awaitTermination())
-    return sales_statistics_of(ledger.read("sales_totals"), t.products, t.employees)
+    return sales_statistics_of(ledger.parts("sales_totals"), t.products, t.employees)
 
 
 def stream_stock_decrement(spark: SparkSession, base: str, requests_path: str | None = None,

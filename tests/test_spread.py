@@ -156,3 +156,12 @@ def test_rewards_only_read_the_headers_of_the_sales_named(shop):
 def test_requests_are_decided_in_pieces(shop):
     decided = mutations.classify_line_requests(shop.sale_items, shop.line_requests, shop.sale_headers, shop.products)
     assert pieces(decided) >= enough(shop.line_requests)
+
+
+def test_sales_are_added_up_in_pieces(shop):
+    assert pieces(reports.sales_totals(shop.sale_headers, shop.sale_items)) >= enough(shop.sale_items)
+
+
+def test_streamed_statistics_add_the_kept_totals_up_once(spark):
+    plan = stream_jobs.stream_sales_statistics(spark, data_dir("sf0.001"), run_tag="added-once")._jdf.queryExecution().executedPlan()
+    assert not re.search(r"keys=\[product_id#\w+, seller_id#\w+, year", plan.toString())
