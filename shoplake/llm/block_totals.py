@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 _KEY = np.uint64((1 << 40) - 1)
 
 
-def _parts(values: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def parts_of(values: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order by the adding task, the tasks that occur, and where each one's entries begin."""
     bucket = (values >> np.uint64(40)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
@@ -44,7 +44,7 @@ def block_totals(body: DataFrame, buckets: int,
     """
     def send(table: pa.Table) -> pa.Table:
         values, counts = count(table)
-        order, found, first = _parts(values, buckets)
+        order, found, first = parts_of(values, buckets)
         keys = (values & _KEY)[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
         counts = counts[order]
         spans = list(zip(first[:-1], first[1:]))
@@ -70,7 +70,7 @@ def block_totals(body: DataFrame, buckets: int,
 
 def totals_of(values: np.ndarray, replies: pa.Table, buckets: int) -> np.ndarray:
     """The totals of a block's distinct values, from the rows that came back to it."""
-    order, found, first = _parts(values, buckets)
+    order, found, first = parts_of(values, buckets)
     packed = dict(zip(replies["bucket"].to_pylist(), replies["totals"].to_pylist()))
     totals = np.empty(len(values))
     for k, a, b in zip(found, first[:-1], first[1:]):

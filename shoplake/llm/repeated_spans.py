@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.block_totals import block_totals, totals_of
+from shoplake.llm.block_totals import block_totals, parts_of, totals_of
 from shoplake.llm.text_arrays import NOT_SPACE, mix, powers, text_buffer, with_text_columns, word_hashes, word_spans
-from shoplake.session import reliable_checkpoint
 
 BLOCK_BYTES = 8 << 20
 #: A run has at least so many sentences and words.  Shorter runs recur by chance.
@@ -20,6 +20,7 @@ LONGEST = 16
 #: They are divided at words whose hash is the smallest among so many words on each side.
 NEIGHBOURS = 2
 
+_RUN = np.dtype([("number", "<i4"), ("a", "<u8"), ("b", "<u4")])
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
 
@@ -104,56 +105,80 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "
         first = np.cumsum([0, *(len(x) // 4 for x in sizes)])
         return np.frombuffer(b"".join(sizes), np.int32).astype(np.int64), np.frombuffer(b"".join(hashes), np.uint64), first
 
+    def in_order(table: pa.Table) -> pa.Table:
+        """A block's rows by id and digest: the first of equal runs is then the one that stays."""
+        return table.take(pc.sort_indices(table, [("doc_id", "ascending"), ("digest", "ascending")], null_placement="at_start"))
+
     def count(table: pa.Table):
-        return np.unique(runs(*listed(table))[2], return_counts=True)
-
-    def repeated(table: pa.Table, replies: pa.Table) -> pa.Table:
-        n_words, hashes, first = listed(table)
-        begin, end, a, b = runs(n_words, hashes, first)
-        values, where = np.unique(a, return_inverse=True)
-        found = totals_of(values, replies, blocks)[where] > 1 if len(values) else np.zeros(0, bool)
-        begin, end, a, b = begin[found], end[found], a[found], b[found]
-        doc = np.searchsorted(first, begin, "right") - 1
-        return pa.table({"block": pa.array(np.full(len(doc), table["block"][0].as_py(), np.int32)),
-                         "doc_id": table["doc_id"].take(pa.array(doc)), "digest": table["digest"].take(pa.array(doc)),
-                         "begin": pa.array((begin - first[doc]).astype(np.int32)),
-                         "end": pa.array((end - first[doc]).astype(np.int32)),
-                         "a": pa.array(a.view(np.int64)), "b": pa.array((b >> np.uint64(32)).astype(np.uint32).view(np.int32))})
-
-    def remove(table: pa.Table, spans: pa.Table) -> pa.Table:
-        data, offsets, starts, n_words, _, first = sentences(table["text"])
-        rows: dict[tuple, list[int]] = {}
-        for k, row in enumerate(zip(table["doc_id"].to_pylist(), table["digest"].to_pylist())):
-            rows.setdefault(row, []).append(k)
-        where = [rows[row] for row in zip(spans["doc_id"].to_pylist(), spans["digest"].to_pylist())]
-        doc = np.array([k for some in where for k in some], np.int64)
-        span = np.repeat(np.arange(len(where)), [len(some) for some in where])
+        values = np.unique(runs(*listed(table))[2])
+        return values, np.ones(len(values), np.int64)  # the totals are numbers of blocks
+
+    def shared(table: pa.Table, replies: pa.Table) -> pa.Table:
+        """The runs that other blocks have too: their numbers among the block's runs, hashes and smallest ids."""
+        table = in_order(table)
+        *listing, first = listed(table)
+        begin, _, a, b = runs(*listing, first)
+        values, at = np.unique(a, return_index=True)
+        number = np.flatnonzero(totals_of(values, replies, blocks) > 1) if len(values) else np.zeros(0, np.int64)
+        values, at = values[number], at[number]
+        order, found, cuts = parts_of(values, blocks)
+        entries = np.empty(len(order), _RUN)
+        entries["number"], entries["a"], entries["b"] = number[order], values[order], b[at][order] >> np.uint64(32)
+        ids = table["doc_id"].combine_chunks().take(pa.array(np.searchsorted(first, begin[at][order], "right") - 1))
+        return pa.table({"bucket": pa.array(found.astype(np.int32)),
+                         "block": pa.array(np.full(len(found), table["block"][0].as_py(), np.int32)),
+                         "runs": pa.array([entries[x:y].tobytes() for x, y in zip(cuts[:-1], cuts[1:])], pa.binary()),
+                         "ids": pa.ListArray.from_arrays(pa.array((cuts if len(found) else cuts[:1]).astype(np.int32)), ids)})
+
+    def later(table: pa.Table) -> pa.Table:
+        """For every block the numbers of those runs that another block has under a smaller id."""
+        sent = table["runs"].to_pylist()
+        entries = np.frombuffer(b"".join(sent), _RUN)
+        order = pc.sort_indices(pc.list_flatten(table["ids"]), null_placement="at_start").to_numpy()
+        order = order[np.lexsort((entries["b"][order], entries["a"][order]))]
+        a, b = entries["a"][order], entries["b"][order]
+        again = np.zeros(len(order), bool)
+        again[order[1:]] = (a[1:] == a[:-1]) & (b[1:] == b[:-1])
+        ends = np.cumsum([len(x) // _RUN.itemsize for x in sent])
+        return pa.table({"block": table["block"], "numbers": pa.array(
+            [n[x].tobytes() for n, x in zip(np.split(entries["number"], ends[:-1]), np.split(again, ends[:-1]))], pa.binary())})
+
+    def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
+        table = in_order(table)
+        data, offsets, starts, n_words, hashes, first = sentences(table["text"])
+        begin, end, a, _ = runs(n_words, hashes, first)
+        _, at, where = np.unique(a, return_index=True, return_inverse=True)
+        elsewhere = np.zeros(len(at), bool)
+        elsewhere[np.frombuffer(b"".join(replies["numbers"].to_pylist()), np.int32)] = True
+        ids = table["doc_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        digests = table["digest"].to_numpy()
+        document = np.cumsum(np.append(0, (ids[1:] != ids[:-1]) | (digests[1:] != digests[:-1])))  # equal rows are one
+        row = np.searchsorted(first, begin, "right") - 1
+        document, place = document[row], begin - first[row]
+        stays = ~elsewhere[where] & (document == document[at][where]) & (place == place[at][where])
         change = np.zeros(len(starts) + 1, np.int64)
-        np.add.at(change, first[doc] + spans["begin"].to_numpy()[span], 1)
-        np.add.at(change, first[doc] + spans["end"].to_numpy()[span], -1)
+        np.add.at(change, begin[~stays], 1)
+        np.add.at(change, end[~stays], -1)
         gone = np.cumsum(change[:-1]) > 0
+        sums = np.concatenate([[0], np.cumsum(gone)])
+        words = np.concatenate([[0], np.cumsum(gone * n_words)])
+        removed = sums[first[1:]] - sums[first[:-1]]
         texts = table["text"].to_pylist()
-        for d in np.unique(doc):
+        for d in np.flatnonzero(removed):
             a, b = first[d], first[d + 1]
             edges = np.append(starts[a:b], offsets[d + 1])
             raw = data[offsets[d]: edges[0]].tobytes()
             texts[d] = (raw + b"".join(data[edges[k]: edges[k + 1]].tobytes() for k in range(b - a) if not gone[a + k])).decode()
-        sums = np.concatenate([[0], np.cumsum(gone)])
-        words = np.concatenate([[0], np.cumsum(gone * n_words)])
         return pa.table({"doc_id": table["doc_id"], "text": pa.array(texts, pa.string()),
-                         "n_sentences": pa.array(np.diff(first)), "n_removed": pa.array(sums[first[1:]] - sums[first[:-1]]),
+                         "n_sentences": pa.array(np.diff(first)), "n_removed": pa.array(removed),
                          "n_words_removed": pa.array(words[first[1:]] - words[first[:-1]])})
 
     # only the hashes of the sentences are dealt into blocks to find repeated runs, not the texts
     hashed = with_text_columns(body, described, "sizes binary, hashes binary", keep=["doc_id", "digest", "block"])
     replies = block_totals(hashed, blocks, count)
-    found = reliable_checkpoint(hashed.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
-        repeated, f"block int, doc_id {id_type}, digest int, begin int, end int, a bigint, b int"))
-    # stored on their own, so that the join below can divide a run that very many documents have
-    firsts = reliable_checkpoint(
-        found.groupBy("a", "b").agg(F.min(F.struct("doc_id", "digest", "begin")).alias("kept"), F.count("*").alias("n"))
-        .where("n > 1").select("a", "b", "kept"))
-    spans = (found.join(firsts, ["a", "b"])
-             .where(~F.struct("doc_id", "digest", "begin").eqNullSafe(F.col("kept"))).select("block", "doc_id", "digest", "begin", "end"))
-    return body.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
+    # a block sends each run that others have once, and only hears which of them stay elsewhere
+    elsewhere = (hashed.groupBy("block").cogroup(replies.groupBy("block"))
+                 .applyInArrow(shared, f"bucket int, block int, runs binary, ids array<{id_type}>")
+                 .groupBy("bucket").applyInArrow(later, "block int, numbers binary"))
+    return body.groupBy("block").cogroup(elsewhere.groupBy("block")).applyInArrow(
         remove, f"doc_id {id_type}, text string, n_sentences bigint, n_removed bigint, n_words_removed bigint")

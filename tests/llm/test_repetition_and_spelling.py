@@ -163,6 +163,16 @@ def test_sentences_are_divided_alike_anywhere():
         assert divided(texts) == alone
 
 
+def test_repeated_runs_travel_packed_by_block(spark, capsys):
+    # a made-up passage that every document repeats, under ids of text
+    passage = " ".join(f"w{k}." for k in range(120))
+    docs = spark.createDataFrame([(f"d{k:02}", f"x{k} {passage}") for k in range(40)], "doc_id string, text string")
+    found = repeated_spans.remove_repeated_spans(docs, block_bytes=2000)
+    assert {r.doc_id for r in found.where("n_removed = 0").collect()} == {"d00"}
+    found.explain()
+    assert "Join" not in capsys.readouterr().out  # runs joined as rows of their own take several times the disk of the texts
+
+
 def test_repeated_spans_in_any_row_order(spark):
     # made-up sentences without ends, so that all are divided; ids repeat with other and with equal texts
     r = random.Random(6)
