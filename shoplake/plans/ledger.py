@@ -45,6 +45,17 @@ def _by_sale(parts: DataFrame) -> DataFrame:
     return parts.repartitionByRange("sale_id").sortWithinPartitions("sale_id", "product_id")
 
 
+def _write_sales_totals(sale_headers: DataFrame, lines: DataFrame, path: str) -> str:
+    """Write the totals of ``lines``, which are moved once only: to where their sales are looked up."""
+    conf = lines.sparkSession.conf
+    before = conf.get(R.ALL_JOIN_KEYS)
+    conf.set(R.ALL_JOIN_KEYS, "false")
+    try:
+        return write_table(R.sales_totals(sale_headers, lines), path, "error")
+    finally:
+        conf.set(R.ALL_JOIN_KEYS, before)
+
+
 _TOGETHER = {"accepted_lines": _by_sale, "party_totals": _add_party_totals, "sales_totals": R.add_sales_totals}
 
 
@@ -84,7 +95,7 @@ class SalesLedger:
             t, out = self.shop, f"{self.root}/versions/{uuid.uuid4().hex}"
             paths = {
                 "party_totals/stored": write_table(W.stored_party_state(t.sale_headers, t.sale_items), f"{out}/party_totals"),
-                "sales_totals/stored": write_table(R.sales_totals(t.sale_headers, t.sale_items), f"{out}/sales_totals"),
+                "sales_totals/stored": _write_sales_totals(t.sale_headers, t.sale_items, f"{out}/sales_totals"),
                 "special_customers": table_path(self.base, "special_customers")}
             publish(self.spark, self.root, paths)
         return batch, paths
@@ -127,7 +138,7 @@ class SalesLedger:
         added = F.col("now") - F.coalesce("total", F.lit(0))
         put(after.join(before.drop("crossed"), party, "left")
             .select(*party, added.cast("decimal(38,2)").alias("total"), "crossed"), "party_totals")
-        put(R.sales_totals(heads, accepted), "sales_totals")
+        _write_sales_totals(heads, accepted, f"{out}/sales_totals")
 
         spend = after.where("kind = 'cashback'").select(F.col("party_id").alias("customer_id"), F.col("now").alias("total"))
         customers = rows_named_by(t.customers, spend, ["customer_id"], key_ranges(spend, "customer_id"))

@@ -9,8 +9,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators import balances, lookup, mutations, quality, rewards, sketches, spread
-from shoplake.plans import stream_jobs
+from shoplake.operators import balances, lookup, mutations, quality, reports, rewards, sketches, spread
+from shoplake.plans import ledger, stream_jobs
 from shoplake.schema import SPECS
 from shoplake.sources import ShopTables
 from tests.compare import assert_same_rows
@@ -162,6 +162,18 @@ def test_sales_are_added_up_in_pieces(shop):
     assert pieces(reports.sales_totals(shop.sale_headers, shop.sale_items)) >= enough(shop.sale_items)
 
 
+def test_lines_are_moved_once_for_the_kept_sales_totals(shop, out_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ledger, "write_table", lambda df, *_: plans.append(df._jdf.queryExecution().executedPlan().toString()))
+    monkeypatch.setattr(reports, "PIECE_LINES", 50)
+    ledger._write_sales_totals(shop.sale_headers, shop.sale_items, out_dir)
+    assert plans[0].count("Exchange hashpartitioning") == 2  # the lines and the headers
+    assert shop.spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+    whole = reports.add_sales_totals(reports.sales_totals(shop.sale_headers, shop.sale_items))
+    assert whole.count() == whole.select(*reports.SALES_TOTAL_KEYS).distinct().count()
+    assert whole.agg(F.sum("n_lines")).first()[0] == shop.sale_items.count()
+
+
 def test_streamed_statistics_add_the_kept_totals_up_once(spark):
     plan = stream_jobs.stream_sales_statistics(spark, data_dir("sf0.001"), run_tag="added-once")._jdf.queryExecution().executedPlan()
     assert not re.search(r"keys=\[product_id#\w+, seller_id#\w+, year", plan.toString())
